@@ -432,3 +432,64 @@ def q_upsert_elements(spark: SparkSession, folder: str, cut: str = "2024-01-01 0
     merged = merge_snapshot(spark.read.parquet(f"{base}/v0"), rows.where(F.col("ts") >= ts_cut))
     merged.write.mode("overwrite").parquet(f"{base}/v1")
     return spark.read.parquet(f"{base}/v1").where("visible").select("type", "id", "version", "ts")
+
+
+# --- graph job, sinks and the end-to-end refresh ------------------------------------
+
+
+def q_build_graph(spark: SparkSession, folder: str) -> DataFrame:
+    from atlasweave.plans.graph_job import build_graph
+
+    return build_graph(spark, domain(spark, folder), fresh_workspace(spark, "graph"))
+
+
+def q_write_graph_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from atlasweave.plans.graph_job import export_frames
+    from atlasweave.sources.graph_csv import count_data_rows, write_graph_csv
+
+    out = fresh_workspace(spark, "graph_csv")
+    write_graph_csv(export_frames(domain(spark, folder)), out)
+    return count_data_rows(spark, out)
+
+
+def q_read_graph_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from atlasweave.plans.graph_job import export_frames
+    from atlasweave.sources.graph_csv import read_admin_nodes, write_graph_csv
+
+    out = fresh_workspace(spark, "graph_csv")
+    write_graph_csv(export_frames(domain(spark, folder)), out)
+    return read_admin_nodes(spark, out)
+
+
+def q_replace_graph(spark: SparkSession, folder: str) -> DataFrame:
+    from atlasweave.plans.graph_job import replace_graph
+
+    av = q_merge_admin_vertices(spark, folder)
+    rv = q_merge_road_vertices(spark, folder)
+    v, _e = replace_graph(
+        spark,
+        graph.graph_vertices(av, rv),
+        graph.graph_edges(q_merge_child_edges(spark, folder), q_merge_road_edges(spark, folder)),
+        fresh_workspace(spark, "graph_store"),
+    )
+    return v
+
+
+def q_publish_domain_tables(spark: SparkSession, folder: str, database: str = "atlas_published") -> DataFrame:
+    from atlasweave.sources.catalog import publish_tables
+
+    return publish_tables(spark, domain(spark, folder), database, location=fresh_workspace(spark, "catalog", database))
+
+
+def q_dump_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from atlasweave.sources.catalog import dump_tables
+
+    tables = {n: read_table(spark, folder, n) for n in ("osm_boundaries", "osm_roads", "osm_places")}
+    tables.update(domain(spark, folder))
+    return dump_tables(spark, tables, fresh_workspace(spark, "dump"))
+
+
+def q_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from atlasweave.plans.refresh import full_refresh
+
+    return full_refresh(spark, *element_tables(spark, folder), fresh_workspace(spark, "refresh"))
