@@ -94,9 +94,17 @@ def geom_length(geom: Column | str) -> Column:
 
 
 def ring_signed_area(ring: Column) -> Column:
-    """Shoelace area of a ring: positive when counter-clockwise."""
+    """Shoelace area of a ring: positive when counter-clockwise.
+
+    Coordinates are taken relative to the ring's first vertex. The sum is the same, but
+    with web-Mercator coordinates in the millions the unshifted products cancel and lose
+    most of the digits of a small area.
+    """
+    o = F.try_element_at(ring, F.lit(1))
     return F.aggregate(
-        ring_edges(ring), F.lit(0.0), lambda acc, e: acc + (e["x1"] * e["y2"] - e["x2"] * e["y1"])
+        ring_edges(ring),
+        F.lit(0.0),
+        lambda acc, e: acc + ((e["x1"] - o["x"]) * (e["y2"] - o["y"]) - (e["x2"] - o["x"]) * (e["y1"] - o["y"])),
     ) * F.lit(0.5)
 
 
