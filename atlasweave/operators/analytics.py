@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from atlasweave.functions.geometry import geom_anchor, geom_area, geom_length, geom_vertices, line_anchor, vertex_count
 from atlasweave.functions.text import normalize_name
-from atlasweave.operators.hierarchy import LEVEL_BY_NAME, LEVELS, ROAD_UNIT_COLUMNS, parent_of, stacked_units
+from atlasweave.operators.hierarchy import LEVEL_BY_NAME, LEVELS, ROAD_UNIT_COLUMNS, parent_of, point_unit_pairs
 from atlasweave.operators.graph import REL_TYPES
 from atlasweave.operators.spatial import containment_pairs
 
@@ -150,7 +150,7 @@ def place_admin_lookup(places: DataFrame, levels: dict[str, DataFrame], flat: Da
     """Each place in the deepest unit containing it, with its locality's address label."""
     loc = place_locations(places)
     pts = loc.select(F.col("id").alias("place_id"), "x", "y")
-    pairs = containment_pairs(pts, stacked_units(levels), ["place_id"], ["unit_level", "unit_id"])
+    pairs = point_unit_pairs(pts, levels, "place_id")
     per = pairs.groupBy("place_id").agg(
         *[F.min(F.when(F.col("unit_level") == s.level, F.col("unit_id"))).alias(f"u{s.level}") for s in LEVELS]
     )

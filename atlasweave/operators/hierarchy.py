@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from atlasweave.functions.geometry import area_anchor, line_anchor
 from atlasweave.functions.text import normalize_name
-from atlasweave.operators.spatial import containment_pairs
+from atlasweave.operators.spatial import AreaIndex, containment_pairs, index_areas
 
 
 @dataclass(frozen=True)
@@ -92,16 +92,48 @@ def build_country(units: DataFrame) -> DataFrame:
     )
 
 
+def unit_index(units: DataFrame) -> AreaIndex:
+    """Containment index over every distinct unit area, keyed by ``unit_id``."""
+    return index_areas(units.select(F.col("id").alias("unit_id"), "geom"), ["unit_id"])
+
+
+def unit_links(units: DataFrame, index: AreaIndex | None = None) -> DataFrame:
+    """``(id, parent_id)``: every unit whose area anchor lies strictly inside another unit.
+
+    One spatial join covers all levels at once; each level then links by equi-joins on
+    these pairs. A unit lies in a handful of others (its ancestors and any overlapping
+    copies), so the result stays proportional to the number of units.
+    """
+    index = index or unit_index(units)
+    pts = units.select("id", F.col("ax").alias("x"), F.col("ay").alias("y"))
+    return (
+        containment_pairs(pts, index, ["id"], ["unit_id"])
+        .where(F.col("id") != F.col("unit_id"))
+        .select("id", F.col("unit_id").alias("parent_id"))
+    )
+
+
 def anchor_links(
-    units: DataFrame, parents: DataFrame, level: int, on_ambiguous: str = "all"
+    units: DataFrame,
+    parents: DataFrame,
+    level: int,
+    on_ambiguous: str = "all",
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """``(id, parent_id)`` for level-``level`` units whose anchor lies in a parent row.
 
-    ``parents`` may hold an id several times; its geometry is tested once per id.
+    ``parents`` may hold an id several times; its geometry is tested once per id. With
+    ``links`` (from :func:`unit_links`, whose areas are the units' own) the test is a
+    lookup: a parent row's area is the area of the unit with its id.
     """
-    children = units.where(F.col("hierarchy_level") == level).select("id", F.col("ax").alias("x"), F.col("ay").alias("y"))
-    areas = parents.select(F.col("id").alias("parent_id"), "geom").dropDuplicates(["parent_id"])
-    pairs = containment_pairs(children, areas, ["id"], ["parent_id"])
+    children = units.where(F.col("hierarchy_level") == level)
+    if links is None:
+        pts = children.select("id", F.col("ax").alias("x"), F.col("ay").alias("y"))
+        areas = parents.select(F.col("id").alias("parent_id"), "geom").dropDuplicates(["parent_id"])
+        pairs = containment_pairs(pts, areas, ["id"], ["parent_id"])
+    else:
+        parent_ids = parents.select(F.col("id").alias("parent_id")).distinct()
+        pairs = links.join(children.select("id"), "id", "left_semi").join(parent_ids, "parent_id").select("id", "parent_id")
     if on_ambiguous == "first":
         pairs = pairs.groupBy("id").agg(F.min("parent_id").alias("parent_id"))
     elif on_ambiguous != "all":
@@ -110,17 +142,21 @@ def anchor_links(
 
 
 def link_level(
-    units: DataFrame, parents: DataFrame, spec: LevelSpec, on_ambiguous: str = "all"
+    units: DataFrame,
+    parents: DataFrame,
+    spec: LevelSpec,
+    on_ambiguous: str = "all",
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """Level table ``spec`` from raw units and the rows of the level above.
 
     One row per (unit, parent row) pair; the parent's own ancestor ids are copied.
     """
     parent = parent_of(spec)
-    links = anchor_links(units, parents, spec.level, on_ambiguous)
+    found = anchor_links(units, parents, spec.level, on_ambiguous, links)
     copied = [a for a in spec.ancestors[1:]]
     prow = parents.select(F.col("id").alias("parent_id"), *copied)
-    linked = links.join(prow, "parent_id").select(
+    linked = found.join(prow, "parent_id").select(
         "id", F.col("parent_id").alias(parent.id_column), *copied
     )
     own = units.where(F.col("hierarchy_level") == spec.level).select(
@@ -165,13 +201,14 @@ def build_city(
     province: DataFrame,
     mirror_names: Sequence[str] = MIRROR_NAMES,
     mirror_mode: str = "always",
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """Linked level-6 units plus the mirrored provinces, one row per id.
 
     Among an id's candidates the smallest province id wins, then the smallest country id.
     """
     spec = LEVEL_BY_NAME["city"]
-    linked = link_level(units, province, spec, "all")
+    linked = link_level(units, province, spec, "all", links)
     mirrored = mirror_units(province, mirror_names, mirror_mode, linked)
     w = Window.partitionBy("id").orderBy(F.col("province_id").asc_nulls_last(), F.col("country_id").asc_nulls_last())
     return (
@@ -189,20 +226,26 @@ def build_levels(
     upto: str = "bloc",
     mirror_names: Sequence[str] = MIRROR_NAMES,
     mirror_mode: str = "always",
+    links: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Build the level tables from country down to ``upto``, in order.
 
     ``materialize(name, df)`` is applied to every level before the next one reads it
     (a checkpoint or a written table), so each level's plan starts from stored rows.
+    ``links`` are the unit-in-unit pairs of :func:`unit_links`; when absent they are
+    computed (and materialised as ``'links'``) first, so the whole hierarchy costs one
+    spatial join.
     """
+    if links is None:
+        links = materialize("links", unit_links(units))
     out: dict[str, DataFrame] = {}
     for spec in LEVELS:
         if spec.name == "country":
             df = build_country(units)
         elif spec.name == "city":
-            df = build_city(units, out["province"], mirror_names, mirror_mode)
+            df = build_city(units, out["province"], mirror_names, mirror_mode, links)
         else:
-            df = link_level(units, out[parent_of(spec).name], spec, on_ambiguous)
+            df = link_level(units, out[parent_of(spec).name], spec, on_ambiguous, links)
         out[spec.name] = materialize(spec.name, df)
         if spec.name == upto:
             break
@@ -233,27 +276,61 @@ def road_anchors(roads: DataFrame, fraction: float = 0.5) -> DataFrame:
     return roads.select("id", line_anchor("geom", fraction).alias("a")).select("id", "a.x", "a.y")
 
 
-def stacked_units(levels: dict[str, DataFrame]) -> DataFrame:
-    """All level rows as ``(unit_level, unit_id, geom)``, one row per level and id."""
+def level_memberships(levels: dict[str, DataFrame]) -> DataFrame:
+    """``(unit_level, unit_id)``: the distinct ids of every level table."""
     frames = [
-        levels[s.name].select(F.lit(s.level).alias("unit_level"), F.col("id").alias("unit_id"), "geom")
+        levels[s.name].select(F.lit(s.level).alias("unit_level"), F.col("id").alias("unit_id"))
         for s in LEVELS
         if s.name in levels
     ]
     stacked = frames[0]
     for f in frames[1:]:
         stacked = stacked.unionByName(f)
-    return stacked.dropDuplicates(["unit_level", "unit_id"])
+    return stacked.distinct()
+
 
+def unit_geometries(levels: dict[str, DataFrame]) -> DataFrame:
+    """``(unit_id, geom)``, one row per id found in any level table.
 
-def road_unit_pairs(roads: DataFrame, levels: dict[str, DataFrame], fraction: float = 0.5) -> DataFrame:
-    """``(road_id, unit_level, unit_id)`` for every unit strictly containing a road's anchor."""
+    A level row's geometry is its boundary's, so an id stands for the same area in every
+    level (the mirrored province is one area listed as a province and as a city).
+    """
+    frames = [levels[s.name].select(F.col("id").alias("unit_id"), "geom") for s in LEVELS if s.name in levels]
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f)
+    return stacked.dropDuplicates(["unit_id"])
+
+
+def point_unit_pairs(
+    points: DataFrame, levels: dict[str, DataFrame], key: str, index: AreaIndex | None = None
+) -> DataFrame:
+    """``(key, unit_level, unit_id)`` for every level row strictly containing a point.
+
+    ``points`` has ``key``, ``x`` and ``y``. Containment is tested once per distinct unit
+    area; the level of each match comes from an equi-join with the level memberships.
+    ``index`` may be any :func:`unit_index` whose areas include the level rows' (the
+    index of all raw units serves, since a level row's area is its unit's).
+    """
+    index = index or index_areas(unit_geometries(levels), ["unit_id"])
+    pairs = containment_pairs(points.select(key, "x", "y"), index, [key], ["unit_id"])
+    return pairs.join(level_memberships(levels), "unit_id").select(key, "unit_level", "unit_id")
+
+
+def road_unit_pairs(
+    roads: DataFrame, levels: dict[str, DataFrame], fraction: float = 0.5, index: AreaIndex | None = None
+) -> DataFrame:
+    """``(road_id, unit_level, unit_id)`` for every level row strictly containing a road's anchor."""
     anchors = road_anchors(roads, fraction).withColumnRenamed("id", "road_id")
-    return containment_pairs(anchors, stacked_units(levels), ["road_id"], ["unit_level", "unit_id"])
+    return point_unit_pairs(anchors, levels, "road_id", index)
 
 
 def attach_roads(
-    roads: DataFrame, levels: dict[str, DataFrame], on_ambiguous: str = "all", fraction: float = 0.5
+    roads: DataFrame,
+    levels: dict[str, DataFrame],
+    on_ambiguous: str = "all",
+    fraction: float = 0.5,
+    index: AreaIndex | None = None,
 ) -> DataFrame:
     """The road table: named roads with, per level, the unit containing their midpoint.
 
@@ -263,7 +340,7 @@ def attach_roads(
     NULL ids.
     """
     named = named_roads(roads)
-    pairs = road_unit_pairs(named, levels, fraction)
+    pairs = road_unit_pairs(named, levels, fraction, index)
     specs = [s for s in reversed(LEVELS)]
     if on_ambiguous == "first":
         per_road = pairs.groupBy("road_id").agg(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atlasweave.operators.hierarchy import LEVEL_BY_NAME, LEVELS, ROAD_UNIT_COLUMNS, parent_of
+from atlasweave.operators.hierarchy import LEVEL_BY_NAME, LEVELS, ROAD_UNIT_COLUMNS, level_memberships, parent_of
 from atlasweave.operators.spatial import containment_pairs
 
 DOMAIN_TABLES = ("country", "province", "city", "municipality", "neighborhood", "locality", "bloc", "road")
@@ -83,9 +83,30 @@ def duplicate_raw_rows(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def raw_parent_links(units: DataFrame) -> DataFrame:
+def _parent_level_of(level: Column) -> Column:
+    """The level directly above ``level`` (NULL for levels outside the seven)."""
+    pairs = []
+    for spec in LEVELS[1:]:
+        pairs += [F.lit(spec.level), F.lit(parent_of(spec).level)]
+    return F.create_map(*pairs)[level]
+
+
+def raw_parent_links(units: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """``(id, hierarchy_level, parent_id)``: raw units and the raw boundaries of the level
-    directly above that contain their anchor. Used by the drop and ambiguity reports."""
+    directly above that contain their anchor. Used by the drop and ambiguity reports.
+
+    ``links`` are the unit-in-unit pairs of :func:`~atlasweave.operators.hierarchy.unit_links`
+    over the same units; without them each level pair is joined spatially.
+    """
+    if links is not None:
+        kids = units.select("id", "hierarchy_level")
+        parents = units.select(F.col("id").alias("parent_id"), F.col("hierarchy_level").alias("parent_level"))
+        return (
+            links.join(kids, "id")
+            .join(parents, "parent_id")
+            .where(F.col("parent_level") == _parent_level_of(F.col("hierarchy_level")))
+            .select("id", "hierarchy_level", "parent_id")
+        )
     frames = []
     for spec in LEVELS[1:]:
         parent = parent_of(spec)
@@ -97,15 +118,15 @@ def raw_parent_links(units: DataFrame) -> DataFrame:
     return _union(frames)
 
 
-def containment_anti_join(units: DataFrame) -> DataFrame:
+def containment_anti_join(units: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Raw units of levels 4-10 whose anchor lies in no raw unit of the level directly above."""
     used = [s.level for s in LEVELS[1:]]
     candidates = units.where(F.col("hierarchy_level").isin(used)).select("id", "hierarchy_level")
-    linked = raw_parent_links(units).select("id").distinct()
+    linked = raw_parent_links(units, links).select("id").distinct()
     return candidates.join(linked, "id", "left_anti")
 
 
-def dropped_units(units: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
+def dropped_units(units: DataFrame, levels: dict[str, DataFrame], links: DataFrame | None = None) -> DataFrame:
     """Raw units of levels 4-10 missing from their level table, with the reason.
 
     ``outside_parent_level``: the anchor lies in no raw unit of the level above;
@@ -118,7 +139,7 @@ def dropped_units(units: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
     missing = units.where(F.col("hierarchy_level").isin(used)).select("id", "hierarchy_level").join(
         built, ["id", "hierarchy_level"], "left_anti"
     )
-    has_raw_parent = raw_parent_links(units).select("id").distinct().withColumn("_p", F.lit(True))
+    has_raw_parent = raw_parent_links(units, links).select("id").distinct().withColumn("_p", F.lit(True))
     return missing.join(has_raw_parent, "id", "left").select(
         "id",
         "hierarchy_level",
@@ -126,20 +147,32 @@ def dropped_units(units: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def ambiguous_parents(units: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
+def ambiguous_parents(units: DataFrame, levels: dict[str, DataFrame], links: DataFrame | None = None) -> DataFrame:
     """Raw units whose anchor lies in at least two distinct rows of the parent level table.
 
     For level 6 the mirrored province is not a candidate unit (it is no raw level-6 row).
+    With ``links`` (unit-in-unit pairs over the same units) no spatial join is needed: a
+    level row's area is the area of the unit with its id.
     """
-    frames = []
-    for spec in LEVELS[1:]:
-        parent = parent_of(spec)
-        kids = units.where(F.col("hierarchy_level") == spec.level).select("id", F.col("ax").alias("x"), F.col("ay").alias("y"))
-        areas = levels[parent.name].select(F.col("id").alias("parent_id"), "geom").dropDuplicates(["parent_id"])
-        frames.append(containment_pairs(kids, areas, ["id"], ["parent_id"]).withColumn("hierarchy_level", F.lit(spec.level)))
+    if links is not None:
+        kids = units.select("id", "hierarchy_level")
+        members = level_memberships(levels).select(F.col("unit_id").alias("parent_id"), F.col("unit_level").alias("parent_level"))
+        found = (
+            links.join(kids, "id")
+            .join(members, "parent_id")
+            .where(F.col("parent_level") == _parent_level_of(F.col("hierarchy_level")))
+            .select("id", "hierarchy_level", "parent_id")
+        )
+    else:
+        frames = []
+        for spec in LEVELS[1:]:
+            parent = parent_of(spec)
+            kids = units.where(F.col("hierarchy_level") == spec.level).select("id", F.col("ax").alias("x"), F.col("ay").alias("y"))
+            areas = levels[parent.name].select(F.col("id").alias("parent_id"), "geom").dropDuplicates(["parent_id"])
+            frames.append(containment_pairs(kids, areas, ["id"], ["parent_id"]).withColumn("hierarchy_level", F.lit(spec.level)))
+        found = _union(frames)
     return (
-        _union(frames)
-        .groupBy("id", "hierarchy_level")
+        found.groupBy("id", "hierarchy_level")
         .agg(F.countDistinct("parent_id").alias("n_parents"), F.min("parent_id").alias("min_parent_id"))
         .where(F.col("n_parents") >= 2)
     )

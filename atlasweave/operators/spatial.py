@@ -24,7 +24,8 @@ contributing edge hits are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,21 +45,43 @@ def _row_of(y: Column, y0: Column, rh: Column, nrows: Column) -> Column:
     return F.least(F.greatest(r, F.lit(0)), nrows - 1)
 
 
+@dataclass(frozen=True)
+class AreaIndex:
+    """The lookup tables of a containment join, built once and reusable.
+
+    ``cells``: one row per covered grid cell with the area's bounding box and row layout.
+    ``edge_rows``: one row per edge and area row it spans. ``levels``: the grid levels in
+    use, a handful of small integers.
+    """
+
+    keys: tuple[str, ...]
+    cells: DataFrame
+    edge_rows: DataFrame
+    levels: tuple[int, ...]
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    from atlasweave.sources.tables import checkpoint
+
+    return checkpoint(df)
+
+
 def index_areas(
     areas: DataFrame,
     keys: Sequence[str],
     geom: str = "geom",
     edges_per_row: int = EDGES_PER_ROW,
     max_rows: int = MAX_ROWS,
-) -> tuple[DataFrame, DataFrame]:
-    """Build the two lookup tables of a containment join.
+    materialize: Callable[[DataFrame], DataFrame] = _materialize,
+) -> AreaIndex:
+    """Index ``areas`` (unique ``keys``, a ``geom`` column) for containment joins.
 
-    Returns ``(cells, edge_rows)``: ``cells`` has one row per covered grid cell with the
-    area's bounding box and row layout; ``edge_rows`` has one row per edge and area row it
-    spans. Areas without vertices are left out.
+    The per-area geometry work (bounding box, edge list, row layout) is done once and
+    materialised with ``materialize`` (a checkpoint by default), because the cells, the
+    edge rows and the level list all read it. Areas without vertices are left out.
     """
     keys = list(keys)
-    meta = (
+    meta = materialize(
         areas.select(*keys, bbox(geom).alias("bb"), geom_edges(geom).alias("edges"))
         .where(F.col("bb.minx").isNotNull())
         .select(*keys, "bb.*", "edges")
@@ -111,12 +134,14 @@ def index_areas(
             ).alias("row"),
         )
     )
-    return cells, edge_rows
+    # At most a few dozen distinct values: the level is the log4 of an extent.
+    levels = tuple(sorted(r[0] for r in meta.select("lvl").distinct().collect()))
+    return AreaIndex(tuple(keys), cells, edge_rows, levels)
 
 
 def containment_pairs(
     points: DataFrame,
-    areas: DataFrame,
+    areas: DataFrame | AreaIndex,
     point_keys: Sequence[str],
     area_keys: Sequence[str],
     x: str = "x",
@@ -128,12 +153,15 @@ def containment_pairs(
 
     Strict means inside by the even-odd rule over all rings of all parts (holes excluded)
     and on no edge or vertex. Points with a NULL coordinate match nothing. Keys must be
-    unique on each side; key names must not clash between the sides.
+    unique on each side; key names must not clash between the sides. ``areas`` is either
+    a frame with a ``geom`` column or an :class:`AreaIndex` built by :func:`index_areas`.
     """
     point_keys, area_keys = list(point_keys), list(area_keys)
-    cells, edge_rows = index_areas(areas, area_keys, geom, edges_per_row)
-    # The distinct grid levels in use: a handful of small integers.
-    levels = sorted(r[0] for r in cells.select("lvl").distinct().collect()) or [0]
+    index = areas if isinstance(areas, AreaIndex) else index_areas(areas, area_keys, geom, edges_per_row)
+    if list(index.keys) != area_keys:
+        raise ValueError(f"index keys {index.keys} differ from area keys {area_keys}")
+    cells, edge_rows = index.cells, index.edge_rows
+    levels = list(index.levels) or [0]
 
     pts = (
         points.select(*point_keys, F.col(x).alias("px"), F.col(y).alias("py"))

@@ -24,6 +24,11 @@ def _key(spark: SparkSession, folder: str, what: str) -> tuple:
     return (spark.sparkContext.applicationId, folder.rstrip("/"), what)
 
 
+def clear_cache() -> None:
+    """Forget the shared intermediate tables, so the next query builds them again."""
+    _MEMO.clear()
+
+
 def _memo(spark: SparkSession, folder: str, what: str, make):
     k = _key(spark, folder, what)
     if k not in _MEMO:
@@ -48,13 +53,27 @@ def units(spark: SparkSession, folder: str) -> DataFrame:
     return _memo(spark, folder, "units", lambda: checkpoint(hierarchy.distinct_units(boundaries(spark, folder))))
 
 
+def unit_index(spark: SparkSession, folder: str):
+    """Containment index over the distinct raw units (materialised once)."""
+    return _memo(spark, folder, "unit_index", lambda: hierarchy.unit_index(units(spark, folder)))
+
+
+def unit_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit-in-unit pairs of the raw units, checkpointed."""
+    return _memo(
+        spark, folder, "unit_links", lambda: checkpoint(hierarchy.unit_links(units(spark, folder), unit_index(spark, folder)))
+    )
+
+
 def levels_all(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Level tables keeping one row per matching parent row (checkpointed)."""
     return _memo(
         spark,
         folder,
         "levels_all",
-        lambda: hierarchy.build_levels(units(spark, folder), "all", materialize=lambda _n, df: checkpoint(df)),
+        lambda: hierarchy.build_levels(
+            units(spark, folder), "all", materialize=lambda _n, df: checkpoint(df), links=unit_links(spark, folder)
+        ),
     )
 
 
@@ -122,7 +141,7 @@ def q_containment_left_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_containment_anti_join(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.containment_anti_join(units(spark, folder))
+    return quality.containment_anti_join(units(spark, folder), unit_links(spark, folder))
 
 
 # --- level tables (every matching parent kept) ---------------------------------------
@@ -161,7 +180,7 @@ def q_mirror_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_attach_roads(spark: SparkSession, folder: str) -> DataFrame:
-    return hierarchy.attach_roads(roads(spark, folder), levels_all(spark, folder), "all")
+    return hierarchy.attach_roads(roads(spark, folder), levels_all(spark, folder), "all", index=unit_index(spark, folder))
 
 
 # --- whole rebuild and views ---------------------------------------------------------
@@ -205,11 +224,11 @@ def q_check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_dropped_units(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dropped_units(units(spark, folder), domain_levels(spark, folder))
+    return quality.dropped_units(units(spark, folder), domain_levels(spark, folder), unit_links(spark, folder))
 
 
 def q_ambiguous_parents(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.ambiguous_parents(units(spark, folder), domain_levels(spark, folder))
+    return quality.ambiguous_parents(units(spark, folder), levels_all(spark, folder), unit_links(spark, folder))
 
 
 def q_road_chain_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasweave.operators.addresses import address_units, address_units_flat
-from atlasweave.operators.hierarchy import attach_roads, build_levels, distinct_units
+from atlasweave.operators.hierarchy import attach_roads, build_levels, distinct_units, unit_index, unit_links
 from atlasweave.operators.quality import DOMAIN_TABLES, check_unique_keys, table_sizes
 from atlasweave.sources.tables import checkpoint
 
@@ -18,10 +18,16 @@ class DuplicateKeyError(RuntimeError):
 def build_domain_tables(
     boundaries: DataFrame, roads: DataFrame, on_ambiguous: str = "first"
 ) -> dict[str, DataFrame]:
-    """The seven level tables and the road table, each checkpointed before the next reads it."""
+    """The seven level tables and the road table, each checkpointed before the next reads it.
+
+    One containment index over the distinct units serves both the unit-in-unit links,
+    from which every level is linked by equi-joins, and the road attachment.
+    """
     units = checkpoint(distinct_units(boundaries))
-    levels = build_levels(units, on_ambiguous, materialize=lambda _n, df: checkpoint(df))
-    road = checkpoint(attach_roads(roads, levels, on_ambiguous))
+    index = unit_index(units)
+    links = checkpoint(unit_links(units, index))
+    levels = build_levels(units, on_ambiguous, materialize=lambda _n, df: checkpoint(df), links=links)
+    road = checkpoint(attach_roads(roads, levels, on_ambiguous, index=index))
     return {**levels, "road": road}
 
 
