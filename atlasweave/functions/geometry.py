@@ -142,22 +142,25 @@ def line_anchor(geom: Column | str, fraction: float = 0.5) -> Column:
 
     Walks the first ring of the first part; zero-length segments are passed over and a
     line of zero length gives its first vertex. Returns ``struct<x, y>``.
+
+    The target length travels in the accumulator: an expression from outside a lambda
+    would be evaluated again for every element, making the walk quadratic.
     """
     g = _c(geom)
     ring = F.try_element_at(F.try_element_at(g["parts"], F.lit(1)), F.lit(1))
     edges = ring_edges(ring)
-    total = F.aggregate(edges, F.lit(0.0), lambda acc, e: acc + _seg_len(e))
-    target = total * F.lit(float(fraction))
     first = F.try_element_at(ring, F.lit(1))
     init = F.struct(
         F.lit(0.0).alias("cum"),
         F.lit(False).alias("done"),
         first["x"].alias("x"),
         first["y"].alias("y"),
+        (F.aggregate(edges, F.lit(0.0), lambda acc, e: acc + _seg_len(e)) * F.lit(float(fraction))).alias("target"),
     )
 
     def step(s: Column, e: Column) -> Column:
         ln = _seg_len(e)
+        target = s["target"]
         hit = (~s["done"]) & (ln > 0) & (s["cum"] + ln >= target)
         t = F.try_divide(target - s["cum"], ln)
         return F.when(
@@ -167,6 +170,7 @@ def line_anchor(geom: Column | str, fraction: float = 0.5) -> Column:
                 F.lit(True).alias("done"),
                 (e["x1"] + t * (e["x2"] - e["x1"])).alias("x"),
                 (e["y1"] + t * (e["y2"] - e["y1"])).alias("y"),
+                target.alias("target"),
             ),
         ).otherwise(
             F.struct(
@@ -174,6 +178,7 @@ def line_anchor(geom: Column | str, fraction: float = 0.5) -> Column:
                 s["done"].alias("done"),
                 s["x"].alias("x"),
                 s["y"].alias("y"),
+                target.alias("target"),
             )
         )
 
