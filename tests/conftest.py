@@ -18,6 +18,7 @@ def spark():
         .appName("atlasweave-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
     )
@@ -31,10 +32,7 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture()
