@@ -11,6 +11,17 @@ from pyspark.sql import SparkSession
 _SHIPPED: set[str] = set()
 
 
+def _bundle_folder(spark: SparkSession) -> str:
+    """Where the code bundle is written: the session's shared workspace when it is a plain
+    filesystem path, else a folder of the driver's own (Spark serves the file from there)."""
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if base and (base.startswith("file:") or "://" not in base):
+        folder = os.path.join(base.removeprefix("file:"), "atlasweave", "code", spark.sparkContext.applicationId)
+        os.makedirs(folder, exist_ok=True)
+        return folder
+    return tempfile.mkdtemp(prefix="atlasweave-")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors' Python workers (once per application).
 
@@ -21,7 +32,7 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(tempfile.mkdtemp(prefix="atlasweave-"), "atlasweave.zip")
+    out = os.path.join(_bundle_folder(spark), "atlasweave.zip")
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(root):
             for f in files:
