@@ -3,11 +3,55 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from atlasweave.llm.exact_duplicates import exact_duplicates
+from atlasweave.llm.line_repeats import kept_text, repeated_lines, text_lines
 from atlasweave.llm.near_duplicates import near_duplicates
+from atlasweave.llm.source_mixture import mix_sources
+from atlasweave.llm.url_rules import Rule, judge_urls
 from atlasweave.sources.tables import read_table
 
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
+
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents")
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share most of their word pairs, grouped under their smallest id."""
-    return near_duplicates(read_table(spark, folder, "documents"), shingle=2)
+    return near_duplicates(documents(spark, folder), shingle=2)
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which crawled pages the URL rules allow, aliases included."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many lines repeat an earlier document and what text is left."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    found = docs.join(repeated_lines(docs), "doc_id", "left")
+    return found.select(
+        "doc_id",
+        F.size(text_lines(F.col("text"))).cast("long").alias("n_lines"),
+        F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+        F.sha2(kept_text(F.col("text"), F.col("bitmap")), 256).alias("kept_sha256"),
+    )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document gives to a mix of the sources by weight."""
+    return mix_sources(documents(spark, folder))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the same text; the latest id of each group stays."""
+    return exact_duplicates(documents(spark, folder), keep="largest")
