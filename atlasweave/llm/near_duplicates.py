@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasweave.llm.components import connected_components
+from atlasweave.llm.id_filter import IdFilter, slot
 from atlasweave.llm.storage import stored
 from atlasweave.llm.words import mix, shingle_set, similarity, word_hashes
 
@@ -99,15 +100,21 @@ def neighbours(texts: DataFrame, window: int, agreement: float) -> DataFrame:
     return ordered.mapInPandas(compare, f"a {kind}, b {kind}").distinct()
 
 
-def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """``id, text`` to ``id, shingles``: the sorted distinct shingle hashes as bytes."""
+def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
+    """``id, text`` to ``id, shingles`` for the wanted ids and perhaps a few others.
+
+    The sorted distinct shingle hashes are cut to 32 bits: two of a document's shingles
+    hardly ever meet, and a set takes half the room.
+    """
+    keep = IdFilter(wanted)
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sets = [shingle_set(word_hashes(t), shingle).tobytes() for t in frame["text"]]
+            frame = frame[keep.may_hold(frame["slot"])]
+            sets = [np.unique(shingle_set(word_hashes(t), shingle).astype(np.uint32)).tobytes() for t in frame["text"]]
             yield pd.DataFrame({"id": frame["id"], "shingles": sets})
 
-    return docs.mapInPandas(rows, f"id {docs.schema['id'].dataType.simpleString()}, shingles binary")
+    return docs.where("id IS NOT NULL").withColumn("slot", slot("id")).mapInPandas(rows, f"id {docs.schema['id'].dataType.simpleString()}, shingles binary")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -116,7 +123,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             similar = [
-                similarity(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) >= threshold
+                similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= threshold
                 for x, y in zip(frame["left"], frame["right"], strict=True)
             ]
             yield frame.loc[similar, ["a", "b"]]
@@ -147,8 +154,8 @@ def near_duplicates(
     agreement = threshold - SKETCH_ALLOWANCE
 
     nearest = stored(neighbours(texts.withColumn("component", F.col("id")), NEAREST, agreement))
-    involved = nearest.select(F.col("a").alias("id")).union(nearest.select("b")).distinct()
-    sets = stored(shingle_sets(docs.join(involved, "id").dropDuplicates(["id"]), shingle))
+    involved = stored(nearest.select(F.col("a").alias("id")).union(nearest.select("b")).distinct())
+    sets = stored(shingle_sets(docs, involved, shingle))
     links = stored(confirmed(nearest, sets, threshold))
     groups = connected_components(links).withColumnRenamed("node", "id")
 
