@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atlasweave.llm.benchmark_leaks import benchmark_leaks
 from atlasweave.llm.exact_duplicates import exact_duplicates
+from atlasweave.llm.languages import fit_languages, identify_languages
 from atlasweave.llm.line_repeats import kept_text, repeated_lines, text_lines
 from atlasweave.llm.near_duplicates import near_duplicates
 from atlasweave.llm.source_mixture import mix_sources
@@ -30,6 +32,19 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(documents(spark, folder), shingle=2)
 
 
+def id_remainder(divisor: int) -> Column:
+    """A fixed pseudo-random remainder of the document id, for held-out sets."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, folder)
+    held_out = id_remainder(4) == 2
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "unlikeness")
+
+
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which crawled pages the URL rules allow, aliases included."""
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
@@ -47,6 +62,11 @@ def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain an item of the benchmark, and where."""
+    return benchmark_leaks(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document gives to a mix of the sources by weight."""
     return mix_sources(documents(spark, folder))

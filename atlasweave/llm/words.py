@@ -26,7 +26,7 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
+def hash_words(words: list[bytes] | list[str]) -> np.ndarray:
     if not words:
         return NO_HASHES
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
@@ -37,11 +37,8 @@ def word_hashes(text: str | None) -> np.ndarray:
     return hash_words(split_words(text))
 
 
-def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
-    """Sorted distinct hashes of the runs of ``size`` words.
-
-    A text with fewer words has one shingle, its whole sequence; one without words none.
-    """
+def shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the runs of ``size`` words, in text order; a shorter text is one run."""
     if not len(words):
         return NO_HASHES
     size = min(size, len(words))
@@ -49,7 +46,15 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     runs = words[:last]
     for k in range(1, size):
         runs = mix(runs * ODD + words[k : k + last])
-    return np.unique(runs)
+    return runs
+
+
+def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
+    """Sorted distinct hashes of the runs of ``size`` words.
+
+    A text with fewer words has one shingle, its whole sequence; one without words none.
+    """
+    return np.unique(shingles(words, size))
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
