@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from atlasweave.llm.benchmark_leaks import benchmark_leaks
 from atlasweave.llm.exact_duplicates import exact_duplicates
+from atlasweave.llm.language_model import score_texts
 from atlasweave.llm.languages import fit_languages, identify_languages
 from atlasweave.llm.line_repeats import kept_text, repeated_lines, text_lines
 from atlasweave.llm.near_duplicates import near_duplicates
@@ -67,6 +68,14 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_leaks(documents(spark, folder), read_table(spark, folder, "benchmark"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a language model trained on nine tenths of them."""
+    docs = documents(spark, folder)
+    held_out = id_remainder(10) == 0
+    scores = score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document gives to a mix of the sources by weight."""
     return mix_sources(documents(spark, folder))
