@@ -12,6 +12,7 @@ from atlasweave.llm.languages import fit_languages, identify_languages
 from atlasweave.llm.line_repeats import kept_text, repeated_lines, text_lines
 from atlasweave.llm.near_duplicates import near_duplicates
 from atlasweave.llm.source_mixture import mix_sources
+from atlasweave.llm.toxicity import fit_toxicity, score_toxicity
 from atlasweave.llm.url_rules import Rule, judge_urls
 from atlasweave.sources.tables import read_table
 
@@ -84,3 +85,10 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the same text; the latest id of each group stays."""
     return exact_duplicates(documents(spark, folder), keep="largest")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are toxic, learned from the labelled ones."""
+    docs = documents(spark, folder)
+    chain = fit_toxicity(docs, read_table(spark, folder, "labels"), {"low_quality": "quality = 0", "toxic": "toxic = 1"})
+    return score_toxicity(docs, chain).select("doc_id", "toxic", "toxic_probability", "low_quality_probability")
