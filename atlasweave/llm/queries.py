@@ -9,6 +9,7 @@ from atlasweave.llm.benchmark_leaks import benchmark_leaks
 from atlasweave.llm.exact_duplicates import exact_duplicates
 from atlasweave.llm.language_model import score_texts
 from atlasweave.llm.languages import fit_languages, identify_languages
+from atlasweave.llm.license_notices import license_notices
 from atlasweave.llm.line_repeats import kept_text, repeated_lines, text_lines
 from atlasweave.llm.near_duplicates import near_duplicates
 from atlasweave.llm.source_mixture import mix_sources
@@ -87,6 +88,11 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(documents(spark, folder), keep="largest")
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licence notices the documents carry, and where."""
+    return license_notices(documents(spark, folder))
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are toxic, learned from the labelled ones."""
     docs = documents(spark, folder)
