@@ -114,6 +114,20 @@ class LanguageModel:
                 np.add.at(total[:, k], owners, count)
         return total
 
+    def predict(self, texts: list[str | None]) -> pd.DataFrame:
+        """``lang_pred``, ``score`` and ``unlikeness`` of each text."""
+        encoded = [self.encode(t) for t in texts]
+        size = np.array([len(t) for t in encoded])
+        spoken = np.array([bool((t > BLANK).any()) for t in encoded], bool) & bool(self.languages)
+        out = pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0, "unlikeness": np.nan})
+        if spoken.any():
+            needed = self.phrases(encoded)[spoken] / self.usual
+            least = needed.min(axis=1)
+            out.loc[spoken, "lang_pred"] = np.array(self.languages, object)[needed.argmin(axis=1)]
+            out.loc[spoken, "score"] = 1 / np.exp((least[:, None] - needed) * self.usual.mean()).sum(axis=1)
+            out.loc[spoken, "unlikeness"] = least / size[spoken]
+        return out
+
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_chars: int = 20_000, sample_docs: int = 400) -> LanguageModel:
     """Learn from a bounded sample: ``sample_docs`` texts per language, cut to size.
@@ -164,17 +178,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = [model.encode(t) for t in frame["text"]]
-            size = np.array([len(t) for t in texts])
-            spoken = np.array([bool((t > BLANK).any()) for t in texts], bool) & bool(model.languages)
-            out = pd.DataFrame({"id": frame["id"], "lang_pred": UNKNOWN, "score": 0.0, "unlikeness": np.nan})
-            if spoken.any():
-                needed = model.phrases(texts)[spoken] / model.usual
-                best = needed.argmin(axis=1)
-                least = needed.min(axis=1)
-                out.loc[spoken, "lang_pred"] = np.array(model.languages, object)[best]
-                out.loc[spoken, "score"] = 1 / np.exp((least[:, None] - needed) * model.usual.mean()).sum(axis=1)
-                out.loc[spoken, "unlikeness"] = least / size[spoken]
+            out = model.predict(frame["text"].tolist())
+            out.insert(0, "id", frame["id"].to_numpy())
             yield out
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -182,3 +187,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         rows, f"id {kind}, lang_pred string, score double, unlikeness double"
     )
     return found.withColumnRenamed("id", id_col)
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text is in some language."""
+    ship_package(docs.sparkSession)
+
+    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame[(model.predict(frame[text_col].tolist())["lang_pred"] != UNKNOWN).to_numpy()]
+
+    return docs.mapInPandas(rows, docs.schema)
