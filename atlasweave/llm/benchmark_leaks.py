@@ -52,12 +52,12 @@ def walk_keys(windows: list[np.ndarray]) -> np.ndarray:
     for row, w in enumerate(windows):
         words[row, : len(w)] = w
     rows = np.arange(len(windows))
-    random = np.random.default_rng(11)
+    chosen_shares = np.random.default_rng(11).random((WALKS, SAMPLED_STEPS, 1))
     keys = np.empty((len(windows), WALKS), np.uint64)
     for k in range(WALKS):
         # a walk moves on at every other step, so twice the size covers the window
-        sampled = np.sort((random.random(SAMPLED_STEPS)[:, None] * 2 * sizes).astype(np.int64), axis=0)
-        factors = random.integers(0, 2**63, 2 * sizes.max() + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        sampled = np.sort((chosen_shares[k] * 2 * sizes).astype(np.int64), axis=0)
+        factors = mix(np.arange(1, 2 * sizes.max() + 2, dtype=np.uint64) + np.uint64(k << 32)) | np.uint64(1)
         at, key = np.zeros(len(windows), np.int64), np.zeros(len(windows), np.uint64)
         for step in range(int(sampled.max()) + 1):
             word = words[rows, at]

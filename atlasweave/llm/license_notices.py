@@ -72,7 +72,7 @@ WINDOW = 32
 EXAMPLES = 300
 LEAST_PROBABILITY = 0.5
 LEAST_SHARED = 0.6
-PARTLY_SHARED = 0.3
+PARTLY_SHARED = 0.5
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -204,7 +204,7 @@ def notices(text: str | None, model: NoticeClassifier) -> list[tuple[str, int, f
         k = int(chance[p, :TEXT_CLASS].argmax())
         family, sure = FAMILIES[k], float(chance[p, k])
         shared = shared_with_template(words[first[p] : end[p]], family)
-        if shared < PARTLY_SHARED:
+        if shared <= PARTLY_SHARED:
             continue
         if sure < LEAST_PROBABILITY or shared < LEAST_SHARED:
             family, sure = UNKNOWN, float(1 - chance[p, TEXT_CLASS])

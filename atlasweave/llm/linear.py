@@ -31,11 +31,14 @@ def predict_logistic(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def best_threshold(probabilities: np.ndarray, labels: np.ndarray) -> float:
-    """The probability from which on calling it true gives the best F1 score; 0.5 if none."""
+    """The probability from which on calling it true gives the best F1 score.
+
+    Without a true label nothing reaches the threshold.
+    """
     order = np.argsort(-probabilities, kind="stable")
     ranked, hits = probabilities[order], np.cumsum(labels[order])
     if not len(hits) or not hits[-1]:
-        return 0.5
+        return float("inf")
     f1 = 2 * hits / (np.arange(1, len(hits) + 1) + hits[-1])
     f1[:-1][ranked[:-1] == ranked[1:]] = 0  # equal probabilities are called alike
     best = int(f1.argmax())
