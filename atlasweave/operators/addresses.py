@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atlasweave.functions.text import normalize_name
+
 # Levels above a locality, nearest first, as listed in an address row.
 ADDRESS_ANCESTORS = ("neighborhood", "municipality", "city", "province", "country")
 # Names joined into the one-line label, in order.
@@ -54,3 +56,24 @@ def hierarchy_sample(address: DataFrame, n: int = 20) -> DataFrame:
             F.col("country_name").alias("country"),
         )
     )
+
+
+def validate_addresses(addresses: DataFrame, units: DataFrame) -> DataFrame:
+    """Check that each address names exactly one locality of :func:`address_units`.
+
+    ``addresses`` has ``address_id``, ``locality`` and ``province``. Case and outer spaces
+    do not matter; a name that is NULL or blank matches nothing. Returns ``address_id``,
+    ``n_matches``, ``status`` (valid, ambiguous or unknown) and the ``locality_id`` of a
+    valid address. Localities are counted per pair of names first, so a common name does
+    not multiply the addresses.
+    """
+    names = ["locality_name", "province_name"]
+    known = units.where("locality_name <> '' AND province_name <> ''").groupBy(*names).agg(F.count("*").alias("n"), F.min("locality_id").alias("only"))
+    asked = addresses.select("address_id", normalize_name("locality").alias(names[0]), normalize_name("province").alias(names[1]))
+    n = F.coalesce("n", F.lit(0))
+    return asked.join(known, names, "left").select(
+        "address_id",
+        n.alias("n_matches"),
+        F.when(n == 0, "unknown").when(n == 1, "valid").otherwise("ambiguous").alias("status"),
+        F.when(n == 1, F.col("only")).alias("locality_id"),
+    )

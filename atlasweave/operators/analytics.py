@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from atlasweave.functions.geometry import geom_anchor, geom_area, geom_length, geom_vertices, line_anchor, vertex_count
 from atlasweave.functions.text import normalize_name
+from atlasweave.operators.components import connected_components
 from atlasweave.operators.hierarchy import LEVEL_BY_NAME, LEVELS, ROAD_UNIT_COLUMNS, parent_of, point_unit_pairs
 from atlasweave.operators.graph import REL_TYPES
 from atlasweave.operators.spatial import containment_pairs
@@ -56,9 +57,8 @@ def route_summary(roads: DataFrame) -> DataFrame:
     vs = geom_vertices("geom")
     per_road = (
         roads.where(F.col("ref").isNotNull())
-        .select("id", "ref", "geom")
-        .dropDuplicates(["id"])
         .select(
+            "id",
             normalize_name("ref").alias("ref"),
             vertex_count("geom").alias("nv"),
             geom_length("geom").alias("len"),
@@ -67,6 +67,7 @@ def route_summary(roads: DataFrame) -> DataFrame:
             F.array_max(F.transform(vs, lambda v: v["x"])).alias("maxx"),
             F.array_max(F.transform(vs, lambda v: v["y"])).alias("maxy"),
         )
+        .dropDuplicates(["id"])  # repeated rows are equal: the measures are shuffled, not the geometry
     )
     return per_road.groupBy("ref").agg(
         F.count(F.lit(1)).alias("n_ways"),
@@ -97,9 +98,8 @@ def roads_per_grid_cell(roads: DataFrame, size: float = 10000.0, fraction: float
     """Road-midpoint density: ``(cell_x, cell_y, n_roads)`` over distinct road ids."""
     a = line_anchor("geom", fraction)
     return (
-        roads.select("id", "geom")
+        roads.select("id", a.alias("a"))
         .dropDuplicates(["id"])
-        .select(a.alias("a"))
         .where(F.col("a.x").isNotNull())
         .select(
             F.floor(F.col("a.x") / F.lit(float(size))).cast("bigint").alias("cell_x"),
@@ -123,9 +123,8 @@ def approx_distinct_names_per_level(boundaries: DataFrame, rsd: float = 0.01) ->
 def approx_vertex_quantiles(boundaries: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact count and approximate median and 90th percentile of vertex counts per level."""
     return (
-        boundaries.select("id", "hierarchy_level", "geom")
+        boundaries.select("id", "hierarchy_level", vertex_count("geom").cast("bigint").alias("nv"))
         .dropDuplicates(["id"])
-        .select("hierarchy_level", vertex_count("geom").cast("bigint").alias("nv"))
         .groupBy("hierarchy_level")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -183,3 +182,18 @@ def admin_select_lists(levels: dict[str, DataFrame]) -> DataFrame:
         .groupBy("parent_id", "rel_type")
         .agg(F.count(F.lit(1)).alias("n_children"), F.array_sort(F.collect_set(good)).alias("names"))
     )
+
+
+def road_networks(current_ways: DataFrame) -> DataFrame:
+    """``(way_id, network_id, n_ways)``: which highways hang together through shared nodes.
+
+    The ways at a node are each joined to the smallest of them, so a junction of many ways
+    gives as many links as it has ways.
+    """
+    roads = current_ways.where(F.col("tags")["highway"].isNotNull()).select(F.col("id").alias("way_id"), "refs")
+    passes = roads.select("way_id", F.explode("refs").alias("node")).where(F.col("node").isNotNull())
+    smallest = passes.groupBy("node").agg(F.min("way_id").alias("first_way"))
+    links = passes.join(smallest, "node").where("way_id <> first_way").select("way_id", "first_way")
+    networks = connected_components(links).select(F.col("node").alias("way_id"), F.col("component").alias("network_id"))
+    found = roads.select("way_id").join(networks, "way_id", "left").select("way_id", F.coalesce("network_id", "way_id").alias("network_id"))
+    return found.join(found.groupBy("network_id").agg(F.count("*").alias("n_ways")), "network_id").select("way_id", "network_id", "n_ways")

@@ -78,16 +78,16 @@ def way_lines(current_ways: DataFrame, points: DataFrame) -> DataFrame:
     gathered = located.groupBy("way_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", "x", "y"))).alias("vs")
     )
-    verts = F.transform(F.col("vs"), lambda v: F.struct(v["x"].alias("x"), v["y"].alias("y")))
-    dedup = F.filter(
-        F.col("pts"),
-        lambda v, i: (i == 0)
-        | (v["x"] != F.try_element_at(F.col("pts"), i)["x"])
-        | (v["y"] != F.try_element_at(F.col("pts"), i)["y"]),
-    )
+    # Each vertex meets its predecessor in the list, so repeats fall out in one pass.
+    vertex = "struct<pos:int,x:double,y:double>"
+    pairs = F.zip_with(
+        F.concat(F.array(F.lit(None).cast(vertex)), F.col("vs")),
+        F.col("vs"),
+        lambda before, v: F.struct(v["x"].alias("x"), v["y"].alias("y"), ((before["x"] == v["x"]) & (before["y"] == v["y"])).alias("repeats")),
+    )
+    moved = F.filter(pairs, lambda v: v["x"].isNotNull() & ~F.coalesce(v["repeats"], F.lit(False)))
     return (
-        gathered.select(F.col("way_id").alias("id"), verts.alias("pts"))
-        .select("id", dedup.alias("ring"))
+        gathered.select(F.col("way_id").alias("id"), F.transform(moved, lambda v: F.struct(v["x"], v["y"])).alias("ring"))
         .where(F.size("ring") >= 2)
         .select(
             "id",

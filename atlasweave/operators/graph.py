@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from atlasweave.functions.text import empty_to_null, null_to_empty
 from atlasweave.operators.hierarchy import LEVELS, ROAD_UNIT_COLUMNS, parent_of
+from atlasweave.sources.tables import checkpoint
 
 # Edge type stored for each child level, named after the child.
 REL_TYPES = {
@@ -165,29 +166,41 @@ def _tree_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_paths(vertices: DataFrame, edges: DataFrame, materialize=lambda df: df, max_depth: int = 64) -> DataFrame:
+class CyclicGraphError(ValueError):
+    """The child edges run in a circle, so a vertex would be its own ancestor."""
+
+
+def _reject_cycle(on_cycle: DataFrame) -> None:
+    found = on_cycle.take(5)
+    if found:
+        raise CyclicGraphError(f"edges run in a circle through {[r[0] for r in found]}")
+
+
+def ancestor_paths(vertices: DataFrame, edges: DataFrame, materialize=checkpoint) -> DataFrame:
     """``(osm_id, root_id, depth, path)``: each vertex's ancestors from the root down.
 
     Self-loops are ignored and each vertex is expected to have at most one parent. The
     walk goes down from the roots one level per step (a join of the frontier with the
     edges), so it takes as many steps as the tree is deep; ``materialize`` cuts the lineage
-    of each step.
+    of each step. Edges that run in a circle raise :class:`CyclicGraphError`.
     """
     e = _tree_edges(vertices, edges)
     ids = vertices.select("osm_id").distinct()
     roots = ids.join(e.select(F.col("dst").alias("osm_id")), "osm_id", "left_anti")
     frontier = materialize(roots.select("osm_id", F.array().cast("array<bigint>").alias("path")))
     done = [frontier]
-    for _ in range(max_depth):
+    while True:
         nxt = frontier.join(e, frontier["osm_id"] == e["src"]).select(
             F.col("dst").alias("osm_id"), F.concat(F.col("path"), F.array(F.col("src"))).alias("path")
         )
         nxt = materialize(nxt)
         if nxt.isEmpty():
             break
+        _reject_cycle(nxt.where(F.array_contains("path", F.col("osm_id"))))
         done.append(nxt)
         frontier = nxt
     allp = _union(done)
+    _reject_cycle(ids.join(allp, "osm_id", "left_anti"))  # no root leads to a circle of its own
     return allp.select(
         "osm_id",
         F.coalesce(F.try_element_at("path", F.lit(1)), F.col("osm_id")).alias("root_id"),
@@ -196,18 +209,19 @@ def ancestor_paths(vertices: DataFrame, edges: DataFrame, materialize=lambda df:
     )
 
 
-def descendant_counts(vertices: DataFrame, edges: DataFrame, materialize=lambda df: df, max_depth: int = 64) -> DataFrame:
+def descendant_counts(vertices: DataFrame, edges: DataFrame, materialize=checkpoint) -> DataFrame:
     """``(osm_id, descendants, depth)``: reachable vertices below each vertex and the
     longest edge path to one of them.
 
     Computed as a transitive closure of ``(ancestor, descendant, distance)`` pairs grown
     one edge per step, keeping the longest distance per pair, so it also holds when a
-    vertex is reachable along several paths. Self-loops are ignored.
+    vertex is reachable along several paths. Self-loops are ignored; longer circles raise
+    :class:`CyclicGraphError`.
     """
     e = _tree_edges(vertices, edges)
     reach = materialize(e.select(F.col("src").alias("a"), F.col("dst").alias("d"), F.lit(1).alias("dist")))
     frontier = reach
-    for _ in range(max_depth):
+    while True:
         step = (
             frontier.join(e, frontier["d"] == e["src"])
             .select("a", F.col("dst").alias("d"), (F.col("dist") + 1).alias("dist"))
@@ -221,6 +235,7 @@ def descendant_counts(vertices: DataFrame, edges: DataFrame, materialize=lambda
         better = materialize(better)
         if better.isEmpty():
             break
+        _reject_cycle(better.where("a = d").select("a"))
         reach = materialize(
             reach.unionByName(better).groupBy("a", "d").agg(F.max("dist").alias("dist"))
         )

@@ -252,28 +252,28 @@ def build_levels(
     return out
 
 
+def _named_rows(roads: DataFrame) -> DataFrame:
+    """:func:`named_roads` with its repeated rows."""
+    return roads.where(F.col("highway").isNotNull() & (F.col("name").isNotNull() | F.col("ref").isNotNull())).select(
+        "id",
+        normalize_name("name").alias("name"),
+        normalize_name("ref").alias("ref"),
+        normalize_name("highway").alias("highway"),
+        "geom",
+    )
+
+
 def named_roads(roads: DataFrame) -> DataFrame:
     """Roads with a highway and a name or ref, one row per id, text normalised.
 
     The test uses raw values, so a blank name passes and is stored as ''.
     """
-    return (
-        roads.where(F.col("highway").isNotNull() & (F.col("name").isNotNull() | F.col("ref").isNotNull()))
-        .select("id", "name", "ref", "highway", "geom")
-        .dropDuplicates(["id"])
-        .select(
-            "id",
-            normalize_name("name").alias("name"),
-            normalize_name("ref").alias("ref"),
-            normalize_name("highway").alias("highway"),
-            "geom",
-        )
-    )
+    return _named_rows(roads).dropDuplicates(["id"])
 
 
 def road_anchors(roads: DataFrame, fraction: float = 0.5) -> DataFrame:
-    """``(id, x, y)``: the point at ``fraction`` of each road's planar length."""
-    return roads.select("id", line_anchor("geom", fraction).alias("a")).select("id", "a.x", "a.y")
+    """``(id, x, y)``: the point at ``fraction`` of each road's planar length, one row per id."""
+    return roads.select("id", line_anchor("geom", fraction).alias("a")).select("id", "a.x", "a.y").dropDuplicates(["id"])
 
 
 def level_memberships(levels: dict[str, DataFrame]) -> DataFrame:
@@ -337,16 +337,17 @@ def attach_roads(
     Each level is matched independently, so the ids need not form a chain. With
     ``'first'`` each level takes its smallest containing id; with ``'all'`` a road gives
     one row per combination of its containing ids. Roads contained nowhere stay, with
-    NULL ids.
+    NULL ids. The geometry is shuffled once: repeated rows are dropped where the join has
+    brought the rows of an id together.
     """
-    named = named_roads(roads)
-    pairs = road_unit_pairs(named, levels, fraction, index)
+    rows = _named_rows(roads)
+    pairs = road_unit_pairs(rows, levels, fraction, index)
     specs = [s for s in reversed(LEVELS)]
     if on_ambiguous == "first":
         per_road = pairs.groupBy("road_id").agg(
             *[F.min(F.when(F.col("unit_level") == s.level, F.col("unit_id"))).alias(s.id_column) for s in specs]
         )
-        out = named.join(per_road.withColumnRenamed("road_id", "id"), "id", "left")
+        out = rows.join(per_road.withColumnRenamed("road_id", "id"), "id", "left").dropDuplicates(["id"])
     elif on_ambiguous == "all":
         per_road = pairs.groupBy("road_id").agg(
             *[
@@ -354,7 +355,7 @@ def attach_roads(
                 for s in specs
             ]
         )
-        out = named.join(per_road.withColumnRenamed("road_id", "id"), "id", "left")
+        out = rows.join(per_road.withColumnRenamed("road_id", "id"), "id", "left").dropDuplicates(["id"])
         for s in specs:
             out = out.withColumn(s.id_column, F.explode_outer(s.id_column))
     else:

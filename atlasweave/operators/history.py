@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasweave.operators.elements import latest_versions
@@ -32,14 +33,12 @@ def element_violations(nodes: DataFrame, ways: DataFrame, relations: DataFrame)
 
     ``row`` is the offending row as a JSON string, ready for a quarantine table.
     """
-    def tagged(df: DataFrame, table: str) -> DataFrame:
-        return df.withColumn("_row", F.monotonically_increasing_id()).withColumn("_table", F.lit(table))
-
-    n, w, r = tagged(nodes, "osm_nodes"), tagged(ways, "osm_ways"), tagged(relations, "osm_relations")
+    n, w, r = (df.withColumn("_table", F.lit(t)) for df, t in ((nodes, "osm_nodes"), (ways, "osm_ways"), (relations, "osm_relations")))
     frames = []
 
     def rule(df: DataFrame, name: str, cond) -> DataFrame:
-        return df.where(cond).select("_table", F.lit(name).alias("rule"), "_row", F.to_json(F.struct(*[c for c in df.columns if not c.startswith("_")])).alias("row"))
+        row = F.to_json(F.struct(*[c for c in df.columns if not c.startswith("_")]))
+        return df.where(cond).select("_table", F.lit(name).alias("rule"), row.alias("row"))
 
     frames.append(rule(n, "null_location", F.col("visible") & (F.col("lon").isNull() | F.col("lat").isNull())))
     frames.append(rule(n, "lon_out_of_range", F.col("visible") & ((F.col("lon") < -180) | (F.col("lon") > 180))))
@@ -50,22 +49,18 @@ def element_violations(nodes: DataFrame, ways: DataFrame, relations: DataFrame)
     )
     # Version conflicts: an (id, version) with rows that differ in some column.
     for df in (n, w, r):
-        h = F.xxhash64(*_comparable(df.drop("_row", "_table")))
-        keyed = df.withColumn("_h", h)
-        conflicted = keyed.groupBy("id", "version").agg(F.countDistinct("_h").alias("_k")).where(F.col("_k") > 1).drop("_k")
-        frames.append(rule(keyed.join(conflicted, ["id", "version"], "left_semi").drop("_h"), "version_conflict", F.lit(True)))
+        states = df.select("id", "version", F.struct(*_comparable(df.drop("_table"))).alias("state")).distinct()
+        conflicted = states.groupBy("id", "version").count().where("count > 1").select("id", "version")
+        frames.append(rule(df.join(conflicted, ["id", "version"], "left_semi"), "version_conflict", F.lit(True)))
     # Dangling references: a way ref or relation member naming no row of its table.
-    node_ids = nodes.select(F.col("id").alias("ref")).distinct()
-    way_ids = ways.select(F.col("id").alias("ref")).distinct()
-    wrefs = w.select("_row", F.explode("refs").alias("ref")).where(F.col("ref").isNotNull())
-    bad_w = wrefs.join(node_ids, "ref", "left_anti").select("_row").distinct()
-    frames.append(rule(w.join(bad_w, "_row", "left_semi"), "dangling_ref", F.lit(True)))
-    mem = r.select("_row", F.explode("members").alias("m")).where(F.col("m.type").isin("node", "way"))
-    mn = mem.where(F.col("m.type") == "node").select("_row", F.col("m.ref").alias("ref")).join(node_ids, "ref", "left_anti")
-    mw = mem.where(F.col("m.type") == "way").select("_row", F.col("m.ref").alias("ref")).join(way_ids, "ref", "left_anti")
-    bad_r = mn.select("_row").unionByName(mw.select("_row")).distinct()
-    frames.append(rule(r.join(bad_r, "_row", "left_semi"), "dangling_ref", F.lit(True)))
-    return _union(frames).withColumnRenamed("_table", "table").drop("_row")
+    way_refs = w.select("id", "version", "refs", F.explode("refs").alias("ref")).where(F.col("ref").isNotNull())
+    dangling = way_refs.join(nodes.select(F.col("id").alias("ref")).distinct(), "ref", "left_anti")
+    frames.append(rule(w.join(dangling, ["id", "version", "refs"], "left_semi"), "dangling_ref", F.lit(True)))
+    members = r.select("id", "version", "members", F.explode("members").alias("m")).select("id", "version", "members", "m.type", "m.ref")
+    named = nodes.select(F.lit("node").alias("type"), F.col("id").alias("ref")).union(ways.select(F.lit("way"), "id")).distinct()
+    dangling = members.where(F.col("type").isin("node", "way")).join(named, ["type", "ref"], "left_anti")
+    frames.append(rule(r.join(dangling, ["id", "version", "members"], "left_semi"), "dangling_ref", F.lit(True)))
+    return _union(frames).withColumnRenamed("_table", "table")
 
 
 def validation_summary(violations: DataFrame) -> DataFrame:
@@ -73,8 +68,14 @@ def validation_summary(violations: DataFrame) -> DataFrame:
     return violations.groupBy("table", "rule").agg(F.count(F.lit(1)).alias("bad_rows"))
 
 
-def _state_at(df: DataFrame, t) -> DataFrame:
-    return latest_versions(df.where(F.col("ts") <= F.lit(t).cast("timestamp"))).select("id", "version")
+def utc_time(text: str) -> Column:
+    """An ISO date or date and time as a timestamp; without an offset it is UTC."""
+    moment = datetime.fromisoformat(text)
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+
+
+def _state_at(df: DataFrame, t: str) -> DataFrame:
+    return latest_versions(df.where(F.col("ts") <= utc_time(t))).select("id", "version")
 
 
 def element_changes_between(

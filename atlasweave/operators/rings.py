@@ -3,11 +3,13 @@
 The member lines of every relation are gathered by an equi-join and a shuffle on the
 relation id; each relation is then assembled in one ``applyInPandas`` group, so memory is
 bounded by the largest boundary, not by the table. Inside the group the work is numpy:
-end-point chaining, a grid-bucketed segment crossing test and ring nesting.
+end-point chaining, a crossing test of neighbouring segments and ring nesting.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,113 +24,137 @@ ASSEMBLED = (
 
 
 def _signed_area(r: np.ndarray) -> float:
-    x, y = r[:, 0], r[:, 1]
+    x, y = (r - r[0]).T  # near the origin, so that small areas keep their digits
     return 0.5 * float(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1]))
 
 
 def chain_rings(lines: list[np.ndarray]) -> list[np.ndarray] | None:
     """Join lines end to end at equal end vertices (reversing as needed) into closed rings.
 
-    Returns None when a ring stays open.
+    A ring closes as soon as the walk comes back to an end vertex it has passed, so rings
+    that touch there stay apart whatever the order of the lines. Returns None when a ring
+    stays open.
     """
-    closed, open_ = [], []
-    for ln in lines:
-        if len(ln) >= 2 and tuple(ln[0]) == tuple(ln[-1]):
-            closed.append(ln)
-        else:
-            open_.append(ln)
+    closed = [ln for ln in lines if len(ln) >= 2 and tuple(ln[0]) == tuple(ln[-1])]
+    open_ = [ln for ln in lines if len(ln) < 2 or tuple(ln[0]) != tuple(ln[-1])]
     ends: dict[tuple, list[int]] = {}
     for i, ln in enumerate(open_):
-        ends.setdefault(tuple(ln[0]), []).append(i)
-        ends.setdefault(tuple(ln[-1]), []).append(i)
-    used = [False] * len(open_)
-    for i in range(len(open_)):
-        if used[i]:
+        for v in (tuple(ln[0]), tuple(ln[-1])):
+            ends.setdefault(v, []).append(i)
+    left = set(range(len(open_)))
+    for first in range(len(open_)):
+        if first not in left:
             continue
-        used[i] = True
-        pieces = [open_[i]]
-        start, end = tuple(open_[i][0]), tuple(open_[i][-1])
-        while end != start:
-            nxt = next((j for j in ends.get(end, []) if not used[j]), None)
-            if nxt is None:
-                return None
-            used[nxt] = True
-            ln = open_[nxt]
-            if tuple(ln[0]) != end:
-                ln = ln[::-1]
-            pieces.append(ln[1:])
-            end = tuple(ln[-1])
-        closed.append(np.concatenate(pieces))
+        at = tuple(open_[first][0])
+        passed, pieces = {at: 0}, []
+        while True:
+            candidates = ends[at]
+            while candidates and candidates[-1] not in left:
+                candidates.pop()
+            if not candidates:
+                break
+            i = candidates.pop()
+            left.discard(i)
+            line = open_[i] if tuple(open_[i][0]) == at else open_[i][::-1]
+            pieces.append(line)
+            at = tuple(line[-1])
+            if at in passed:
+                ring = pieces[passed[at] :]
+                del pieces[passed[at] :]
+                passed = {v: n for v, n in passed.items() if n <= len(pieces)}
+                closed.append(np.concatenate([ring[0][:1], *(piece[1:] for piece in ring)]))
+            else:
+                passed[at] = len(pieces)
+        if pieces:
+            return None
     return closed
 
 
-def _segments(rings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    segs, ring_of, pos = [], [], []
-    for k, r in enumerate(rings):
-        s = np.hstack([r[:-1], r[1:]])
-        segs.append(s)
-        ring_of.append(np.full(len(s), k))
-        pos.append(np.arange(len(s)))
-    return np.vstack(segs), np.concatenate(ring_of), np.concatenate(pos)
+def _close_pairs(segs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of segments whose bounding boxes meet.
+
+    The plane is cut into horizontal bands about as high as a mean segment. Within a band
+    the segments are sorted by their left end, and each meets those that begin before it
+    ends, so neither a long segment nor a crowded band costs more than its real neighbours.
+    """
+    lo, hi = np.minimum(segs[:, :2], segs[:, 2:]), np.maximum(segs[:, :2], segs[:, 2:])
+    height = float((hi - lo).max(axis=1).mean()) or 1.0
+    band = np.floor((np.stack([lo[:, 1], hi[:, 1]]) - lo[:, 1].min()) / height).astype(np.int64)
+    times = band[1] - band[0] + 1
+    seg = np.repeat(np.arange(len(segs)), times)
+    row = np.arange(len(seg)) - np.repeat(np.cumsum(times) - times, times) + band[0][seg]
+    order = np.lexsort([lo[seg, 0], row])
+    seg, row = seg[order], row[order]
+    stops = np.empty(len(seg), np.int64)
+    starts = np.flatnonzero(np.diff(row, prepend=-1))
+    for s, e in zip(starts, [*starts[1:], len(seg)], strict=True):
+        stops[s:e] = s + np.searchsorted(lo[seg[s:e], 0], hi[seg[s:e], 0], "right")
+    partners = np.maximum(stops - np.arange(len(seg)) - 1, 0)
+    a = np.repeat(np.arange(len(seg)), partners)
+    b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(partners) - partners, partners)
+    pairs = np.unique(np.sort(np.stack([seg[a], seg[b]], axis=1), axis=1), axis=0)
+    one, two = pairs.T
+    meet = (lo[one, 1] <= hi[two, 1]) & (lo[two, 1] <= hi[one, 1])
+    return one[meet], two[meet]
+
+
+def _orient(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Side of the line a-b on which c lies: 1 left, -1 right, 0 on it."""
+    return np.sign((b[:, 0] - a[:, 0]) * (c[:, 1] - a[:, 1]) - (b[:, 1] - a[:, 1]) * (c[:, 0] - a[:, 0]))
+
+
+def _passes_through(point: tuple, one: tuple, two: tuple) -> bool:
+    """Whether two paths through ``point`` cross there; each has a vertex before and after.
+
+    They cross when the neighbours of the second path lie on different sides of the first.
+    """
 
+    def angle(v) -> float:
+        return float(np.arctan2(v[1] - point[1], v[0] - point[0]))
 
-def _orient(ax, ay, bx, by, cx, cy):
-    return np.sign((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
+    turn = 2 * np.pi
+    out = (angle(one[1]) - angle(one[0])) % turn
+    before, after = ((angle(v) - angle(one[0])) % turn for v in two)
+    if 0 in (before, after) or out in (before, after):
+        return False  # they run along each other, which is found from the segments
+    return (before < out) != (after < out)
 
 
 def rings_cross(rings: list[np.ndarray]) -> bool:
-    """True when two segments of the rings cross properly (interiors meet at one point).
+    """True when two rings, or a ring and itself, cross or share a stretch of boundary.
 
-    Segments are bucketed on a grid about as fine as the mean segment, and only pairs
-    sharing a bucket are tested.
+    Rings may touch in single points. Where they meet in a vertex, the order of the edges
+    around it tells a crossing from a touch.
     """
-    segs, ring_of, pos = _segments(rings)
-    n = len(segs)
-    if n < 2:
+    segs = np.vstack([np.hstack([r[:-1], r[1:]]) for r in rings])
+    segs = segs[(segs[:, :2] != segs[:, 2:]).any(axis=1)]
+    if len(segs) < 2:
         return False
-    lo = np.minimum(segs[:, :2], segs[:, 2:])
-    hi = np.maximum(segs[:, :2], segs[:, 2:])
-    size = float(np.mean(np.max(hi - lo, axis=1))) or 1.0
-    c0 = np.floor(lo / size).astype(np.int64)
-    c1 = np.floor(hi / size).astype(np.int64)
-    span = (c1 - c0 + 1).prod(axis=1)
-    seg_ids = np.repeat(np.arange(n), span)
-    offs = np.concatenate([np.arange(s) for s in span]) if n else np.array([], dtype=np.int64)
-    w = (c1 - c0 + 1)[seg_ids, 0]
-    cx = c0[seg_ids, 0] + offs % w
-    cy = c0[seg_ids, 1] + offs // w
-    key = cx * 1_000_003 + cy
-    order = np.lexsort((seg_ids, key))
-    key, seg_ids = key[order], seg_ids[order]
-    bounds = np.flatnonzero(np.diff(key)) + 1
-    starts = np.concatenate([[0], bounds])
-    stops = np.concatenate([bounds, [len(key)]])
-    pa, pb = [], []
-    for s, e in zip(starts, stops):
-        k = e - s
-        if k < 2:
-            continue
-        ids = seg_ids[s:e]
-        i, j = np.triu_indices(k, 1)
-        pa.append(ids[i])
-        pb.append(ids[j])
-    if not pa:
-        return False
-    a, b = np.concatenate(pa), np.concatenate(pb)
-    # Neighbouring segments of one ring share a vertex by construction.
-    same = ring_of[a] == ring_of[b]
-    nseg = np.bincount(ring_of, minlength=ring_of.max() + 1)[ring_of[a]]
-    adjacent = same & ((np.abs(pos[a] - pos[b]) == 1) | (np.abs(pos[a] - pos[b]) == nseg - 1))
-    a, b = a[~adjacent], b[~adjacent]
-    if len(a) == 0:
-        return False
-    p, q = segs[a], segs[b]
-    d1 = _orient(p[:, 0], p[:, 1], p[:, 2], p[:, 3], q[:, 0], q[:, 1])
-    d2 = _orient(p[:, 0], p[:, 1], p[:, 2], p[:, 3], q[:, 2], q[:, 3])
-    d3 = _orient(q[:, 0], q[:, 1], q[:, 2], q[:, 3], p[:, 0], p[:, 1])
-    d4 = _orient(q[:, 0], q[:, 1], q[:, 2], q[:, 3], p[:, 2], p[:, 3])
-    proper = (d1 * d2 < 0) & (d3 * d4 < 0)
-    return bool(np.any(proper))
+    a, b = _close_pairs(segs)
+    p, q, r, s = segs[a, :2], segs[a, 2:], segs[b, :2], segs[b, 2:]
+    sides = np.stack([_orient(p, q, r), _orient(p, q, s), _orient(r, s, p), _orient(r, s, q)])
+    if ((sides[0] * sides[1] < 0) & (sides[2] * sides[3] < 0)).any():
+        return True
+    along = (sides == 0).all(axis=0)
+    shared = np.minimum(np.maximum(p, q), np.maximum(r, s)) - np.maximum(np.minimum(p, q), np.minimum(r, s))
+    if (along & (shared >= 0).all(axis=1) & (shared > 0).any(axis=1)).any():
+        return True
+    # Where paths meet in a point: each path once, with the vertices before and after it.
+    meetings: dict[tuple, set[tuple]] = {}
+    ends = {tuple(v): [] for v in np.concatenate([p[(sides[2] == 0)], q[(sides[3] == 0)], r[(sides[0] == 0)], s[(sides[1] == 0)]])}
+    for ring in rings:
+        corners = ring[:-1][(ring[:-1] != ring[1:]).any(axis=1)]
+        for k, v in enumerate(map(tuple, corners)):
+            if v in ends:
+                meetings.setdefault(v, set()).add((tuple(corners[k - 1]), tuple(corners[(k + 1) % len(corners)])))
+    for side, vertex, from_, to in ((sides[2], p, r, s), (sides[3], q, r, s), (sides[0], r, p, q), (sides[1], s, p, q)):
+        inner = (side == 0) & (vertex != from_).any(axis=1) & (vertex != to).any(axis=1)
+        inner &= ((vertex >= np.minimum(from_, to)) & (vertex <= np.maximum(from_, to))).all(axis=1)
+        for v, before, after in zip(vertex[inner], from_[inner], to[inner], strict=True):
+            meetings.setdefault(tuple(v), set()).add((tuple(before), tuple(after)))
+    return any(
+        _passes_through(point, one, two) for point, paths in meetings.items() if len(paths) > 1 for one, two in combinations(paths, 2)
+    )
 
 
 def _inside(pt: np.ndarray, ring: np.ndarray) -> bool:

@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from atlasweave.functions.geometry import bbox, geom_edges
 
 EDGES_PER_ROW = 16
-MAX_ROWS = 4096
 
 
 def _cell(v: Column, lvl: Column) -> Column:
@@ -71,7 +70,6 @@ def index_areas(
     keys: Sequence[str],
     geom: str = "geom",
     edges_per_row: int = EDGES_PER_ROW,
-    max_rows: int = MAX_ROWS,
     materialize: Callable[[DataFrame], DataFrame] = _materialize,
 ) -> AreaIndex:
     """Index ``areas`` (unique ``keys``, a ``geom`` column) for containment joins.
@@ -92,10 +90,7 @@ def index_areas(
         )
         .withColumn(
             "nrows",
-            F.least(
-                F.greatest(F.ceil(F.size("edges") / F.lit(float(edges_per_row))), F.lit(1)),
-                F.lit(max_rows),
-            ).cast("int"),
+            F.greatest(F.ceil(F.size("edges") / F.lit(float(edges_per_row))), F.lit(1)).cast("int"),
         )
         .withColumn("rh", (F.col("maxy") - F.col("miny")) / F.col("nrows"))
     )
@@ -218,15 +213,3 @@ def containment_left(
     """Every point with each area containing it; a point in none keeps one row of NULLs."""
     pairs = containment_pairs(points, areas, point_keys, area_keys, **kw)
     return points.select(*point_keys).join(pairs, list(point_keys), "left")
-
-
-def containment_anti(
-    points: DataFrame,
-    areas: DataFrame,
-    point_keys: Sequence[str],
-    area_keys: Sequence[str],
-    **kw,
-) -> DataFrame:
-    """Points (all their columns) contained in no area."""
-    pairs = containment_pairs(points, areas, point_keys, area_keys, **kw)
-    return points.join(pairs.select(*point_keys).distinct(), list(point_keys), "left_anti")

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atlasweave.functions.geometry import bbox
 from atlasweave.operators import elements as E
 from atlasweave.operators.rings import relation_areas
-from atlasweave.sources.tables import checkpoint
+from atlasweave.sources.pbf import element_tables, read_elements
+from atlasweave.sources.tables import checkpoint, stored
 
 RAW_TABLES = ("osm_boundaries", "osm_roads", "osm_places")
 
@@ -31,35 +33,23 @@ def current_elements(nodes: DataFrame, ways: DataFrame, relations: DataFrame) ->
     return E.latest_versions(nodes), E.latest_versions(ways), E.latest_versions(relations)
 
 
-def build_extract(
-    nodes: DataFrame, ways: DataFrame, relations: DataFrame, crs: int = 3857, only_needed: bool = True
-) -> Extract:
+def build_extract(nodes: DataFrame, ways: DataFrame, relations: DataFrame, crs: int = 3857) -> Extract:
     """Current elements, points, lines and areas, each checkpointed once.
 
-    With ``only_needed`` lines are built only for ways the tables use: roads, places and
-    members of administrative relations. Other ways (buildings and the like) are never
-    resolved, which keeps the way-node join proportional to what is extracted.
+    Lines are built only for ways the tables use: roads, places and members of
+    administrative relations. Other ways (buildings and the like) are never resolved,
+    which keeps the way-node join proportional to what is extracted.
     """
     cn, cw, cr = (checkpoint(df) for df in current_elements(nodes, ways, relations))
     pts = checkpoint(E.node_points(cn, crs))
     admin = E.admin_relations(cr)
-    if only_needed:
-        t = F.col("tags")
-        tagged = cw.where(t["highway"].isNotNull() | t["place"].isNotNull()).select("id")
-        members = (
-            admin.select(F.explode("members").alias("m"))
-            .where(F.col("m.type") == "way")
-            .select(F.col("m.ref").alias("id"))
-        )
-        needed = tagged.unionByName(members).distinct()
-        ways_for_lines = cw.join(needed, "id", "left_semi")
-        rels_for_areas = admin.drop("readable", "level")
-    else:
-        ways_for_lines = cw
-        rels_for_areas = cr
-    lines = checkpoint(E.way_lines(ways_for_lines, pts))
+    t = F.col("tags")
+    tagged = cw.where(t["highway"].isNotNull() | t["place"].isNotNull()).select("id")
+    members = admin.select(F.explode("members").alias("m")).where(F.col("m.type") == "way").select(F.col("m.ref").alias("id"))
+    needed = tagged.unionByName(members).distinct()
+    lines = checkpoint(E.way_lines(cw.join(needed, "id", "left_semi"), pts))
     areas = checkpoint(E.way_areas(lines))
-    rareas = checkpoint(relation_areas(rels_for_areas, lines))
+    rareas = checkpoint(relation_areas(admin.drop("readable", "level"), lines))
     return Extract(cn, cw, cr, pts, lines, areas, rareas)
 
 
@@ -103,3 +93,19 @@ def import_extract(
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def import_file(spark: SparkSession, path: str, target: str, crs: int = 3857) -> DataFrame:
+    """Read the map extract at ``path`` and write the raw tables under ``target``.
+
+    A missing file raises ``FileNotFoundError`` before anything is replaced. Returns one
+    row per row written: ``table``, ``id``, the raw ``name`` and the extent of the geometry.
+    """
+    elements = stored(read_elements(spark, path))
+    import_extract(spark, *element_tables(elements), target, crs)
+    frames = []
+    for name in RAW_TABLES:
+        box = bbox("geom")
+        extent = [box[side].alias(column) for side, column in (("minx", "min_x"), ("miny", "min_y"), ("maxx", "max_x"), ("maxy", "max_y"))]
+        frames.append(spark.read.parquet(f"{target}/{name}").select(F.lit(name).alias("table"), "id", "name", *extent))
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])

@@ -12,16 +12,24 @@ from pyspark.sql import functions as F
 
 from atlasweave.functions.geometry import area_anchor, line_anchor
 from atlasweave.functions.text import normalize_name
-from atlasweave.operators import addresses, analytics, graph, hierarchy, quality
+from atlasweave.operators import addresses, analytics, elements, graph, hierarchy, quality
+from atlasweave.operators.rings import relation_areas
 from atlasweave.operators.spatial import containment_left, containment_pairs
 from atlasweave.plans import rebuild
-from atlasweave.sources.tables import checkpoint, fresh_workspace, read_table
+from atlasweave.sources.tables import checkpoint, fresh_workspace, read_table, table_path
 
 _MEMO: dict[tuple, object] = {}
 
 
-def _key(spark: SparkSession, folder: str, what: str) -> tuple:
-    return (spark.sparkContext.applicationId, folder.rstrip("/"), what)
+def _files(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of every file under a path, by whatever file system holds it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(where, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def clear_cache() -> None:
@@ -29,11 +37,13 @@ def clear_cache() -> None:
     _MEMO.clear()
 
 
-def _memo(spark: SparkSession, folder: str, what: str, make):
-    k = _key(spark, folder, what)
-    if k not in _MEMO:
-        _MEMO[k] = make()
-    return _MEMO[k]
+def _memo(spark: SparkSession, folder: str, what: str, make, reads: tuple[str, ...] = ("osm_boundaries",)):
+    """The result kept for this session and folder, made anew once a table it reads has changed."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), what)
+    state = tuple(_files(spark, table_path(folder, t)) for t in reads)
+    if key not in _MEMO or _MEMO[key][0] != state:
+        _MEMO[key] = (state, make())
+    return _MEMO[key][1]
 
 
 def boundaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,29 +87,33 @@ def levels_all(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     )
 
 
-def domain_folder(spark: SparkSession, folder: str) -> str:
-    """Folder of the domain tables rebuilt from ``folder`` (built on first use)."""
-
-    def make():
-        target = fresh_workspace(spark, "domain")
-        rebuild.rebuild_hierarchy(spark, boundaries(spark, folder), roads(spark, folder), target).collect()
-        return target
-
-    return _memo(spark, folder, "domain", make)
+def domain_levels(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The seven level tables as the rebuild job builds them; the roads are not read."""
+    return _memo(
+        spark,
+        folder,
+        "domain_levels",
+        lambda: hierarchy.build_levels(
+            units(spark, folder), "first", materialize=lambda _n, df: checkpoint(df), links=unit_links(spark, folder)
+        ),
+    )
 
 
 def domain(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The eight domain tables as the rebuild job writes them."""
-    return rebuild.read_domain_tables(spark, domain_folder(spark, folder))
-
-
-def domain_levels(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    t = domain(spark, folder)
-    return {n: t[n] for n in hierarchy.LEVEL_NAMES}
+    """The eight domain tables: the level tables and the roads attached to them."""
+    levels = domain_levels(spark, folder)
+    road = _memo(
+        spark,
+        folder,
+        "domain_road",
+        lambda: checkpoint(hierarchy.attach_roads(roads(spark, folder), levels, "first", index=unit_index(spark, folder))),
+        reads=("osm_boundaries", "osm_roads"),
+    )
+    return {**levels, "road": road}
 
 
 def domain_address(spark: SparkSession, folder: str) -> DataFrame:
-    return addresses.address_units(domain(spark, folder))
+    return addresses.address_units(domain_levels(spark, folder))
 
 
 # --- projections and anchors -------------------------------------------------------
@@ -118,8 +132,9 @@ def q_area_anchors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_line_anchors(spark: SparkSession, folder: str, fraction: float = 0.5) -> DataFrame:
-    r = roads(spark, folder).select("id", "geom").dropDuplicates(["id"])
-    return r.select("id", line_anchor("geom", fraction).alias("a")).select("id", "a.x", "a.y")
+    # Repeated rows are equal, so two numbers per row are shuffled instead of its geometry.
+    r = roads(spark, folder).select("id", line_anchor("geom", fraction).alias("a")).select("id", "a.x", "a.y")
+    return r.dropDuplicates(["id"])
 
 
 # --- containment joins -------------------------------------------------------------
@@ -199,6 +214,17 @@ def q_address_units_flat(spark: SparkSession, folder: str) -> DataFrame:
     return addresses.address_units_flat(domain_address(spark, folder))
 
 
+def q_validate_addresses(spark: SparkSession, folder: str, given: DataFrame | None = None) -> DataFrame:
+    """Check ``given`` addresses, by default the raw names of every locality and its province."""
+    if given is None:
+        u = units(spark, folder)
+        provinces = u.where("hierarchy_level = 4").select(F.col("id").alias("parent_id"), F.col("name").alias("province"))
+        around = unit_links(spark, folder).join(provinces, "parent_id").groupBy("id").agg(F.min_by("province", "parent_id").alias("province"))
+        localities = u.where("hierarchy_level = 9").select("id", F.col("name").alias("locality"))
+        given = localities.join(around, "id", "left").withColumnRenamed("id", "address_id")
+    return addresses.validate_addresses(given, domain_address(spark, folder))
+
+
 def q_hierarchy_sample(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     return addresses.hierarchy_sample(domain_address(spark, folder), n)
 
@@ -215,7 +241,7 @@ def q_table_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_containment_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.containment_audit(rebuild.level_units_with_anchor(units(spark, folder), domain(spark, folder)))
+    return quality.containment_audit(rebuild.level_units_with_anchor(units(spark, folder), domain_levels(spark, folder)))
 
 
 def q_check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,6 +346,10 @@ def q_route_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.route_summary(roads(spark, folder))
 
 
+def q_road_networks(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.road_networks(current_elements(spark, folder, "osm_ways"))
+
+
 def q_unit_area_stats(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.unit_area_stats(domain_levels(spark, folder))
 
@@ -352,61 +382,81 @@ def element_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     return tuple(read_table(spark, folder, n) for n in ("osm_nodes", "osm_ways", "osm_relations"))
 
 
-def extract(spark: SparkSession, folder: str):
-    """Current elements with points, lines and areas for every current way and relation."""
-    from atlasweave.plans.importer import build_extract
+def current_elements(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return _memo(
+        spark,
+        folder,
+        f"current {table}",
+        lambda: checkpoint(elements.latest_versions(read_table(spark, folder, table))),
+        reads=(table,),
+    )
+
+
+def node_points(spark: SparkSession, folder: str) -> DataFrame:
+    return _memo(
+        spark,
+        folder,
+        "node_points",
+        lambda: checkpoint(elements.node_points(current_elements(spark, folder, "osm_nodes"))),
+        reads=("osm_nodes",),
+    )
+
 
-    return _memo(spark, folder, "extract", lambda: build_extract(*element_tables(spark, folder), only_needed=False))
+def way_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all current ways; relations are not read."""
+    return _memo(
+        spark,
+        folder,
+        "way_lines",
+        lambda: checkpoint(elements.way_lines(current_elements(spark, folder, "osm_ways"), node_points(spark, folder))),
+        reads=("osm_nodes", "osm_ways"),
+    )
 
 
-def q_latest_elements(spark: SparkSession, folder: str) -> DataFrame:
-    from atlasweave.operators.elements import latest_elements
+def relation_polygons(spark: SparkSession, folder: str) -> DataFrame:
+    return _memo(
+        spark,
+        folder,
+        "relation_areas",
+        lambda: checkpoint(relation_areas(current_elements(spark, folder, "osm_relations"), way_lines(spark, folder))),
+        reads=("osm_nodes", "osm_ways", "osm_relations"),
+    )
+
 
-    return latest_elements(*element_tables(spark, folder))
+def q_latest_elements(spark: SparkSession, folder: str) -> DataFrame:
+    return elements.latest_elements(*element_tables(spark, folder))
 
 
 def q_node_points(spark: SparkSession, folder: str) -> DataFrame:
-    return extract(spark, folder).points
+    return node_points(spark, folder)
 
 
 def q_way_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return extract(spark, folder).lines
+    return way_lines(spark, folder)
 
 
 def q_way_areas(spark: SparkSession, folder: str) -> DataFrame:
-    return extract(spark, folder).areas
+    return elements.way_areas(way_lines(spark, folder))
 
 
 def q_relation_areas(spark: SparkSession, folder: str) -> DataFrame:
-    return extract(spark, folder).relation_areas
+    return relation_polygons(spark, folder)
 
 
 def q_extract_boundaries(spark: SparkSession, folder: str) -> DataFrame:
-    from atlasweave.operators.elements import extract_boundaries
-
-    x = extract(spark, folder)
-    return extract_boundaries(x.relations, x.relation_areas)
+    return elements.extract_boundaries(current_elements(spark, folder, "osm_relations"), relation_polygons(spark, folder))
 
 
 def q_extract_roads(spark: SparkSession, folder: str) -> DataFrame:
-    from atlasweave.operators.elements import extract_roads
-
-    x = extract(spark, folder)
-    return extract_roads(x.ways, x.lines)
+    return elements.extract_roads(current_elements(spark, folder, "osm_ways"), way_lines(spark, folder))
 
 
 def q_extract_place_ways(spark: SparkSession, folder: str) -> DataFrame:
-    from atlasweave.operators.elements import extract_place_ways
-
-    x = extract(spark, folder)
-    return extract_place_ways(x.ways, x.areas)
+    return elements.extract_place_ways(current_elements(spark, folder, "osm_ways"), q_way_areas(spark, folder))
 
 
 def q_extract_place_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    from atlasweave.operators.elements import extract_place_nodes
-
-    x = extract(spark, folder)
-    return extract_place_nodes(x.nodes, x.points)
+    return elements.extract_place_nodes(current_elements(spark, folder, "osm_nodes"), node_points(spark, folder))
 
 
 def q_extract_places(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,9 +464,13 @@ def q_extract_places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_import_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    from atlasweave.plans.importer import rejects
-
-    return rejects(extract(spark, folder))
+    return elements.import_rejects(
+        *[current_elements(spark, folder, t) for t in ("osm_nodes", "osm_ways", "osm_relations")],
+        node_points(spark, folder),
+        way_lines(spark, folder),
+        q_way_areas(spark, folder),
+        relation_polygons(spark, folder),
+    )
 
 
 def q_import_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,10 +496,10 @@ def q_element_changes_between(
 
 
 def q_upsert_elements(spark: SparkSession, folder: str, cut: str = "2024-01-01 00:00:00") -> DataFrame:
-    from atlasweave.operators.history import element_versions, merge_snapshot, newest_per_element
+    from atlasweave.operators.history import element_versions, merge_snapshot, newest_per_element, utc_time
 
     rows = element_versions(*element_tables(spark, folder))
-    ts_cut = F.lit(cut).cast("timestamp")
+    ts_cut = utc_time(cut)
     base = fresh_workspace(spark, "snapshot")
     newest_per_element(rows.where(F.col("ts") < ts_cut)).write.mode("overwrite").parquet(f"{base}/v0")
     merged = merge_snapshot(spark.read.parquet(f"{base}/v0"), rows.where(F.col("ts") >= ts_cut))

@@ -77,13 +77,3 @@ def level_units_with_anchor(units: DataFrame, tables: dict[str, DataFrame]) -> d
         out[name] = df.join(anchors, "id", "left")
     return out
 
-
-def anchors_for(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Level tables with anchors computed from their own geometry."""
-    from atlasweave.functions.geometry import area_anchor
-
-    return {
-        n: df.withColumn("_a", area_anchor("geom")).withColumn("ax", F.col("_a.x")).withColumn("ay", F.col("_a.y")).drop("_a")
-        for n, df in tables.items()
-        if n != "road"
-    }

@@ -1,7 +1,7 @@
 """Binary map extracts (OSM PBF) as a Spark data source, read in parallel.
 
 A PBF file is a run of blocks: a 4-byte big-endian length, a ``BlobHeader`` message (its
-``type`` and the ``datasize`` of the blob that follows) and a ``Blob`` (raw or zlib
+``type`` and the ``datasize`` of the blob that follows) and a ``Blob`` (raw or compressed
 bytes). Each data block (``OSMData``) carries its own string table and decodes on its
 own, so planning reads only the block headers to list offsets, and the executors decode
 runs of blocks into rows. Node ids and coordinates in dense groups, way node lists and
@@ -12,7 +12,7 @@ milliseconds.
 Register once per session with :func:`register`, then
 ``spark.read.format("osmpbf").load(path)``; ``path`` is one ``.pbf`` file or a folder of
 them. The rows carry a ``type`` column (``node``, ``way``, ``relation``);
-:func:`read_extract` splits them into the three element tables with their declared
+:func:`element_tables` splits them into the three element tables with their declared
 schemas. A deleted element (``visible`` false in a history file) has NULL tags and, for a
 node, NULL coordinates, as in the element tables.
 """
@@ -20,11 +20,14 @@ node, NULL coordinates, as in the element tables.
 from __future__ import annotations
 
 import datetime as dt
-import os
+import lzma
+import re
 import struct
 import zlib
 from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -101,12 +104,21 @@ def _deltas(values: list[int]) -> list[int]:
 # --- file layout ----------------------------------------------------------------------
 
 
+def _located(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path or URI (local, HDFS or an object store) and the path in it."""
+    return FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+
+
+def _opened(path: str):
+    files, inner = _located(path)
+    return files.open_input_file(inner)
+
+
 def block_index(path: str) -> list[tuple[str, int, int]]:
     """``(type, blob offset, blob size)`` of every block, reading only the headers."""
     out = []
-    with open(path, "rb") as f:
-        size = os.fstat(f.fileno()).st_size
-        pos = 0
+    with _opened(path) as f:
+        size, pos = f.size(), 0
         while pos < size:
             f.seek(pos)
             (hlen,) = struct.unpack(">I", f.read(4))
@@ -122,12 +134,18 @@ def block_index(path: str) -> list[tuple[str, int, int]]:
 
 
 def _blob_data(raw: bytes) -> bytes:
-    for field, value in _fields(raw):
-        if field == 1:
-            return bytes(value)
-        if field == 3:
-            return zlib.decompress(value)
-    raise ValueError("blob holds neither raw nor zlib data")
+    parts = dict(_fields(raw))
+    size = parts.get(2)
+    for field, unpack in (
+        (1, bytes),
+        (3, zlib.decompress),
+        (4, lzma.decompress),
+        (6, lambda b: pa.decompress(b, size, "lz4_raw", asbytes=True)),
+        (7, lambda b: pa.decompress(b, size, "zstd", asbytes=True)),
+    ):
+        if field in parts:
+            return unpack(parts[field])
+    raise ValueError(f"blob in an unknown format: fields {sorted(parts)}")
 
 
 # --- block decoding -------------------------------------------------------------------
@@ -307,14 +325,16 @@ def _relation(buf, strings, when) -> tuple:
 
 def pbf_files(path: str) -> list[str]:
     """The ``.pbf`` files at ``path`` (a file, or a folder searched one level deep)."""
-    if os.path.isdir(path):
-        files = sorted(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".pbf"))
-        if not files:
-            raise FileNotFoundError(f"no .pbf file in {path}")
-        return files
-    if not os.path.isfile(path):
+    files, inner = _located(path)
+    kind = files.get_file_info(inner).type
+    if kind == FileType.NotFound:
         raise FileNotFoundError(f"map extract {path} does not exist")
-    return [path]
+    if kind == FileType.File:
+        return [path]
+    names = sorted(f.base_name for f in files.get_file_info(FileSelector(inner)) if f.base_name.endswith(".pbf"))
+    if not names:
+        raise FileNotFoundError(f"no .pbf file in {path}")
+    return [f"{path.rstrip('/')}/{name}" for name in names]
 
 
 class BlockRun(InputPartition):
@@ -340,7 +360,7 @@ class PbfReader(DataSourceReader):
         return runs
 
     def read(self, partition: BlockRun) -> Iterator[tuple]:
-        with open(partition.path, "rb") as f:
+        with _opened(partition.path) as f:
             for off, size in partition.blocks:
                 f.seek(off)
                 yield from decode_block(_blob_data(f.read(size)))
@@ -371,15 +391,21 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(PbfDataSource)
 
 
-def read_extract(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(nodes, ways, relations)`` of the extract at ``path``, with the declared schemas.
+def read_elements(spark: SparkSession, path: str) -> DataFrame:
+    """Every element version of the extract at ``path``, one row each.
 
-    Raises ``FileNotFoundError`` when ``path`` holds no extract. The three frames share
-    one scan; checkpoint or write the rows once when all three are used.
+    Raises ``FileNotFoundError`` when ``path`` holds no extract.
     """
     pbf_files(path)
     register(spark)
-    rows = spark.read.format("osmpbf").load(path)
+    return spark.read.format("osmpbf").load(path)
+
+
+def element_tables(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(nodes, ways, relations)`` of :func:`read_elements` rows, with the declared schemas.
+
+    Each of the three reads the rows anew: store them first when all are used.
+    """
 
     def typed(kind: str, schema) -> DataFrame:
         return rows.where(F.col("type") == kind).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

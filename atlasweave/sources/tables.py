@@ -58,3 +58,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once into the session's shared workspace and read it back.
+
+    The step is then computed a single time, has no lineage to repeat when an executor is
+    lost, and gives every later reader the same rows.
+    """
+    path = fresh_workspace(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -192,7 +192,7 @@ def edits_per_day(
         edits.dropDuplicates(["type", "id", "version"])
         .groupBy(F.window("ts", "1 day").alias("w"), "type")
         .agg(F.count(F.lit(1)).alias("edits"), F.count(F.when(~F.col("visible"), F.lit(1))).alias("deletions"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "type", "edits", "deletions")
+        .select(F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / 86400).cast("int")).alias("day"), "type", "edits", "deletions")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:

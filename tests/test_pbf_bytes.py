@@ -7,7 +7,7 @@ import zlib
 
 import pytest
 
-from atlasweave.sources.pbf import block_index, decode_block, read_extract
+from atlasweave.sources.pbf import block_index, decode_block, element_tables, read_elements
 
 # A made-up block: string table ["", "name", "a"]; one dense node (id 5, lat 100, lon -50
 # in the default 100-nanodegree units, no tags); one way (id 7, name=a, refs 10, 11).
@@ -41,7 +41,7 @@ def test_block_index_and_read(spark, tmp_path):
     path.write_bytes(_file_bytes(b"OSMHeader", b"", False) + _file_bytes(b"OSMData", BLOCK, True))
     kinds = [k for k, _, _ in block_index(str(path))]
     assert kinds == ["OSMHeader", "OSMData"]
-    nodes, ways, relations = read_extract(spark, str(path))
+    nodes, ways, relations = element_tables(read_elements(spark, str(path)))
     assert [r.id for r in nodes.collect()] == [5]
     assert [(r.id, r.refs, r.tags) for r in ways.collect()] == [(7, [10, 11], {"name": "a"})]
     assert relations.count() == 0
@@ -49,4 +49,4 @@ def test_block_index_and_read(spark, tmp_path):
 
 def test_missing_file_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        read_extract(spark, str(tmp_path / "absent.osm.pbf"))
+        read_elements(spark, str(tmp_path / "absent.osm.pbf"))
