@@ -138,6 +138,10 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     text = F.substring(text_col, 1, 8 * sample_chars // sample_docs)
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     labelled = labelled.select(F.col(lang_col).alias("lang"), text.alias("text")).withColumn("place", F.xxhash64("text"))
+    # A share that holds about four times the sample is enough to find its first texts in.
+    texts = labelled.groupBy("lang").count().select("lang", F.least(F.lit(1.0), F.lit(4 * sample_docs) / F.col("count")).alias("share"))
+    drawn = F.pmod(F.xxhash64("place"), F.lit(1_000_000)) < F.col("share") * 1_000_000
+    labelled = labelled.join(F.broadcast(texts), "lang").where(drawn)  # one row per language
     first = Window.partitionBy("lang").orderBy("place", "text")
     picked = labelled.withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample_docs)
     samples: dict[str, list[str]] = {}

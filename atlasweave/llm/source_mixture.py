@@ -70,7 +70,7 @@ def mix_sources(
     weights: tuple[float, ...] = (5, 2, 1),
     most_repeats: int = 3,
     block_words: int = 128,
-    shard_words: int = 5_000_000,
+    shard_words: int = 1_000_000,
     seed: int = 1,
 ) -> DataFrame:
     """How many words of each document a mix of the sources takes.

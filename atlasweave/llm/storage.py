@@ -5,17 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from atlasweave.session import ship_package
-from atlasweave.sources.tables import fresh_workspace
+from atlasweave.sources import tables
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once into the session's shared workspace and read it back.
-
-    The step is then computed a single time, has no lineage to repeat when an executor is
-    lost, and gives every later reader the same rows.
-    """
-    spark = df.sparkSession
-    ship_package(spark)
-    path = fresh_workspace(spark, "corpus")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """:func:`atlasweave.sources.tables.stored` for steps that run this package's Python on executors."""
+    ship_package(df.sparkSession)
+    return tables.stored(df)
