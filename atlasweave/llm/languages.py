@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from atlasweave.llm.sampling import drawn
 from atlasweave.session import ship_package
 
 UNKNOWN = "und"
@@ -132,16 +133,14 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_chars: int = 20_000, sample_docs: int = 400) -> LanguageModel:
     """Learn from a bounded sample: ``sample_docs`` texts per language, cut to size.
 
-    The texts with the lowest hashes are taken. Half of them, up to ``sample_chars``
+    Different texts with the lowest hashes are taken. Half of them, up to ``sample_chars``
     symbols, become the automaton; the other half tells how many phrases are usual.
     """
     text = F.substring(text_col, 1, 8 * sample_chars // sample_docs)
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     labelled = labelled.select(F.col(lang_col).alias("lang"), text.alias("text")).withColumn("place", F.xxhash64("text"))
-    # A share that holds about four times the sample is enough to find its first texts in.
-    texts = labelled.groupBy("lang").count().select("lang", F.least(F.lit(1.0), F.lit(4 * sample_docs) / F.col("count")).alias("share"))
-    drawn = F.pmod(F.xxhash64("place"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    labelled = labelled.join(F.broadcast(texts), "lang").where(drawn)  # one row per language
+    totals = F.broadcast(labelled.groupBy("lang").agg(F.count("*").cast("double").alias("total")))  # one row per language
+    labelled = labelled.join(totals, "lang").where(drawn(F.col("place"), sample_docs, F.col("total"))).dropDuplicates(["lang", "text"])
     first = Window.partitionBy("lang").orderBy("place", "text")
     picked = labelled.withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample_docs)
     samples: dict[str, list[str]] = {}

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atlasweave.llm.sampling import bounded_sample
 from atlasweave.llm.words import NO_HASHES, hash_words, shingles
 from atlasweave.session import ship_package
 
@@ -218,14 +219,14 @@ def notices(text: str | None, model: NoticeClassifier) -> list[tuple[str, int, f
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 500) -> DataFrame:
     """Find the licence notices in every document.
 
-    Ordinary text is learned from at most ``sample`` texts, those with the lowest hashes.
+    Ordinary text is learned from the start of at most ``sample`` texts.
     Returns one row per document and licence family found: the id column, ``license`` (an
     SPDX name or "unknown"), ``line`` (from 0), ``probability`` and ``template_share``. A
     document without a notice, or with a NULL text, has no row. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    ordinary = texts.select(F.substring("text", 1, 2000).alias("text")).orderBy(F.xxhash64("text"), "text").limit(sample)
+    ordinary = bounded_sample(texts.select("id", F.substring("text", 1, 2000).alias("text")), sample, "id").orderBy("id", "text")
     model = train_classifier([r["text"] for r in ordinary.collect()])
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasweave.llm.linear import best_threshold, fit_logistic, predict_logistic
+from atlasweave.llm.sampling import bounded_sample
 from atlasweave.llm.words import NO_HASHES, hash_words
 from atlasweave.session import ship_package
 
@@ -92,16 +93,16 @@ def build_chain(texts: list[str | None], labels: np.ndarray, categories: list[st
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, categories: dict[str, str], id_col: str = "doc_id", text_col: str = "text", sample: int = 8000
+    docs: DataFrame, labels: DataFrame, categories: dict[str, str], id_col: str = "doc_id", text_col: str = "text", sample: int = 8000, sample_chars: int = 20_000
 ) -> ToxicityChain:
-    """Learn from at most ``sample`` labelled texts, those with the lowest hash of the id.
+    """Learn from the first ``sample_chars`` characters of at most ``sample`` labelled texts.
 
     ``categories`` maps each category, in chain order, to the SQL condition over ``labels``
     under which it holds. Labels for which a condition is NULL are not used.
     """
     known = labels.select(F.col(id_col).alias("id"), *[F.expr(condition).cast("int").alias(f"c{k}") for k, condition in enumerate(categories.values())])
-    known = known.dropna().dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
+    known = bounded_sample(known.dropna().dropDuplicates(["id"]), sample, "id")
+    texts = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, sample_chars).alias("text")).join(F.broadcast(known), "id")
     rows = texts.orderBy(F.xxhash64("id"), "id", "text").toPandas()
     return build_chain(rows["text"].tolist(), rows[[f"c{k}" for k in range(len(categories))]].to_numpy(float), list(categories))
 
