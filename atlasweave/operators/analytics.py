@@ -12,7 +12,6 @@ from atlasweave.functions.text import normalize_name
 from atlasweave.operators.components import connected_components
 from atlasweave.operators.hierarchy import LEVEL_BY_NAME, LEVELS, ROAD_UNIT_COLUMNS, parent_of, point_unit_pairs
 from atlasweave.operators.graph import REL_TYPES
-from atlasweave.operators.spatial import containment_pairs
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -43,19 +43,20 @@ def table_sizes(tables: dict[str, DataFrame], names=DOMAIN_TABLES) -> DataFrame:
     return _union(frames).orderBy("_o").drop("_o")
 
 
-def containment_audit(units: dict[str, DataFrame], pairs=AUDIT_PAIRS) -> DataFrame:
+def containment_audit(levels: dict[str, DataFrame], units: DataFrame, links: DataFrame, pairs=AUDIT_PAIRS) -> DataFrame:
     """For each child -> parent pair, children whose area anchor lies in no parent row.
 
-    Stored parent ids are ignored: the test is repeated from geometry. ``units`` maps a
-    level name to rows carrying ``id``, ``geom`` and the anchor ``ax``, ``ay``.
+    The parent ids stored in ``levels`` are ignored: the test uses the geometric pairs of
+    :func:`unit_links`, so one containment join serves every pair of levels. Those pairs
+    leave out a unit within itself, which counts for a province listed as a city too.
     """
+    itself = units.where(F.col("ax").isNotNull()).select("id", F.col("id").alias("parent_id"))
+    inside = links.select("id", "parent_id").union(itself)
     frames = []
     for i, (child, parent) in enumerate(pairs):
-        kids = units[child].select("id", F.col("ax").alias("x"), F.col("ay").alias("y")).distinct()
-        areas = units[parent].select(F.col("id").alias("parent_id"), "geom").dropDuplicates(["parent_id"])
-        found = containment_pairs(kids, areas, ["id"], ["parent_id"]).select("id").distinct()
+        found = inside.join(levels[parent].select(F.col("id").alias("parent_id")).distinct(), "parent_id", "left_semi").select("id")
         # Count child rows, not ids: a repeated child row counts each time.
-        bad = units[child].join(found, "id", "left_anti").agg(F.count(F.lit(1)).alias("bad_count"))
+        bad = levels[child].join(found, "id", "left_anti").agg(F.count(F.lit(1)).alias("bad_count"))
         frames.append(bad.select(F.lit(f"{child}->{parent}").alias("check"), "bad_count", F.lit(i).alias("_o")))
     return _union(frames).orderBy("_o").drop("_o")
 

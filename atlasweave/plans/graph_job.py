@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from atlasweave.operators import graph as G
 from atlasweave.operators.hierarchy import LEVEL_NAMES
-from atlasweave.sources.graph_csv import read_admin_nodes, write_graph_csv
+from atlasweave.sources.graph_csv import write_graph_csv
 from atlasweave.sources.tables import checkpoint
 
 
@@ -60,20 +60,10 @@ def replace_graph(spark: SparkSession, vertices: DataFrame, edges: DataFrame, ta
 
 
 def build_graph(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
-    """Export the interchange CSVs, load them back as the graph load does, merge, and
-    replace the stored graph. Returns ``(item, cnt)`` for Admin, Road, HAS_CHILD and IN_ADMIN."""
-    csv_dir = f"{target}/csv"
-    write_graph_csv(export_frames(tables), csv_dir)
-    frames = {
-        "admin_nodes": read_admin_nodes(spark, csv_dir),
-        "admin_edges": spark.read.options(header="true", escape='"').schema("parent_id string, child_id string, rel_type string").csv(f"{csv_dir}/admin_edges")
-        .select(F.col("parent_id").try_cast("bigint").alias("parent_id"), F.col("child_id").try_cast("bigint").alias("child_id"), "rel_type"),
-        "roads": spark.read.options(header="true", escape='"', multiLine="true").schema("id string, name string, ref string, highway string").csv(f"{csv_dir}/roads")
-        .where(F.col("id").isNotNull())
-        .select(F.col("id").try_cast("bigint").alias("id"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("name", "ref", "highway")]),
-        "road_admin_edges": spark.read.options(header="true").schema("road_id string, admin_osm_id string").csv(f"{csv_dir}/road_admin_edges")
-        .select(F.col("road_id").try_cast("bigint").alias("road_id"), F.col("admin_osm_id").try_cast("bigint").alias("admin_osm_id")),
-    }
+    """Export the interchange CSVs, merge the same rows into a graph and replace the stored
+    one. Returns ``(item, cnt)`` for Admin, Road, HAS_CHILD and IN_ADMIN."""
+    frames = export_frames(tables)
+    write_graph_csv(frames, f"{target}/csv")
     av, rv, ce, re_ = merged_graph(frames)
     v, e = replace_graph(spark, G.graph_vertices(av, rv), G.graph_edges(ce, re_), f"{target}/graph")
     counts = [

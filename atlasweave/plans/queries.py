@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlasweave.functions.geometry import area_anchor, line_anchor
+from atlasweave.functions.geometry import line_anchor
 from atlasweave.functions.text import normalize_name
 from atlasweave.operators import addresses, analytics, elements, graph, hierarchy, quality
 from atlasweave.operators.rings import relation_areas
@@ -241,7 +241,7 @@ def q_table_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_containment_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.containment_audit(rebuild.level_units_with_anchor(units(spark, folder), domain_levels(spark, folder)))
+    return quality.containment_audit(domain_levels(spark, folder), units(spark, folder), unit_links(spark, folder))
 
 
 def q_check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +271,7 @@ def q_duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 def q_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     from atlasweave.plans.checks import quality_report
 
-    return quality_report(boundaries(spark, folder), domain(spark, folder), units(spark, folder))
+    return quality_report(boundaries(spark, folder), domain(spark, folder), units(spark, folder), unit_links(spark, folder))
 
 
 # --- graph ---------------------------------------------------------------------------

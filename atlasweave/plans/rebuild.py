@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from atlasweave.operators.addresses import address_units, address_units_flat
 from atlasweave.operators.hierarchy import attach_roads, build_levels, distinct_units, unit_index, unit_links
@@ -65,15 +64,3 @@ def rebuild_hierarchy(
     written = read_domain_tables(spark, target)
     register_address_views(spark, written)
     return table_sizes(written)
-
-
-def level_units_with_anchor(units: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Level tables with their rows' area anchors (``ax``, ``ay``) joined from ``units``."""
-    anchors = units.select("id", "ax", "ay")
-    out = {}
-    for name, df in tables.items():
-        if name == "road":
-            continue
-        out[name] = df.join(anchors, "id", "left")
-    return out
-

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from atlasweave.functions.geometry import area_anchor, geom_area, geom_length, line_anchor
 from atlasweave.operators.spatial import containment_pairs
