@@ -12,6 +12,7 @@ from atlasweave.functions.text import normalize_name
 from atlasweave.operators.components import connected_components
 from atlasweave.operators.hierarchy import LEVEL_BY_NAME, LEVELS, ROAD_UNIT_COLUMNS, parent_of, point_unit_pairs
 from atlasweave.operators.graph import REL_TYPES
+from atlasweave.operators.spatial import AreaIndex
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -144,11 +145,14 @@ def place_locations(places: DataFrame) -> DataFrame:
     )
 
 
-def place_admin_lookup(places: DataFrame, levels: dict[str, DataFrame], flat: DataFrame) -> DataFrame:
-    """Each place in the deepest unit containing it, with its locality's address label."""
+def place_admin_lookup(places: DataFrame, levels: dict[str, DataFrame], flat: DataFrame, index: AreaIndex | None = None) -> DataFrame:
+    """Each place in the deepest unit containing it, with its locality's address label.
+
+    ``index`` may be the containment index of all raw units, so that none is built here.
+    """
     loc = place_locations(places)
     pts = loc.select(F.col("id").alias("place_id"), "x", "y")
-    pairs = point_unit_pairs(pts, levels, "place_id")
+    pairs = point_unit_pairs(pts, levels, "place_id", index)
     per = pairs.groupBy("place_id").agg(
         *[F.min(F.when(F.col("unit_level") == s.level, F.col("unit_id"))).alias(f"u{s.level}") for s in LEVELS]
     )

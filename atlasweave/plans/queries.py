@@ -368,7 +368,8 @@ def q_approx_vertex_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def q_place_admin_lookup(spark: SparkSession, folder: str) -> DataFrame:
     lv = domain_levels(spark, folder)
-    return analytics.place_admin_lookup(places(spark, folder), lv, addresses.address_units_flat(domain_address(spark, folder)))
+    labels = addresses.address_units_flat(domain_address(spark, folder))
+    return analytics.place_admin_lookup(places(spark, folder), lv, labels, unit_index(spark, folder))
 
 
 def q_admin_select_lists(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from atlasweave.operators import addresses, analytics, graph
 from atlasweave.plans.graph_job import build_graph, replace_graph
+from atlasweave.schema import GEOM
 from atlasweave.sources.catalog import dump_tables, publish_tables
 
 # Province 2 is also the city of that name; locality 6 hangs below a neighbourhood that is absent.
@@ -57,6 +58,28 @@ def test_address_validation(spark, tables):
     assert rows(got) == [(1, 1, "valid", 6), (2, 0, "unknown", None), (3, 2, "ambiguous", None), (4, 0, "unknown", None), (5, 0, "unknown", None)]
 
 
+def test_places_in_their_deepest_unit(spark):
+    def square(x, side):
+        ring = [{"x": float(a), "y": float(b)} for a, b in ((x, 0), (x + side, 0), (x + side, side), (x, side), (x, 0))]
+        return {"kind": "area", "parts": [[ring]]}
+
+    boundary = f"id long, name string, hierarchy_level int, geom {GEOM.simpleString()}"
+    empty = spark.createDataFrame([], boundary)
+    levels = {name: empty for name in LEVELS} | {
+        "country": spark.createDataFrame([(1, "congo", 2, square(0, 100))], boundary),
+        "locality": spark.createDataFrame([(6, "croix", 9, square(10, 10))], boundary),
+    }
+    at = [(1, "Town ", " A", 15, 5), (2, "town", None, 50, 5), (3, "town", "c", 500, 5)]
+    places = [(i, kind, name, {"kind": "point", "parts": [[[{"x": float(x), "y": float(y)}]]]}) for i, kind, name, x, y in at]
+    places = spark.createDataFrame(places, f"id long, place string, name string, geom {GEOM.simpleString()}")
+    labels = spark.createDataFrame([(6, "croix, kinshasa")], "locality_id long, label string")
+    assert rows(analytics.place_admin_lookup(places, levels, labels)) == [
+        (1, "town", "a", 6, 9, "croix, kinshasa"),
+        (2, "town", None, 1, 2, None),
+        (3, "town", "c", None, None, None),
+    ]
+
+
 def test_road_networks(spark):
     highway = {"highway": " Track "}
     ways = [(5, [1, 2], highway), (3, [2, 9], highway), (8, [9, 4, 9], highway), (7, [], highway), (6, [40, 41], highway), (1, [1, 40], {"building": "yes"}), (2, [1], None)]
