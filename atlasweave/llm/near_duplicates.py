@@ -8,10 +8,14 @@ takes follows from the region: a few bytes where texts differ, many within a cro
 near copies. Neighbours whose sketches agree well enough are candidates, and a candidate
 becomes a link only when the full shingle sets are similar enough.
 
-Nothing grows with the square of a group: texts with equal shingle sets are one entry, and
-an entry meets a fixed number of neighbours in each order. A first pass links the nearest
-neighbours. In crowded regions a text may belong to a group through one partner only, so a
-second pass looks further along each order, but only at texts still in different groups.
+These links of the nearest neighbours are a first pass. In a crowd a text may belong to a
+group through one partner only, which may stand anywhere. So texts that agree in one of
+many short pieces of the sketch form a region, and every region that still holds more than
+one group is searched in full. In large regions each text first meets the one with the most
+links, which mostly joins a crowd around its original at once; this is repeated with the
+next such text until no new link appears. Then the texts outside the largest of these
+groups are compared with all others of their region that are not in their group, in blocks
+of bounded size. Texts with equal shingle sets are one entry throughout.
 """
 
 from __future__ import annotations
@@ -31,7 +35,9 @@ from atlasweave.operators.components import connected_components
 HASHES = 128
 ORDERS = 16
 NEAREST = 2
-FURTHER = 32
+BLOCK = 1024
+# Share of just similar enough pairs that may agree in no piece of their sketches.
+MISSED_PAIRS = 1e-4
 # A sketch of 128 bytes strays from the true similarity by 0.035 (standard deviation), so
 # this allowance keeps all but about one in ten thousand pairs that are just similar enough.
 SKETCH_ALLOWANCE = 0.13
@@ -134,6 +140,84 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInPandas(check, f"a {kind}, b {kind}")
 
 
+def piece_size(threshold: float) -> int:
+    """The longest piece of a sketch in which nearly all similar pairs agree somewhere."""
+    sizes = range(1, 9)
+    return max((n for n in sizes if (1 - threshold**n) ** (HASHES // n) <= MISSED_PAIRS), default=1)
+
+
+def open_regions(texts: DataFrame, links: DataFrame, met: DataFrame, threshold: float) -> DataFrame:
+    """The texts of each region that holds several groups, once per region.
+
+    Returns ``region, id, component, size, hub, loose``: the hub is the text with the most
+    links that is not in ``met``, and loose texts are not in its group.
+    """
+    groups = connected_components(links).withColumnRenamed("node", "id")
+    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    known = texts.join(groups, "id", "left").join(degree, "id", "left").join(met.withColumn("met", F.lit(True)), "id", "left")
+    rank = F.when(F.col("met"), -1).otherwise(F.coalesce("links", F.lit(0)))
+    size = piece_size(threshold)
+    pieces = [F.xxhash64(F.lit(k), F.substring("sketch", k * size + 1, size)) for k in range(HASHES // size)]
+    entries = stored(known.select("id", F.coalesce("component", "id").alias("component"), rank.alias("rank"), F.explode(F.array(*pieces)).alias("region")))
+    regions = entries.groupBy("region").agg(
+        F.count("*").alias("size"), F.max(F.struct("rank", "id", "component")).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    inside = entries.join(regions.where("low <> high"), "region")
+    return stored(inside.select("region", "id", "component", "size", F.col("hub.id").alias("hub"), F.expr("component <> hub.component").alias("loose")))
+
+
+def links_in_block(block: pd.DataFrame, threshold: float) -> Iterator[tuple]:
+    """Links that join the groups of a block, found by comparing its loose texts with all."""
+    sets = [np.frombuffer(s, np.uint32) for s in block["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    distinct, code = np.unique(np.concatenate(sets), return_inverse=True)
+    group, ids = pd.factorize(block["component"])[0], block["id"].to_numpy()
+    for one in np.flatnonzero(block["loose"].to_numpy()):
+        if (group == group[one]).all():
+            continue
+        held = np.zeros(len(distinct), bool)
+        held[code[starts[one] : starts[one] + sizes[one]]] = True
+        shared = np.add.reduceat(held[code], starts, dtype=np.int64)
+        linked = np.flatnonzero((shared / (sizes + sizes[one] - shared) >= threshold) & (group != group[one]))
+        yield from ((ids[one], ids[other]) for other in linked)
+        group[np.isin(group, group[linked])] = group[one]
+
+
+def links_in_regions(inside: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Compare the loose texts of every region with all its texts in other groups."""
+    loose = inside.where("loose").groupBy("region").agg(F.ceil(F.count("*") / BLOCK).alias("rows"))
+    dealt = inside.join(loose, "region").withColumn("columns", F.ceil(F.col("size") / BLOCK)).withColumn("place", F.xxhash64("id"))
+    across = dealt.where("loose").withColumn("row", F.expr("pmod(place, rows)")).withColumn("column", F.explode(F.expr("sequence(0, columns - 1)")))
+    down = dealt.where("NOT loose OR rows * columns > 1").withColumn("column", F.expr("pmod(place, columns)"))
+    down = down.withColumn("row", F.explode(F.expr("sequence(0, rows - 1)"))).withColumn("loose", F.lit(False))
+    key = ["region", "row", "column"]
+    members = across.select(*key, "id", "component", "loose").union(down.select(*key, "id", "component", "loose")).join(sets, "id")
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def found(frame: pd.DataFrame) -> pd.DataFrame:
+            new = (frame[key] != frame[key].shift()).any(axis=1).to_numpy()
+            ends = np.append(np.flatnonzero(new), len(frame))
+            links = [link for start, end in zip(ends[:-1], ends[1:], strict=True) for link in links_in_block(frame.iloc[start:end], threshold)]
+            return pd.DataFrame(links, columns=["a", "b"])
+
+        waiting: list[pd.DataFrame] = []  # the last block, which may go on in the next frame
+        for frame in frames:
+            if not len(frame):
+                continue
+            last = (frame[key] == frame[key].iloc[-1]).all(axis=1).to_numpy()
+            if last.all() and (not waiting or (waiting[0][key].iloc[0] == frame[key].iloc[0]).all()):
+                waiting.append(frame)
+                continue
+            yield found(pd.concat([*waiting, frame[~last]], ignore_index=True))
+            waiting = [frame[last]]
+        if waiting:
+            yield found(pd.concat(waiting, ignore_index=True))
+
+    kind = inside.schema["id"].dataType.simpleString()
+    return members.repartition(*key).sortWithinPartitions(*key).mapInPandas(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -154,14 +238,21 @@ def near_duplicates(
     agreement = threshold - SKETCH_ALLOWANCE
 
     nearest = stored(neighbours(texts.withColumn("component", F.col("id")), NEAREST, agreement))
-    involved = stored(nearest.select(F.col("a").alias("id")).union(nearest.select("b")).distinct())
-    sets = stored(shingle_sets(docs, involved, shingle))
-    links = stored(confirmed(nearest, sets, threshold))
-    groups = connected_components(links).withColumnRenamed("node", "id")
-
-    crowd = texts.join(involved, "id").join(groups, "id", "left").select("id", "sketch", F.coalesce("component", "id").alias("component"))
-    further = confirmed(neighbours(crowd, FURTHER, agreement), sets, threshold)
-    groups = connected_components(links.union(further)).withColumnRenamed("node", "first_id")
+    involved = nearest.select(F.col("a").alias("id")).union(nearest.select("b")).distinct()
+    links = stored(confirmed(nearest, stored(shingle_sets(docs, involved, shingle)), threshold))
+
+    met = texts.select("id").limit(0)
+    inside = open_regions(texts, links, met, threshold)
+    sets = stored(shingle_sets(docs, inside.select("id").distinct(), shingle))
+    while not (large := inside.where(F.col("size") > BLOCK)).isEmpty():
+        pairs = large.where("loose").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+        new = stored(confirmed(pairs, sets, threshold))
+        if new.isEmpty():
+            break
+        links, met = links.union(new), met.union(large.select("hub")).distinct()
+        inside = open_regions(texts, links, met, threshold)
+    links = links.union(links_in_regions(inside, sets, threshold))
+    groups = connected_components(links).withColumnRenamed("node", "first_id")
 
     named = texts.select("key1", "key2", F.col("id").alias("first_id")).join(groups, "first_id", "left")
     named = named.select("key1", "key2", F.coalesce("component", "first_id").alias("component_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from itertools import combinations
 
 import pytest
@@ -44,6 +45,17 @@ def test_near_duplicates_equal_brute_force(spark, size):
     assert got == {i: (len(shingle_set(t, size)), group[i], group[i] == i) for i, t in rows}
 
 
+def test_copies_linked_only_through_their_original(spark):
+    original = [f"w{k}" for k in range(600)]
+    rows = [(0, " ".join(original))]
+    for k in range(1, 3001):  # about 0.85 like the original and 0.72 like each other
+        changed = set(random.Random(k).sample(range(600), 10))
+        rows.append((k, " ".join(f"x{k}" if at in changed else w for at, w in enumerate(original))))
+    found = near_duplicates(frame(spark, rows))
+    assert found.where("component_id = 0").count() == len(rows)
+    assert found.where("kept").count() == 1
+
+
 def test_near_duplicates_without_rows_or_ids(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     rows = [(None, "one two three"), (5, "one two three"), (5, "one two three")]
