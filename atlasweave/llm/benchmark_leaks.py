@@ -6,18 +6,12 @@ its words. Letters and digits make up the words; case and punctuation do not cou
 1. Windows. So few edits leave many of the item's three-word runs intact. A window the size
    of the item is looked at only where the least possible number of such runs stand about
    as the item has them. No leak is lost here, and nearly all text is ruled out.
-2. Candidates. A seeded random walk reads a window: at each step it writes down the current
-   word and moves on or stays, as a random function of the word and the step tells. Walks
-   over similar windows fall into step again after an edit, so edit distance becomes Hamming
-   distance. Windows and items whose walks agree in a few sampled steps are candidates;
-   WALKS repetitions with other seeds reach the recall.
-3. The exact edit distance decides.
+2. The exact edit distance decides for every such window and its item.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,15 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atlasweave.llm.words import hash_words, mix, shingles
+from atlasweave.llm.words import hash_words, shingles
 from atlasweave.session import ship_package
 
 WORD = re.compile(r"\w+")
 RUN = 3
 EDITED_SHARE = 0.2
 LEAST_WORDS = 8  # from here on a leak keeps at least one run of three words
-WALKS = 40
-SAMPLED_STEPS = 2
 ITEMS_PER_PASS = 20_000
 
 
@@ -45,29 +37,6 @@ def edits_allowed(size):
     return np.floor(np.asarray(size) * EDITED_SHARE).astype(np.int64)
 
 
-def walk_keys(windows: list[np.ndarray]) -> np.ndarray:
-    """For each window and repetition, a hash of the words met at the sampled steps."""
-    sizes = np.array([len(w) for w in windows])
-    words = np.zeros((len(windows), sizes.max() + 1), np.uint64)
-    for row, w in enumerate(windows):
-        words[row, : len(w)] = w
-    rows = np.arange(len(windows))
-    chosen_shares = np.random.default_rng(11).random((WALKS, SAMPLED_STEPS, 1))
-    keys = np.empty((len(windows), WALKS), np.uint64)
-    for k in range(WALKS):
-        # a walk moves on at every other step, so twice the size covers the window
-        sampled = np.sort((chosen_shares[k] * 2 * sizes).astype(np.int64), axis=0)
-        factors = mix(np.arange(1, 2 * sizes.max() + 2, dtype=np.uint64) + np.uint64(k << 32)) | np.uint64(1)
-        at, key = np.zeros(len(windows), np.int64), np.zeros(len(windows), np.uint64)
-        for step in range(int(sampled.max()) + 1):
-            word = words[rows, at]
-            for chosen in sampled:
-                key = np.where(chosen == step, mix(key + word), key)
-            at = np.minimum(at + ((word * factors[step]) >> np.uint64(63)).astype(np.int64), sizes)
-        keys[:, k] = key
-    return keys
-
-
 def best_stretch(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """Fewest word edits from ``item`` to a stretch of ``text``: edits, start and end."""
 
@@ -101,18 +70,14 @@ class BenchmarkItems:
         self.least_runs = self.size - (RUN - 1) - RUN * edits_allowed(self.size)
         self.known = np.zeros(1 << 22, bool)
         self.known[run & np.uint64((1 << 22) - 1)] = True
-        self.by_key: list[dict[int, list[int]]] = [defaultdict(list) for _ in range(WALKS)]
-        if self.items:
-            for item, keys in enumerate(walk_keys([w for _, w in self.items])):
-                for k, key in enumerate(keys.tolist()):
-                    self.by_key[k][key].append(item)
 
     def windows(self, words: np.ndarray) -> np.ndarray:
-        """Start and size of the windows that hold enough runs of one item in their places.
+        """Item and start of the windows that hold enough runs of one item in their places.
 
         A run found at some place puts the item's start there less the run's offset. Runs
         that survive the edits agree on the start up to the number of edits, so they fall
-        into three neighbouring bins of that width.
+        into three neighbouring bins of that width. A start is negative where a document
+        begins within the item.
         """
         runs = shingles(words, RUN)
         at = np.flatnonzero(self.known[runs & np.uint64((1 << 22) - 1)])
@@ -136,31 +101,20 @@ class BenchmarkItems:
         around = np.searchsorted(held, places + 1, "right") - np.searchsorted(held, places - 1, "left")
         middle = by_start[first + seeds // 2]
         enough = around >= self.least_runs[item[middle]]
-        return np.stack([np.maximum(start[middle], 0), self.size[item[middle]]], axis=1)[enough]
+        return np.stack([item[middle], start[middle]], axis=1)[enough]
 
     def find(self, ids: list, texts: list[str | None]) -> Iterator[tuple]:
         """``id, item_id, edits, item_words, start, end`` per text and item, best place only."""
-        owners, places, windows, kept = [], [], [], {}
+        best: dict[tuple[int, int], tuple] = {}
         for owner, text in enumerate(texts):
             words = passage_words(text)
-            for start, size in self.windows(words).tolist():
-                owners.append(owner)
-                places.append((start, size))
-                windows.append(words[start : start + size])
-                kept[owner] = words
-        if not windows:
-            return
-        candidates = set()
-        for owner, place, keys in zip(owners, places, walk_keys(windows).tolist(), strict=True):
-            candidates |= {(owner, item, place) for k, key in enumerate(keys) for item in self.by_key[k].get(key, ())}
-        best: dict[tuple[int, int], tuple] = {}
-        for owner, item, (start, _) in sorted(candidates):
-            item_id, wanted = self.items[item]
-            allowed = int(edits_allowed(len(wanted)))
-            begin = max(0, start - allowed)
-            edits, first, last = best_stretch(wanted, kept[owner][begin : start + len(wanted) + 2 * allowed])
-            if edits <= allowed and edits < best.get((owner, item), (len(wanted),))[0]:
-                best[owner, item] = (edits, item_id, len(wanted), begin + first, begin + last)
+            for item, start in self.windows(words).tolist():
+                item_id, wanted = self.items[item]
+                allowed = int(edits_allowed(len(wanted)))
+                begin = max(0, start - 2 * allowed)
+                edits, first, last = best_stretch(wanted, words[begin : start + len(wanted) + 2 * allowed])
+                if edits <= allowed and edits < best.get((owner, item), (len(wanted),))[0]:
+                    best[owner, item] = (edits, item_id, len(wanted), begin + first, begin + last)
         for (owner, _), (edits, item_id, size, first, last) in best.items():
             spans = [m.span() for m in WORD.finditer(texts[owner].lower())][first:last]
             yield ids[owner], item_id, edits, size, spans[0][0], spans[-1][1]
