@@ -139,7 +139,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     text = F.substring(text_col, 1, 8 * sample_chars // sample_docs)
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     labelled = labelled.select(F.col(lang_col).alias("lang"), text.alias("text")).withColumn("place", F.xxhash64("text"))
-    totals = F.broadcast(labelled.groupBy("lang").agg(F.count("*").cast("double").alias("total")))  # one row per language
+    totals = F.broadcast(labelled.groupBy("lang").agg(F.count_distinct("place").cast("double").alias("total")))  # one row per language
     labelled = labelled.join(totals, "lang").where(drawn(F.col("place"), sample_docs, F.col("total"))).dropDuplicates(["lang", "text"])
     first = Window.partitionBy("lang").orderBy("place", "text")
     picked = labelled.withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample_docs)
