@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atlasweave.llm.balanced_shards import balanced_shards
 from atlasweave.llm.benchmark_leaks import benchmark_leaks
 from atlasweave.llm.exact_duplicates import exact_duplicates
 from atlasweave.llm.language_model import score_texts
@@ -13,8 +16,10 @@ from atlasweave.llm.license_notices import license_notices
 from atlasweave.llm.line_repeats import kept_text, repeated_lines, text_lines
 from atlasweave.llm.near_duplicates import near_duplicates
 from atlasweave.llm.source_mixture import mix_sources
+from atlasweave.llm.token_alignment import align_tokens
 from atlasweave.llm.toxicity import fit_toxicity, score_toxicity
 from atlasweave.llm.url_rules import Rule, judge_urls
+from atlasweave.llm.whitening import whiten
 from atlasweave.sources.tables import read_table
 
 URL_RULES = [
@@ -98,3 +103,30 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     chain = fit_toxicity(docs, read_table(spark, folder, "labels"), {"low_quality": "quality = 0", "toxic": "toxic = 1"})
     return score_toxicity(docs, chain).select("doc_id", "toxic", "toxic_probability", "low_quality_probability")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal byte size."""
+    placed = balanced_shards(documents(spark, folder), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    where = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align_tokens(documents(spark, folder), f"{where}/byte_bpe_50k.json", f"{where}/piece_bpe_32k.model")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, a row for each."""
+    white = whiten(read_table(spark, folder, "embeddings"), components=32)
+    rows = white.select("*", F.posexplode("whitened").alias("at", "value"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get("explained", F.col("at")).alias("explained"),
+        "identity_error",
+    )
