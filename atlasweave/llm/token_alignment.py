@@ -12,13 +12,16 @@ regular ones, and no rare pair has enough links to burden a task.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +29,15 @@ from atlasweave.llm.partial_sums import summed_rows
 from atlasweave.llm.storage import stored
 
 SLICE = 4096  # counts that travel together
-BATCH_CHARS = 1 << 19  # text encoded at once
+BATCH_CHARS = 1 << 17  # text encoded at once
 PIECE_CHARS = 1 << 16  # a longer text is encoded in pieces
 # Pairs that each make up more than one in FREQUENT_PAIRS of the irregular links: so many at most.
 FREQUENT_PAIRS = 1 << 16
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
+# How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Beyond these characters, versions of Unicode differ in what is a letter.
+UNSETTLED = re.compile("[^\x00-\u052f\u2010-\u2027]")
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -43,6 +50,17 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+def ranked_encoding(model: dict, token_bytes: list[bytes]):
+    """A quicker encoder for a vocabulary whose ids follow the order of its merges, else None."""
+    import tiktoken
+
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    ranks = {token_bytes[i]: i for i in model["vocab"].values() if token_bytes[i]}
+    return tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class TokenizerPair:
     """A byte-level BPE tokenizer (JSON) and a piece tokenizer with byte fallback (model file).
 
@@ -51,15 +69,14 @@ class TokenizerPair:
 
     def __init__(self, first: str, second: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
-        self.first = Tokenizer.from_str(first)
-        self.first.encode_special_tokens = True
+        self._first_json, described = first, json.loads(first)
         self.second = SentencePieceProcessor(model_proto=second)
         alphabet = byte_level_alphabet()
-        names = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
-        self.first_bytes = [bytes(alphabet[c] for c in n) if all(c in alphabet for c in n) else b"" for n in names]
+        special = {t["id"]: t["content"] for t in described["added_tokens"]}
+        names = {i: n for n, i in described["model"]["vocab"].items()} | dict.fromkeys(special, "")
+        self.first_bytes = [bytes(alphabet[c] for c in names.get(i, "")) for i in range(max(names) + 1)]
+        self.ranked = ranked_encoding(described["model"], self.first_bytes)
         self.second_bytes = [self._piece_bytes(i) for i in range(self.second.get_piece_size())]
         by_bytes: dict[bytes, int] = {}
         for i in sorted(range(len(self.second_bytes)), key=self.second.is_byte):  # written pieces before single bytes
@@ -67,12 +84,21 @@ class TokenizerPair:
         #: The second id with the bytes of each first id, -1 where there is none.
         self.same = np.array([by_bytes.get(b, -1) if b else -1 for b in self.first_bytes])
         self.first_size, self.second_size = (np.array([len(b) for b in t]) for t in (self.first_bytes, self.second_bytes))
-        tokens = [str(i).encode() for i in range(max(len(names), len(self.second_bytes)))]
+        tokens = [str(i).encode() for i in range(max(len(self.first_bytes), len(self.second_bytes)))]
         self.written = np.array([t + mark for mark in (b",", b"|", b";") for t in tokens], object).reshape(3, -1)
         # Then no token reaches over the start of a word, and a text may be cut there.
         both = (*self.first_bytes, *self.second_bytes)
         self.words_apart = not any(re.search(r"\S ", b.decode(errors="replace")) for b in both)
 
+    @cached_property
+    def first(self):
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
+        tokenizer = Tokenizer.from_str(self._first_json)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def _piece_bytes(self, i: int) -> bytes:
         if self.second.is_byte(i):
             return bytes([int(self.second.id_to_piece(i)[3:-1], 16)])
@@ -91,15 +117,21 @@ class TokenizerPair:
             start = cut.start()
         return [*found, text[start:]]
 
+    def encode_first(self, pieces: list[str]) -> list[list[int]]:
+        settled = [self.ranked is not None and not UNSETTLED.search(p) for p in pieces]
+        rest = [p for p, s in zip(pieces, settled, strict=True) if not s]
+        others = iter(self.first.encode_batch(rest, add_special_tokens=False) if rest else [])
+        return [self.ranked.encode_ordinary(p) if s else next(others).ids for p, s in zip(pieces, settled, strict=True)]
+
     def encode(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
         """Ids by either tokenizer; none where a text is empty or the bytes don't come back."""
         cut = [self.pieces(f" {t}") if t else [] for t in texts]
         flat = [p for c in cut for p in c]
-        first = iter([e.ids for e in self.first.encode_batch(flat, add_special_tokens=False)])
+        first = iter(self.encode_first(flat))
         second = iter(self.second.encode([p[1:] for p in flat], num_threads=1) if flat else [])
         found = []
         for text, parts in zip(texts, cut, strict=True):
-            a, b = [i for _ in parts for i in next(first)], [i for _ in parts for i in next(second)]
+            a, b = (list(chain.from_iterable(next(ids) for _ in parts)) for ids in (first, second))
             wanted = f" {text}".encode()
             whole = text and all(b"".join(map(t.__getitem__, ids)) == wanted for t, ids in ((self.first_bytes, a), (self.second_bytes, b)))
             found.append((a, b) if whole else ([], []))
@@ -109,7 +141,7 @@ class TokenizerPair:
         """Per text: tokens by either tokenizer, groups, their SHA-256, regular ids and other pairs."""
         encoded = self.encode(texts)
         # All texts lie end to end: at the end of each, a token of either tokenizer ends.
-        a, b = (np.fromiter((i for e in encoded for i in e[side]), np.int64) for side in (0, 1))
+        a, b = (np.concatenate([np.array(e[side], np.int64) for e in encoded]) for side in (0, 1))
         ends_a, ends_b = np.cumsum(self.first_size[a]), np.cumsum(self.second_size[b])
         _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
         alone = (np.diff(last_a, prepend=-1) == 1) & (np.diff(last_b, prepend=-1) == 1)
@@ -146,16 +178,12 @@ def read_file(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
-def batches_by_length(texts: list[str | None]) -> Iterator[slice]:
-    """Slices of the list with about BATCH_CHARS characters each."""
-    start = size = 0
-    for k, text in enumerate(texts):
-        size += len(text or "")
-        if size >= BATCH_CHARS:
-            yield slice(start, k + 1)
-            start, size = k + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
+def smaller_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in pieces of about BATCH_CHARS bytes of text."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = np.flatnonzero(np.diff(upto // BATCH_CHARS, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+        yield batch.slice(start, end - start)
 
 
 def as_lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
@@ -173,10 +201,9 @@ def token_groups(docs: DataFrame, first: str, second: bytes) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(first, second)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in batches_by_length(texts):
-                a, b, groups, digests, regular, pairs = zip(*pair.align(texts[part]), strict=True)
-                ids = [batch.column(c).slice(part.start, part.stop - part.start) for c in ("id", "row")]
+            for part in smaller_batches(batch):
+                a, b, groups, digests, regular, pairs = zip(*pair.align(part.column("text").to_pylist()), strict=True)
+                ids = [part.column(c) for c in ("id", "row")]
                 counts = [pa.array(c, pa.int64()) for c in (a, b, groups)]
                 lists = [as_lists(regular, pa.int32()), as_lists(pairs, pa.int64())]
                 names = ["id", "row", "n_a", "n_b", "n_groups", "groups_sha256", "regular", "pairs"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -142,6 +143,14 @@ def test_long_texts_encode_in_pieces_as_they_do_whole():
     assert a == pair.first.encode(f" {text}", add_special_tokens=False).ids and b == pair.second.encode(text)
 
 
+def test_ranked_encoding_equals_the_tokenizer():
+    pair, pick = pair_of_tokenizers(), random.Random(4)
+    letters = [*map(chr, range(0x530)), *map(chr, range(0x2010, 0x2028)), *"etaoin shrdlu '  \n" * 40]
+    texts = ["".join(pick.choices(letters, k=60)) for _ in range(20_000)] + TEXTS
+    assert pair.ranked is not None
+    assert pair.encode_first(texts) == [e.ids for e in pair.first.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_token_alignment_of_no_rows(spark):
     assert align_tokens(frame(spark, []), *tokenizer_files()).count() == 0
 
