@@ -165,9 +165,22 @@ def _inside(pt: np.ndarray, ring: np.ndarray) -> bool:
     return bool(np.count_nonzero(crosses) % 2)
 
 
-def _probe(ring: np.ndarray) -> np.ndarray:
-    """A point on the ring's first edge, away from its vertices."""
-    return (ring[0] + ring[1]) / 2.0
+def _probe(ring: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """A point on the ring that lies on none of the others.
+
+    Rings that don't cross meet only where one has a vertex. So the point is taken on the
+    longest edge, in the middle of the widest stretch between vertices that touch it.
+    """
+    edges = ring[1:] - ring[:-1]
+    k = int(np.hypot(*edges.T).argmax())
+    start, edge = ring[k], edges[k]
+    length = float(np.hypot(*edge))
+    away = np.vstack([*others, ring[:1]]) - start
+    along, aside = away @ edge / length**2, (away[:, 0] * edge[1] - away[:, 1] * edge[0]) / length
+    touched = along[(np.abs(aside) <= 1e-9 * length) & (along > 0) & (along < 1)]
+    stops = np.sort(np.concatenate([[0.0, 1.0], touched]))
+    widest = int(np.diff(stops).argmax())
+    return start + edge * (stops[widest] + stops[widest + 1]) / 2
 
 
 def nest_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
@@ -176,7 +189,8 @@ def nest_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
     A ring inside an odd number of other rings is a hole of the smallest ring around it.
     """
     areas = [abs(_signed_area(r)) for r in rings]
-    around = [[j for j in range(len(rings)) if j != i and _inside(_probe(rings[i]), rings[j])] for i in range(len(rings))]
+    probes = [_probe(r, [*rings[:i], *rings[i + 1 :]]) for i, r in enumerate(rings)]
+    around = [[j for j in range(len(rings)) if j != i and _inside(probes[i], rings[j])] for i in range(len(rings))]
     parts: dict[int, list[np.ndarray]] = {}
     order = []
     for i, r in enumerate(rings):

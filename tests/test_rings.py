@@ -33,6 +33,28 @@ def test_nested_rings_alternate_between_shells_and_holes():
     assert built(square(0, 0, 10), square(1, 1, 8), square(2, 2, 6), square(20, 0, 1)) == (3, 1, 100 - 64 + 36 + 1)
 
 
+def turned(ring, start):
+    return [*ring[start:-1], *ring[:start], ring[start]]
+
+
+@pytest.mark.parametrize(
+    "inner,expected",
+    [
+        ([(2, 0), (3, 2), (2, 4), (1, 2), (2, 0)], (1, 1, 12.0)),  # a hole touching two sides in their middles
+        ([(0, 0), (2, 1), (1, 2), (0, 0)], (1, 1, 14.5)),  # a hole touching a corner
+        ([(4, 2), (8, 0), (8, 4), (4, 2)], (2, 0, 24.0)),  # a neighbour touching a side in its middle
+        ([(4, 4), (8, 4), (8, 8), (4, 8), (4, 4)], (2, 0, 32.0)),  # a neighbour touching a corner
+    ],
+)
+def test_touching_rings_nest_alike_from_every_starting_vertex(inner, expected):
+    outer = square(0, 0, 4)
+    for a in range(len(outer) - 1):
+        for b in range(len(inner) - 1):
+            for one, two in ((turned(outer, a), turned(inner, b)), (turned(outer, a)[::-1], turned(inner, b))):
+                assert built(one, two) == expected
+                assert built(two, one) == expected
+
+
 def test_open_rings_and_missing_members_give_nothing():
     assert built([(0, 0), (4, 0), (4, 4)]) is None
     assert built(square(0, 0, 4), [(9, 9), (8, 8)]) is None
