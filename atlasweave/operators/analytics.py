@@ -12,6 +12,7 @@ from atlasweave.functions.text import normalize_name
 from atlasweave.operators.components import connected_components
 from atlasweave.operators.hierarchy import LEVEL_BY_NAME, LEVELS, ROAD_UNIT_COLUMNS, parent_of, point_unit_pairs
 from atlasweave.operators.graph import REL_TYPES
+from atlasweave.operators.nearest import nearest_lines
 from atlasweave.operators.spatial import AreaIndex
 
 
@@ -145,6 +146,21 @@ def place_locations(places: DataFrame) -> DataFrame:
     )
 
 
+def nearest_street(places: DataFrame, roads: DataFrame) -> DataFrame:
+    """``(place_id, road_id, street, distance)``: the named road nearest to every place.
+
+    Roads with only a ref, or with a blank name, are no streets. Of equally near streets the
+    smallest id wins. A place without a location, or every place when there is no street,
+    keeps NULLs.
+    """
+    streets = roads.where("highway IS NOT NULL").select(F.col("id").alias("road_id"), normalize_name("name").alias("street"), "geom").where("street <> ''")
+    located = place_locations(places).select(F.col("id").alias("place_id"), "x", "y")
+    near = nearest_lines(located, streets, "place_id", "road_id")
+    names = streets.select("road_id", "street").dropDuplicates(["road_id"])
+    found = near.join(names, "road_id").select("place_id", "road_id", "street", "distance")
+    return located.select("place_id").join(found, "place_id", "left")
+
+
 def place_admin_lookup(places: DataFrame, levels: dict[str, DataFrame], flat: DataFrame, index: AreaIndex | None = None) -> DataFrame:
     """Each place in the deepest unit containing it, with its locality's address label.
 

@@ -372,6 +372,10 @@ def q_place_admin_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.place_admin_lookup(places(spark, folder), lv, labels, unit_index(spark, folder))
 
 
+def q_nearest_street(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.nearest_street(places(spark, folder), roads(spark, folder))
+
+
 def q_admin_select_lists(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.admin_select_lists(domain_levels(spark, folder))
 
