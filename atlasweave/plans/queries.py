@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from atlasweave.functions.geometry import line_anchor
 from atlasweave.functions.text import normalize_name
 from atlasweave.operators import addresses, analytics, elements, graph, hierarchy, quality
+from atlasweave.operators.coverage import unit_coverage
 from atlasweave.operators.rings import relation_areas
 from atlasweave.operators.spatial import containment_left, containment_pairs
 from atlasweave.plans import rebuild
@@ -346,6 +347,10 @@ def q_route_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.route_summary(roads(spark, folder))
 
 
+def q_unit_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return unit_coverage(domain_levels(spark, folder))
+
+
 def q_road_networks(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.road_networks(current_elements(spark, folder, "osm_ways"))
 
