@@ -11,7 +11,8 @@ state folder with the raw rows they were computed from. On the next run:
 - links and pairs of untouched items are kept (minus those pointing at changed units,
   which only touched items can have), and only touched items are joined spatially again;
 - the level tables and the road table are then rebuilt from links and pairs by
-  equi-joins, exactly as a full rebuild does, and written with the same checks.
+  equi-joins, exactly as a full rebuild does, and written with the same checks. Buckets
+  of rows that come out as before keep their files, in the state folder too.
 
 A point outside every box keeps its containment: no area that changed can contain it,
 before or after. The result equals a full rebuild of the new tables.
@@ -33,18 +34,15 @@ from atlasweave.operators.hierarchy import (
     unit_index,
     unit_links,
 )
-from atlasweave.operators.quality import DOMAIN_TABLES, check_unique_keys, table_sizes
+from atlasweave.operators.quality import table_sizes
 from atlasweave.operators.spatial import containment_pairs
-from atlasweave.plans.rebuild import DuplicateKeyError, read_domain_tables, register_address_views
-from atlasweave.sources.tables import checkpoint
+from atlasweave.plans.rebuild import publish_domain
+from atlasweave.sources.table_set import commit_tables, read_tables
+from atlasweave.sources.tables import checkpoint, stored
 
 STATE_TABLES = ("units", "roads", "links", "road_pairs")
 
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def _road_table(named: DataFrame, pairs: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
     """Named roads with, per level, the smallest id of that level's rows containing the midpoint."""
     hits = pairs.join(level_memberships(levels), "unit_id")
@@ -57,17 +55,6 @@ def _road_table(named: DataFrame, pairs: DataFrame, levels: dict[str, DataFrame]
     )
 
 
-def _publish(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    bad = check_unique_keys(tables).limit(20).collect()
-    if bad:
-        raise DuplicateKeyError(f"NULL or repeated ids: {[tuple(r) for r in bad]}")
-    for name in DOMAIN_TABLES:
-        _write(tables[name], f"{target}/{name}")
-    written = read_domain_tables(spark, target)
-    register_address_views(spark, written)
-    return written
-
-
 def _levels(units: DataFrame, links: DataFrame) -> dict[str, DataFrame]:
     return build_levels(units, "first", materialize=lambda _n, df: checkpoint(df), links=links)
 
@@ -81,9 +68,8 @@ def full_build(spark: SparkSession, boundaries: DataFrame, roads: DataFrame, sta
     anchors = road_anchors(named).withColumnRenamed("id", "road_id")
     pairs = checkpoint(containment_pairs(anchors, index, ["road_id"], ["unit_id"]))
     levels = _levels(units, links)
-    written = _publish(spark, {**levels, "road": _road_table(named, pairs, levels)}, target)
-    for name, df in (("units", units), ("roads", named), ("links", links), ("road_pairs", pairs)):
-        _write(df, f"{state}/{name}")
+    written = publish_domain(spark, {**levels, "road": stored(_road_table(named, pairs, levels))}, target)
+    commit_tables(spark, state, dict(zip(STATE_TABLES, (units, named, links, pairs), strict=True)))
     return table_sizes(written)
 
 
@@ -120,14 +106,11 @@ def incremental_rebuild(
     """Rebuild the eight domain tables under ``target`` from the new raw tables.
 
     ``state`` holds what :func:`full_build` (or an earlier incremental run) stored; the
-    updated state is written to ``new_state``. Returns ``(item, cnt)``: the eight table
-    sizes, then ``changed_units``, ``touched_units``, ``changed_roads`` and
-    ``touched_roads``.
+    updated state is written to ``new_state``, which may be the same folder. Returns
+    ``(item, cnt)``: the eight table sizes, then ``changed_units``, ``touched_units``,
+    ``changed_roads`` and ``touched_roads``.
     """
-    old_units = spark.read.parquet(f"{state}/units")
-    old_roads = spark.read.parquet(f"{state}/roads")
-    old_links = spark.read.parquet(f"{state}/links")
-    old_pairs = spark.read.parquet(f"{state}/road_pairs")
+    old_units, old_roads, old_links, old_pairs = (read_tables(spark, state)[t] for t in STATE_TABLES)
 
     units = checkpoint(distinct_units(boundaries))
     named = checkpoint(named_roads(roads))
@@ -167,9 +150,8 @@ def incremental_rebuild(
     )
 
     levels = _levels(units, links)
-    written = _publish(spark, {**levels, "road": _road_table(named, pairs, levels)}, target)
-    for name, df in (("units", units), ("roads", named), ("links", links), ("road_pairs", pairs)):
-        _write(df, f"{new_state}/{name}")
+    written = publish_domain(spark, {**levels, "road": stored(_road_table(named, pairs, levels))}, target)
+    commit_tables(spark, new_state, dict(zip(STATE_TABLES, (units, named, links, pairs), strict=True)))
     counts = [
         ("changed_units", changed_units),
         ("touched_units", touched_units),
