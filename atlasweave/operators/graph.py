@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from atlasweave.functions.text import empty_to_null, null_to_empty
 from atlasweave.operators.hierarchy import LEVELS, ROAD_UNIT_COLUMNS, parent_of
-from atlasweave.sources.tables import checkpoint
+from atlasweave.sources.tables import stored
 
 # Edge type stored for each child level, named after the child.
 REL_TYPES = {
@@ -176,7 +176,7 @@ def _reject_cycle(on_cycle: DataFrame) -> None:
         raise CyclicGraphError(f"edges run in a circle through {[r[0] for r in found]}")
 
 
-def ancestor_paths(vertices: DataFrame, edges: DataFrame, materialize=checkpoint) -> DataFrame:
+def ancestor_paths(vertices: DataFrame, edges: DataFrame, materialize=stored) -> DataFrame:
     """``(osm_id, root_id, depth, path)``: each vertex's ancestors from the root down.
 
     Self-loops are ignored and each vertex is expected to have at most one parent. The
@@ -209,7 +209,7 @@ def ancestor_paths(vertices: DataFrame, edges: DataFrame, materialize=checkpoint
     )
 
 
-def descendant_counts(vertices: DataFrame, edges: DataFrame, materialize=checkpoint) -> DataFrame:
+def descendant_counts(vertices: DataFrame, edges: DataFrame, materialize=stored) -> DataFrame:
     """``(osm_id, descendants, depth)``: reachable vertices below each vertex and the
     longest edge path to one of them.
 

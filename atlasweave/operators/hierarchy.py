@@ -231,7 +231,7 @@ def build_levels(
     """Build the level tables from country down to ``upto``, in order.
 
     ``materialize(name, df)`` is applied to every level before the next one reads it
-    (a checkpoint or a written table), so each level's plan starts from stored rows.
+    (a written table), so each level's plan starts from stored rows.
     ``links`` are the unit-in-unit pairs of :func:`unit_links`; when absent they are
     computed (and materialised as ``'links'``) first, so the whole hierarchy costs one
     spatial join.

@@ -17,8 +17,8 @@ two equi-join steps:
    ``(y1 > y) != (y2 > y)`` and ``(c > 0) == (y2 > y1)``.
 
 Both joins are equi-joins, so Catalyst picks a broadcast hash join when a side is small
-and a shuffle join otherwise; adaptive execution splits skewed keys (all points of a
-country share its few top-level cells). The aggregation per pair is partial, so only
+and a shuffle join otherwise. The few coarse cells, which all points of a country share, are
+joined apart and always broadcast, so those points stay where they are. The aggregation per pair is partial, so only
 contributing edge hits are shuffled.
 """
 
@@ -31,8 +31,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atlasweave.functions.geometry import bbox, geom_edges
+from atlasweave.sources.tables import stored
 
 EDGES_PER_ROW = 16
+# Cells of the coarsest levels that are joined apart, by broadcast: about 2 MB.
+COARSE_CELLS = 20_000
 
 
 def _cell(v: Column, lvl: Column) -> Column:
@@ -57,12 +60,7 @@ class AreaIndex:
     cells: DataFrame
     edge_rows: DataFrame
     levels: tuple[int, ...]
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    from atlasweave.sources.tables import checkpoint
-
-    return checkpoint(df)
+    coarse: tuple[int, ...]
 
 
 def index_areas(
@@ -70,12 +68,12 @@ def index_areas(
     keys: Sequence[str],
     geom: str = "geom",
     edges_per_row: int = EDGES_PER_ROW,
-    materialize: Callable[[DataFrame], DataFrame] = _materialize,
+    materialize: Callable[[DataFrame], DataFrame] = stored,
 ) -> AreaIndex:
     """Index ``areas`` (unique ``keys``, a ``geom`` column) for containment joins.
 
     The per-area geometry work (bounding box, edge list, row layout) is done once and
-    materialised with ``materialize`` (a checkpoint by default), because the cells, the
+    materialised with ``materialize`` (by default into the shared workspace), because the cells, the
     edge rows and the level list all read it. Areas without vertices are left out.
     """
     keys = list(keys)
@@ -130,8 +128,14 @@ def index_areas(
         )
     )
     # At most a few dozen distinct values: the level is the log4 of an extent.
-    levels = tuple(sorted(r[0] for r in meta.select("lvl").distinct().collect()))
-    return AreaIndex(tuple(keys), cells, edge_rows, levels)
+    areas_at = {r["lvl"]: r["n"] for r in meta.groupBy("lvl").agg(F.count("*").alias("n")).collect()}
+    coarse, held = [], 0
+    for level in sorted(areas_at, reverse=True):
+        held += 4 * areas_at[level]  # cells of an area
+        if held > COARSE_CELLS:
+            break
+        coarse.append(level)
+    return AreaIndex(tuple(keys), cells, edge_rows, tuple(sorted(areas_at)), tuple(coarse))
 
 
 def containment_pairs(
@@ -158,19 +162,21 @@ def containment_pairs(
     cells, edge_rows = index.cells, index.edge_rows
     levels = list(index.levels) or [0]
 
-    pts = (
-        points.select(*point_keys, F.col(x).alias("px"), F.col(y).alias("py"))
-        .where(F.col("px").isNotNull() & F.col("py").isNotNull())
-        .select("*", F.explode(F.array(*[F.lit(v) for v in levels])).alias("lvl"))
-        .withColumn("cx", _cell(F.col("px"), F.col("lvl")))
-        .withColumn("cy", _cell(F.col("py"), F.col("lvl")))
-    )
-    cand = pts.join(cells, ["lvl", "cx", "cy"]).where(
-        (F.col("px") >= F.col("minx"))
-        & (F.col("px") <= F.col("maxx"))
-        & (F.col("py") >= F.col("miny"))
-        & (F.col("py") <= F.col("maxy"))
-    )
+    located = points.select(*point_keys, F.col(x).alias("px"), F.col(y).alias("py")).where("px IS NOT NULL AND py IS NOT NULL")
+
+    def candidates(at: list[int], cells: DataFrame) -> DataFrame:
+        pts = (
+            located.select("*", F.explode(F.array(*[F.lit(v) for v in at])).alias("lvl"))
+            .withColumn("cx", _cell(F.col("px"), F.col("lvl")))
+            .withColumn("cy", _cell(F.col("py"), F.col("lvl")))
+        )
+        return pts.join(cells, ["lvl", "cx", "cy"]).where("px BETWEEN minx AND maxx AND py BETWEEN miny AND maxy")
+
+    # All points of a country share its few coarse cells; a shuffle would send them to few tasks.
+    coarse, fine = list(index.coarse), [v for v in levels if v not in index.coarse]
+    cand = candidates(coarse or [0], F.broadcast(cells.where(F.col("lvl").isin(coarse))))
+    if fine:
+        cand = cand.unionByName(candidates(fine, cells.where(F.col("lvl").isin(fine))))
     cand = cand.select(
         *point_keys,
         *area_keys,

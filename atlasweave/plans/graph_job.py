@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from atlasweave.operators import graph as G
 from atlasweave.operators.hierarchy import LEVEL_NAMES
 from atlasweave.sources.graph_csv import write_graph_csv
-from atlasweave.sources.tables import checkpoint
+from atlasweave.sources.tables import stored
 
 
 class GraphIntegrityError(RuntimeError):
@@ -28,8 +28,8 @@ def export_frames(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def merged_graph(frames: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """``(admin vertices, road vertices, child edges, road edges)`` from interchange rows."""
-    av = checkpoint(G.merge_admin_vertices(frames["admin_nodes"]))
-    rv = checkpoint(G.merge_road_vertices(frames["roads"]))
+    av = stored(G.merge_admin_vertices(frames["admin_nodes"]))
+    rv = stored(G.merge_road_vertices(frames["roads"]))
     ce = G.merge_child_edges(frames["admin_edges"], av)
     re_ = G.merge_road_edges(frames["road_admin_edges"], rv, av)
     return av, rv, ce, re_
@@ -38,8 +38,8 @@ def merged_graph(frames: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, Da
 def replace_graph(spark: SparkSession, vertices: DataFrame, edges: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """Overwrite ``<target>/vertices`` and ``<target>/edges`` after checking that vertex
     keys are unique and every edge has both ends; returns the stored tables."""
-    v = checkpoint(vertices)
-    e = checkpoint(edges)
+    v = stored(vertices)
+    e = stored(edges)
     dup = v.groupBy("kind", "osm_id").count().where("count > 1").limit(1).collect()
     if dup:
         raise GraphIntegrityError(f"repeated vertex key {tuple(dup[0])[:2]}")

@@ -11,7 +11,7 @@ from atlasweave.functions.geometry import bbox
 from atlasweave.operators import elements as E
 from atlasweave.operators.rings import relation_areas
 from atlasweave.sources.pbf import element_tables, read_elements
-from atlasweave.sources.tables import checkpoint, stored
+from atlasweave.sources.tables import stored
 
 RAW_TABLES = ("osm_boundaries", "osm_roads", "osm_places")
 
@@ -34,22 +34,22 @@ def current_elements(nodes: DataFrame, ways: DataFrame, relations: DataFrame) ->
 
 
 def build_extract(nodes: DataFrame, ways: DataFrame, relations: DataFrame, crs: int = 3857) -> Extract:
-    """Current elements, points, lines and areas, each checkpointed once.
+    """Current elements, points, lines and areas, each stored once.
 
     Lines are built only for ways the tables use: roads, places and members of
     administrative relations. Other ways (buildings and the like) are never resolved,
     which keeps the way-node join proportional to what is extracted.
     """
-    cn, cw, cr = (checkpoint(df) for df in current_elements(nodes, ways, relations))
-    pts = checkpoint(E.node_points(cn, crs))
+    cn, cw, cr = (stored(df) for df in current_elements(nodes, ways, relations))
+    pts = stored(E.node_points(cn, crs))
     admin = E.admin_relations(cr)
     t = F.col("tags")
     tagged = cw.where(t["highway"].isNotNull() | t["place"].isNotNull()).select("id")
     members = admin.select(F.explode("members").alias("m")).where(F.col("m.type") == "way").select(F.col("m.ref").alias("id"))
     needed = tagged.unionByName(members).distinct()
-    lines = checkpoint(E.way_lines(cw.join(needed, "id", "left_semi"), pts))
-    areas = checkpoint(E.way_areas(lines))
-    rareas = checkpoint(relation_areas(admin.drop("readable", "level"), lines))
+    lines = stored(E.way_lines(cw.join(needed, "id", "left_semi"), pts))
+    areas = stored(E.way_areas(lines))
+    rareas = stored(relation_areas(admin.drop("readable", "level"), lines))
     return Extract(cn, cw, cr, pts, lines, areas, rareas)
 
 

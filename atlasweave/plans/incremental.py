@@ -38,7 +38,7 @@ from atlasweave.operators.quality import table_sizes
 from atlasweave.operators.spatial import containment_pairs
 from atlasweave.plans.rebuild import publish_domain
 from atlasweave.sources.table_set import commit_tables, read_tables
-from atlasweave.sources.tables import checkpoint, stored
+from atlasweave.sources.tables import stored
 
 STATE_TABLES = ("units", "roads", "links", "road_pairs")
 
@@ -56,17 +56,17 @@ def _road_table(named: DataFrame, pairs: DataFrame, levels: dict[str, DataFrame]
 
 
 def _levels(units: DataFrame, links: DataFrame) -> dict[str, DataFrame]:
-    return build_levels(units, "first", materialize=lambda _n, df: checkpoint(df), links=links)
+    return build_levels(units, "first", materialize=lambda _n, df: stored(df), links=links)
 
 
 def full_build(spark: SparkSession, boundaries: DataFrame, roads: DataFrame, state: str, target: str) -> DataFrame:
     """A complete rebuild that also stores the state an incremental run starts from."""
-    units = checkpoint(distinct_units(boundaries))
-    named = checkpoint(named_roads(roads))
+    units = stored(distinct_units(boundaries))
+    named = stored(named_roads(roads))
     index = unit_index(units)
-    links = checkpoint(unit_links(units, index))
+    links = stored(unit_links(units, index))
     anchors = road_anchors(named).withColumnRenamed("id", "road_id")
-    pairs = checkpoint(containment_pairs(anchors, index, ["road_id"], ["unit_id"]))
+    pairs = stored(containment_pairs(anchors, index, ["road_id"], ["unit_id"]))
     levels = _levels(units, links)
     written = publish_domain(spark, {**levels, "road": stored(_road_table(named, pairs, levels))}, target)
     commit_tables(spark, state, dict(zip(STATE_TABLES, (units, named, links, pairs), strict=True)))
@@ -112,21 +112,21 @@ def incremental_rebuild(
     """
     old_units, old_roads, old_links, old_pairs = (read_tables(spark, state)[t] for t in STATE_TABLES)
 
-    units = checkpoint(distinct_units(boundaries))
-    named = checkpoint(named_roads(roads))
-    changed_units = checkpoint(_changed(old_units, units, ["hierarchy_level", "name", "geom"]))
-    changed_roads = checkpoint(_changed(old_roads, named, ["name", "ref", "highway", "geom"]))
+    units = stored(distinct_units(boundaries))
+    named = stored(named_roads(roads))
+    changed_units = stored(_changed(old_units, units, ["hierarchy_level", "name", "geom"]))
+    changed_roads = stored(_changed(old_roads, named, ["name", "ref", "highway", "geom"]))
 
     moved = old_units.join(changed_units, "id", "left_semi").select("geom").unionByName(
         units.join(changed_units, "id", "left_semi").select("geom")
     )
-    boxes = checkpoint(_boxes(moved))
+    boxes = stored(_boxes(moved))
 
     unit_pts = units.select("id", F.col("ax").alias("x"), F.col("ay").alias("y"))
-    touched_units = checkpoint(_in_boxes(unit_pts, "id", boxes).unionByName(changed_units).distinct())
-    anchors = checkpoint(road_anchors(named))
+    touched_units = stored(_in_boxes(unit_pts, "id", boxes).unionByName(changed_units).distinct())
+    anchors = stored(road_anchors(named))
     road_pts = anchors.select(F.col("id").alias("road_id"), "x", "y")
-    touched_roads = checkpoint(
+    touched_roads = stored(
         _in_boxes(road_pts, "road_id", boxes)
         .unionByName(changed_roads.select(F.col("id").alias("road_id")))
         .distinct()
@@ -137,13 +137,13 @@ def incremental_rebuild(
         changed_units.select(F.col("id").alias("parent_id")), "parent_id", "left_anti"
     )
     new_links = unit_links(units.join(touched_units, "id", "left_semi"), index)
-    links = checkpoint(kept_links.select("id", "parent_id").unionByName(new_links))
+    links = stored(kept_links.select("id", "parent_id").unionByName(new_links))
 
     kept_pairs = old_pairs.join(touched_roads, "road_id", "left_anti").join(
         changed_units.select(F.col("id").alias("unit_id")), "unit_id", "left_anti"
     )
     fresh = road_pts.join(touched_roads, "road_id", "left_semi")
-    pairs = checkpoint(
+    pairs = stored(
         kept_pairs.select("road_id", "unit_id")
         .unionByName(containment_pairs(fresh, index, ["road_id"], ["unit_id"]))
         .join(named.select(F.col("id").alias("road_id")), "road_id", "left_semi")

@@ -1,8 +1,8 @@
 """Named queries over a folder of tables: each takes ``(spark, folder)`` and returns a DataFrame.
 
 Shared intermediate results (distinct units with anchors, the level tables, the rebuilt
-domain tables) are materialised once per session and folder, in the session's checkpoint
-folder, and reused by every query that reads them.
+domain tables) are stored once per session and folder, in the session's shared
+workspace, and reused by every query that reads them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from atlasweave.operators.coverage import unit_coverage
 from atlasweave.operators.rings import relation_areas
 from atlasweave.operators.spatial import containment_left, containment_pairs
 from atlasweave.plans import rebuild
-from atlasweave.sources.tables import checkpoint, fresh_workspace, read_table, table_path
+from atlasweave.sources.tables import fresh_workspace, read_table, stored, table_path
 
 _MEMO: dict[tuple, object] = {}
 
@@ -60,8 +60,8 @@ def places(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def units(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct raw boundaries with their area anchors, checkpointed."""
-    return _memo(spark, folder, "units", lambda: checkpoint(hierarchy.distinct_units(boundaries(spark, folder))))
+    """Distinct raw boundaries with their area anchors, stored."""
+    return _memo(spark, folder, "units", lambda: stored(hierarchy.distinct_units(boundaries(spark, folder))))
 
 
 def unit_index(spark: SparkSession, folder: str):
@@ -70,20 +70,20 @@ def unit_index(spark: SparkSession, folder: str):
 
 
 def unit_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Unit-in-unit pairs of the raw units, checkpointed."""
+    """Unit-in-unit pairs of the raw units, stored."""
     return _memo(
-        spark, folder, "unit_links", lambda: checkpoint(hierarchy.unit_links(units(spark, folder), unit_index(spark, folder)))
+        spark, folder, "unit_links", lambda: stored(hierarchy.unit_links(units(spark, folder), unit_index(spark, folder)))
     )
 
 
 def levels_all(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Level tables keeping one row per matching parent row (checkpointed)."""
+    """Level tables keeping one row per matching parent row (stored)."""
     return _memo(
         spark,
         folder,
         "levels_all",
         lambda: hierarchy.build_levels(
-            units(spark, folder), "all", materialize=lambda _n, df: checkpoint(df), links=unit_links(spark, folder)
+            units(spark, folder), "all", materialize=lambda _n, df: stored(df), links=unit_links(spark, folder)
         ),
     )
 
@@ -95,7 +95,7 @@ def domain_levels(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         folder,
         "domain_levels",
         lambda: hierarchy.build_levels(
-            units(spark, folder), "first", materialize=lambda _n, df: checkpoint(df), links=unit_links(spark, folder)
+            units(spark, folder), "first", materialize=lambda _n, df: stored(df), links=unit_links(spark, folder)
         ),
     )
 
@@ -107,7 +107,7 @@ def domain(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         spark,
         folder,
         "domain_road",
-        lambda: checkpoint(hierarchy.attach_roads(roads(spark, folder), levels, "first", index=unit_index(spark, folder))),
+        lambda: stored(hierarchy.attach_roads(roads(spark, folder), levels, "first", index=unit_index(spark, folder))),
         reads=("osm_boundaries", "osm_roads"),
     )
     return {**levels, "road": road}
@@ -164,7 +164,7 @@ def q_containment_anti_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_build_country(spark: SparkSession, folder: str) -> DataFrame:
-    return levels_all(spark, folder)["country"]
+    return hierarchy.build_country(boundaries(spark, folder).dropDuplicates(["id"]))
 
 
 def q_build_province(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +192,8 @@ def q_build_bloc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_mirror_units(spark: SparkSession, folder: str) -> DataFrame:
-    return hierarchy.mirror_units(levels_all(spark, folder)["province"])
+    upper = hierarchy.distinct_units(boundaries(spark, folder).where("hierarchy_level IN (2, 4)"))
+    return hierarchy.mirror_units(hierarchy.build_levels(upper, "all", upto="province")["province"])
 
 
 def q_attach_roads(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,19 +314,19 @@ def q_merge_road_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _admin_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    v = checkpoint(q_merge_admin_vertices(spark, folder))
-    e = checkpoint(q_merge_child_edges(spark, folder))
+    v = stored(q_merge_admin_vertices(spark, folder))
+    e = stored(q_merge_child_edges(spark, folder))
     return v, e
 
 
 def q_admin_ancestor_paths(spark: SparkSession, folder: str) -> DataFrame:
     v, e = _admin_graph(spark, folder)
-    return graph.ancestor_paths(v, e, materialize=checkpoint)
+    return graph.ancestor_paths(v, e, materialize=stored)
 
 
 def q_admin_descendant_counts(spark: SparkSession, folder: str) -> DataFrame:
     v, e = _admin_graph(spark, folder)
-    return graph.descendant_counts(v, e, materialize=checkpoint)
+    return graph.descendant_counts(v, e, materialize=stored)
 
 
 # --- analytics -----------------------------------------------------------------------
@@ -397,7 +398,7 @@ def current_elements(spark: SparkSession, folder: str, table: str) -> DataFrame:
         spark,
         folder,
         f"current {table}",
-        lambda: checkpoint(elements.latest_versions(read_table(spark, folder, table))),
+        lambda: stored(elements.latest_versions(read_table(spark, folder, table))),
         reads=(table,),
     )
 
@@ -407,7 +408,7 @@ def node_points(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         folder,
         "node_points",
-        lambda: checkpoint(elements.node_points(current_elements(spark, folder, "osm_nodes"))),
+        lambda: stored(elements.node_points(current_elements(spark, folder, "osm_nodes"))),
         reads=("osm_nodes",),
     )
 
@@ -418,7 +419,7 @@ def way_lines(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         folder,
         "way_lines",
-        lambda: checkpoint(elements.way_lines(current_elements(spark, folder, "osm_ways"), node_points(spark, folder))),
+        lambda: stored(elements.way_lines(current_elements(spark, folder, "osm_ways"), node_points(spark, folder))),
         reads=("osm_nodes", "osm_ways"),
     )
 
@@ -428,7 +429,7 @@ def relation_polygons(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         folder,
         "relation_areas",
-        lambda: checkpoint(relation_areas(current_elements(spark, folder, "osm_relations"), way_lines(spark, folder))),
+        lambda: stored(relation_areas(current_elements(spark, folder, "osm_relations"), way_lines(spark, folder))),
         reads=("osm_nodes", "osm_ways", "osm_relations"),
     )
 

@@ -8,7 +8,7 @@ from atlasweave.operators.addresses import address_units, address_units_flat
 from atlasweave.operators.hierarchy import attach_roads, build_levels, distinct_units, unit_index, unit_links
 from atlasweave.operators.quality import DOMAIN_TABLES, check_unique_keys, table_sizes
 from atlasweave.sources.table_set import commit_tables, read_tables
-from atlasweave.sources.tables import checkpoint, stored
+from atlasweave.sources.tables import stored
 
 
 class DuplicateKeyError(RuntimeError):
@@ -23,10 +23,10 @@ def build_domain_tables(
     One containment index over the distinct units serves both the unit-in-unit links,
     from which every level is linked by equi-joins, and the road attachment.
     """
-    units = checkpoint(distinct_units(boundaries))
+    units = stored(distinct_units(boundaries))
     index = unit_index(units)
-    links = checkpoint(unit_links(units, index))
-    levels = build_levels(units, on_ambiguous, materialize=lambda _n, df: checkpoint(df), links=links)
+    links = stored(unit_links(units, index))
+    levels = build_levels(units, on_ambiguous, materialize=lambda _n, df: stored(df), links=links)
     road = stored(attach_roads(roads, levels, on_ambiguous, index=index))
     return {**levels, "road": road}
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,25 +51,28 @@ def commit_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame]
     """
     before = _newest_manifest(spark, folder)
     commit = before[0]["commit"] + 1 if before else 0
-    run, manifest = f"data/{uuid.uuid4().hex}", []
-    for name, df in tables.items():
+    run = f"data/{uuid.uuid4().hex}"
+
+    def write(name: str) -> list[tuple]:
+        df = tables[name]
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
         old = [r for r in before if r["table"] == name and r["schema"] == schema]
         needed = max(1, 2 ** math.ceil(math.log2(max(df.count(), 1) / ROWS_PER_BUCKET)))
         buckets = old[0]["buckets"] if old and old[0]["buckets"] * REGROW >= needed else needed
-        if not old or old[0]["buckets"] != buckets:
-            old = []
         dealt = df.withColumn("bucket", F.pmod(F.xxhash64(df.columns[0]), F.lit(buckets)).cast("int"))
         row = F.xxhash64(*df.columns)
         # The same for the same rows in any order.
         state = F.concat_ws(" ", F.count("*"), F.bit_xor(row), F.sum(F.shiftright(row, 32)))
         states = {r["bucket"]: r["state"] for r in dealt.groupBy("bucket").agg(state.alias("state")).collect()}
-        kept = {r["bucket"]: r["path"] for r in old if r["path"] is not None and states.get(r["bucket"]) == r["state"]}
+        kept = {r["bucket"]: r["path"] for r in old if r["buckets"] == buckets and r["path"] is not None and states.get(r["bucket"]) == r["state"]}
         changed = [b for b in states if b not in kept]
         if changed:
             rows = dealt if len(changed) == len(states) else dealt.where(F.col("bucket").isin(changed))
             rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/{run}/{name}")
-        manifest.append((commit, name, schema, buckets, None, None, None))
-        manifest += [(commit, name, schema, buckets, b, kept.get(b, f"{run}/{name}"), s) for b, s in states.items()]
+        paths = [(commit, name, schema, buckets, b, kept.get(b, f"{run}/{name}"), s) for b, s in states.items()]
+        return [(commit, name, schema, buckets, None, None, None), *paths]
+
+    with ThreadPoolExecutor(len(tables) or 1) as pool:  # small tables leave most of a cluster idle
+        manifest = [row for rows in pool.map(write, tables) for row in rows]
     spark.createDataFrame(manifest, MANIFEST).coalesce(1).write.mode("append").parquet(f"{folder}/_manifest")
     return read_tables(spark, folder)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,20 +45,6 @@ def fresh_workspace(spark: SparkSession, *parts: str) -> str:
     return workspace(spark, *parts, uuid.uuid4().hex)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
-
-    A reliable checkpoint writes its input in a second job after the one that computes
-    it; persisting first lets that job read the computed blocks instead of running the
-    plan again. The blocks are released once the checkpoint files exist.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
-
-
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once into the session's shared workspace and read it back.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasweave.operators import elements as E
-from atlasweave.operators.hierarchy import LEVEL_NAMES, LEVELS, attach_roads
+from atlasweave.operators.hierarchy import LEVELS, attach_roads
 from atlasweave.schema import NODES, RELATIONS, ROADS, WAYS
 from atlasweave.sources.tables import fresh_workspace, read_table, table_path
 from atlasweave.streaming.tables import commit, committed_version, read_current, read_version
@@ -218,12 +218,10 @@ def q_stream_extract_roads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_stream_attach_roads(spark: SparkSession, folder: str) -> DataFrame:
-    from atlasweave.plans.queries import domain
+    from atlasweave.plans.queries import domain_levels
 
     base = fresh_workspace(spark, "stream_attach")
-    built = domain(spark, folder)
-    levels = {n: built[n] for n in LEVEL_NAMES}
-    return attach_streamed_roads(spark, stream_source(folder, "osm_roads"), levels, f"{base}/out", f"{base}/checkpoint")
+    return attach_streamed_roads(spark, stream_source(folder, "osm_roads"), domain_levels(spark, folder), f"{base}/out", f"{base}/checkpoint")
 
 
 def q_edits_per_day(spark: SparkSession, folder: str) -> DataFrame:

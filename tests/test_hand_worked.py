@@ -119,17 +119,17 @@ def test_select_lists(tables):
 
 
 def test_walks_follow_any_depth_and_refuse_circles(spark):
-    from atlasweave.sources.tables import checkpoint
+    from atlasweave.sources.tables import stored
 
     vertices = spark.range(70).withColumnRenamed("id", "osm_id")
     chain = spark.createDataFrame([(k, k + 1) for k in range(69)], "src long, dst long")
-    deepest = graph.ancestor_paths(vertices, chain, materialize=checkpoint).where("osm_id = 69").first()
+    deepest = graph.ancestor_paths(vertices, chain, materialize=stored).where("osm_id = 69").first()
     assert (deepest["root_id"], deepest["depth"], deepest["path"]) == (0, 69, list(range(69)))
     for circle in ([(1, 2), (2, 3), (3, 1)], [(0, 1), (1, 2), (2, 3), (3, 1)]):
         edges = spark.createDataFrame(circle, "src long, dst long")
         for walk in (graph.ancestor_paths, graph.descendant_counts):
             with pytest.raises(graph.CyclicGraphError):
-                walk(vertices.where("osm_id < 4"), edges, materialize=checkpoint).collect()
+                walk(vertices.where("osm_id < 4"), edges, materialize=stored).collect()
 
 
 def test_graph_job_and_stored_graph(spark, tables, scratch):
