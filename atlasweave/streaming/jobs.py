@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from atlasweave.operators import elements as E
 from atlasweave.operators.hierarchy import LEVELS, attach_roads
 from atlasweave.schema import NODES, RELATIONS, ROADS, WAYS
 from atlasweave.sources.tables import fresh_workspace, read_table, table_path
-from atlasweave.streaming.tables import commit, committed_version, read_current, read_version
+from atlasweave.streaming.tables import commit, commit_layer, newest_rows, read_current, read_newest
 
-CURRENT_NODES = NODES
-ROAD_TABLE = ROADS
+ROAD_VERSIONS = StructType().add("id", "long").add("version", "integer").add("road", ROADS)
 ATTACHED = (
     "id long, name string, ref string, highway string, "
     + ", ".join(f"{s.id_column} long" for s in reversed(LEVELS))
@@ -64,12 +64,6 @@ def _run(stream: DataFrame, checkpoint: str, on_batch, output_mode: str = "appen
             raise
 
 
-def _newest(df: DataFrame) -> DataFrame:
-    """Newest row per id, deletions kept (as rows with visible false)."""
-    cols = [c for c in df.columns if c != "id"]
-    return df.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("version")).alias("r")).select("id", "r.*")
-
-
 def maintain_latest_nodes(
     spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, max_batches=None
 ) -> DataFrame:
@@ -85,12 +79,10 @@ def maintain_latest_nodes(
     stream = reader.parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = read_version(spark, table, NODES, committed_version(spark, table, before=batch_id))
-        merged = _newest(prev.unionByName(batch))
-        commit(spark, table, batch_id, merged)
+        commit_layer(spark, table, batch_id, batch)
 
     _run(stream, checkpoint, upsert, max_batches=max_batches)
-    return read_current(spark, table, NODES).where("visible").select("id", "version", "ts", "lon", "lat", "tags")
+    return read_newest(spark, table, NODES).where("visible").select("id", "version", "ts", "lon", "lat", "tags")
 
 
 def maintain_roads(
@@ -104,33 +96,24 @@ def maintain_roads(
 ) -> DataFrame:
     """Keep the raw road table current while way versions arrive on ``source``.
 
-    Node locations come from ``nodes`` (read whole). Each micro-batch merges its way
-    versions into the held newest way versions, then rebuilds the road rows of the ways it
-    touched: a deleted way, or one that lost its highway tag, leaves the table.
+    Node locations come from ``nodes`` (read whole). Each micro-batch adds a row for every
+    way in it, with its version; a deleted way, or one that lost its highway tag or its line,
+    has no ``road`` in that row and so leaves the table. Returns the current roads.
     """
     points = E.node_points(E.latest_versions(nodes))
-    ways_table = f"{table}/_ways"
-    roads_table = f"{table}/roads"
     reader = spark.readStream.schema(WAYS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev_v = committed_version(spark, ways_table, before=batch_id)
-        prev_ways = read_version(spark, ways_table, WAYS, prev_v)
-        merged = _newest(prev_ways.unionByName(batch))
-        commit(spark, ways_table, batch_id, merged)
-        current = read_version(spark, ways_table, WAYS, batch_id)
-        touched = batch.select("id").distinct()
-        changed = current.join(touched, "id", "left_semi").where("visible")
-        fresh = E.extract_roads(changed, E.way_lines(changed, points))
-        prev_roads = read_version(spark, roads_table, ROADS, committed_version(spark, roads_table, before=batch_id))
-        kept = prev_roads.join(touched, "id", "left_anti")
-        commit(spark, roads_table, batch_id, kept.unionByName(fresh))
+        newest = newest_rows(batch)
+        made = E.extract_roads(newest.where("visible"), E.way_lines(newest.where("visible"), points))
+        made = made.select("id", F.struct(*ROADS.names).alias("road"))
+        commit_layer(spark, table, batch_id, newest.select("id", "version").join(made, "id", "left"))
 
     _run(stream, checkpoint, upsert, max_batches=max_batches)
-    return read_current(spark, roads_table, ROADS)
+    return read_newest(spark, table, ROAD_VERSIONS).where("road IS NOT NULL").select("road.*")
 
 
 def attach_streamed_roads(

@@ -5,6 +5,10 @@ A maintained table is a folder of versions, ``<table>/v=<batch id>``, plus a com
 batch rewrites the same files) and then appends its id to the log; readers take the
 newest logged version. Together with the stream's checkpoint this gives exactly-once
 results: a batch replayed after a failure produces the same version again.
+
+A large table is kept in layers instead, so that a small batch writes little. The layer of
+every second batch holds two batches, that of every fourth holds four, and so on: a table
+of n batches is read from about log n layers, and a row is written about log n times.
 """
 
 from __future__ import annotations
@@ -42,3 +46,39 @@ def commit(spark: SparkSession, table: str, batch_id: int, rows: DataFrame) -> N
     """Write ``rows`` as version ``batch_id`` and log it."""
     rows.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
     spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(f"{table}/_log")
+
+
+def live_layers(batches: int, after: int = 0) -> list[int]:
+    """Batch ids whose layers hold the first ``batches`` batches without the first ``after``."""
+    layers = []
+    while batches > after:
+        layers.append(batches - 1)
+        batches -= batches & -batches  # a layer holds as many batches as its lowest set bit says
+    return layers
+
+
+def _read_layers(spark: SparkSession, table: str, schema: T.StructType, layers: list[int]) -> DataFrame:
+    if not layers:
+        return spark.createDataFrame([], schema)
+    logged = spark.read.parquet(f"{table}/_log").where(F.col("batch_id").isin(layers)).distinct().collect()
+    return spark.read.schema(schema).parquet(*[f"{table}/v={r['batch_id']}" for r in logged])
+
+
+def newest_rows(df: DataFrame) -> DataFrame:
+    """Per id the row with the highest ``version``."""
+    cols = [c for c in df.columns if c != "id"]
+    return df.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("version")).alias("r")).select("id", "r.*")
+
+
+def commit_layer(spark: SparkSession, table: str, batch_id: int, rows: DataFrame) -> None:
+    """Add the rows of a batch (``id``, ``version`` and more) to a table kept in layers."""
+    batches = batch_id + 1
+    merged = live_layers(batch_id, batches - (batches & -batches))
+    earlier = _read_layers(spark, table, rows.schema, merged if committed_version(spark, table, before=batch_id) is not None else [])
+    commit(spark, table, batch_id, newest_rows(earlier.unionByName(rows) if merged else rows))
+
+
+def read_newest(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """Per id the row with the highest version of all committed batches."""
+    last = committed_version(spark, table)
+    return newest_rows(_read_layers(spark, table, schema, [] if last is None else live_layers(last + 1)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from atlasweave.plans import queries as Q
 from atlasweave.sources.tables import read_table
 from atlasweave.streaming import jobs as S
+from atlasweave.streaming.tables import commit_layer, live_layers, read_newest
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +61,17 @@ def test_edits_per_day_counts_every_distinct_version(spark, folder):
         .agg(F.count(F.lit(1)).alias("n"))
     )
     assert _same(per_day, rows)
+
+
+def test_small_batches_write_little(spark, scratch):
+    everything = spark.range(400).selectExpr("id", "1 AS version", "true AS visible")
+    commit_layer(spark, scratch, 0, everything)
+    for batch in range(1, 8):
+        changed = [(batch, batch + 1, True), (100, 9 - batch, batch != 1), (1000 + batch, 1, True)]
+        commit_layer(spark, scratch, batch, spark.createDataFrame(changed, everything.schema))
+    got = {r["id"]: (r["version"], r["visible"]) for r in read_newest(spark, scratch, everything.schema).collect()}
+    expected = {k: (1, True) for k in range(400)} | {k: (k + 1, True) for k in range(1, 8)} | {1000 + k: (1, True) for k in range(1, 8)}
+    assert got == expected | {100: (8, False)}
+    written = [spark.read.parquet(f"{scratch}/v={b}").count() for b in range(8)]
+    assert written == [400, 401, 3, 403, 3, 5, 3, 407]
+    assert [live_layers(n) for n in (0, 1, 6, 7, 8)] == [[], [0], [5, 3], [6, 5, 3], [7]]
