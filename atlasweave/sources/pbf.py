@@ -4,7 +4,7 @@ A PBF file is a run of blocks: a 4-byte big-endian length, a ``BlobHeader`` mess
 ``type`` and the ``datasize`` of the blob that follows) and a ``Blob`` (raw or compressed
 bytes). Each data block (``OSMData``) carries its own string table and decodes on its
 own, so planning reads only the block headers to list offsets, and the executors decode
-runs of blocks into rows. Node ids and coordinates in dense groups, way node lists and
+runs of blocks into Arrow batches, whole columns at a time. Node ids and coordinates in dense groups, way node lists and
 relation member ids are stored as zigzag deltas; degrees are
 ``1e-9 * (offset + granularity * value)`` and timestamps count ``date_granularity``
 milliseconds.
@@ -19,13 +19,13 @@ node, NULL coordinates, as in the element tables.
 
 from __future__ import annotations
 
-import datetime as dt
 import lzma
 import re
 import struct
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,21 @@ ELEMENT_ROWS = (
 )
 MEMBER_TYPES = ("node", "way", "relation")
 BLOCKS_PER_PARTITION = 16
-_EPOCH = dt.datetime(1970, 1, 1)
+ELEMENT_FIELDS = {1: "node", 3: "way", 4: "relation"}
+BATCH = pa.schema(
+    {
+        "type": pa.string(),
+        "id": pa.int64(),
+        "version": pa.int32(),
+        "ts": pa.timestamp("us", "UTC"),
+        "visible": pa.bool_(),
+        "lon": pa.float64(),
+        "lat": pa.float64(),
+        "refs": pa.list_(pa.int64()),
+        "members": pa.list_(pa.struct({"type": pa.string(), "ref": pa.int64(), "role": pa.string()})),
+        "tags": pa.map_(pa.string(), pa.string()),
+    }
+)
 
 
 # --- protobuf wire format -------------------------------------------------------------
@@ -77,28 +91,36 @@ def _fields(buf: bytes) -> Iterator[tuple[int, int | bytes]]:
         yield field, value
 
 
-def _packed(buf: bytes) -> list[int]:
-    out, pos, end = [], 0, len(buf)
-    while pos < end:
-        v, pos = _varint(buf, pos)
-        out.append(v)
-    return out
+def _signed64(v: int) -> int:
+    return v - (1 << 64) if v >= 1 << 63 else v
 
 
-def _zigzag(v: int) -> int:
-    return (v >> 1) ^ -(v & 1)
+def _varints(buf: bytes) -> np.ndarray:
+    """The packed varints of a field, all at once: seven bits from each byte, the lowest first."""
+    b = np.frombuffer(buf, np.uint8)
+    if not len(b):
+        return np.empty(0, np.uint64)
+    last = np.flatnonzero(b < 0x80)
+    first = np.append(0, last[:-1] + 1)
+    place = np.arange(len(b)) - np.repeat(first, last - first + 1)
+    return np.add.reduceat((b & 0x7F).astype(np.uint64) << (7 * place).astype(np.uint64), first)
 
 
-def _signed64(v: int) -> int:
-    return v - (1 << 64) if v >= 1 << 63 else v
+def _zigzag(v: np.ndarray) -> np.ndarray:
+    return (v >> np.uint64(1)).astype(np.int64) ^ -(v & np.uint64(1)).astype(np.int64)
 
 
-def _deltas(values: list[int]) -> list[int]:
-    out, acc = [], 0
-    for v in values:
-        acc += _zigzag(v)
-        out.append(acc)
-    return out
+def _lists(buffers: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Packed varints of many elements: how many each has, and all values end to end."""
+    joined = b"".join(buffers)
+    upto = np.append(0, np.cumsum(np.frombuffer(joined, np.uint8) < 0x80))
+    return np.diff(upto[np.cumsum([0, *map(len, buffers)])]), _varints(joined)
+
+
+def _sums(deltas: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Running sums of zigzag deltas that start anew for every element."""
+    running = np.append(0, np.cumsum(_zigzag(deltas)))
+    return running[1:] - np.repeat(running[np.cumsum(counts) - counts], counts)
 
 
 # --- file layout ----------------------------------------------------------------------
@@ -151,173 +173,113 @@ def _blob_data(raw: bytes) -> bytes:
 # --- block decoding -------------------------------------------------------------------
 
 
-def _info(buf: bytes) -> tuple[int, int | None, bool]:
-    version, ts, visible = 0, None, True
-    for field, value in _fields(buf):
-        if field == 1:
-            version = value
-        elif field == 2:
-            ts = _signed64(value)
-        elif field == 6:
-            visible = bool(value)
-    return version, ts, visible
-
-
-def _tags(keys: list[int], vals: list[int], strings: list[str]) -> dict[str, str]:
-    return {strings[k]: strings[v] for k, v in zip(keys, vals)}
-
-
-def decode_block(data: bytes) -> list[tuple]:
-    """Rows (in ``ELEMENT_ROWS`` order) of one ``PrimitiveBlock``."""
-    strings: list[str] = []
-    groups: list[bytes] = []
-    gran, dgran, lat_off, lon_off = 100, 1000, 0, 0
-    for field, value in _fields(data):
-        if field == 1:
-            strings = [bytes(s).decode("utf-8") for f2, s in _fields(value) if f2 == 1]
-        elif field == 2:
-            groups.append(value)
-        elif field == 17:
-            gran = value
-        elif field == 18:
-            dgran = value
-        elif field == 19:
-            lat_off = _signed64(value)
-        elif field == 20:
-            lon_off = _signed64(value)
-
-    def when(ts: int | None) -> dt.datetime | None:
-        return None if ts is None else _EPOCH + dt.timedelta(milliseconds=ts * dgran)
-
-    def degrees(offset: int, v: int) -> float:
-        return 1e-9 * (offset + gran * v)
-
-    rows: list[tuple] = []
-    for g in groups:
-        for field, value in _fields(g):
+class Block:
+    """One ``PrimitiveBlock``: its string table and units, and its element groups."""
+
+    def __init__(self, data: bytes):
+        strings, self.groups = [], []
+        units = {17: 100, 18: 1000, 19: 0, 20: 0}  # of coordinates and time, and where latitude and longitude start
+        for field, value in _fields(data):
+            if field == 1:
+                strings = [bytes(s).decode("utf-8") for f2, s in _fields(value) if f2 == 1]
+            elif field == 2:
+                self.groups.append(value)
+            elif field in units:
+                units[field] = _signed64(value)
+        self.strings = pa.array(strings, pa.string())
+        self.grain, self.time_grain, self.lat_offset, self.lon_offset = units.values()
+
+    def text(self, places: np.ndarray) -> pa.Array:
+        return self.strings.take(pa.array(places, pa.int64()))
+
+    def degrees(self, offset: int, values: np.ndarray, visible: np.ndarray) -> pa.Array:
+        return pa.array(1e-9 * (offset + self.grain * values), mask=~visible)
+
+    def rows(self, kind: str, ids, versions, stamps, known, visible, tags, **more: pa.Array) -> pa.RecordBatch:
+        """A batch of one kind; ``tags`` has the number per element and all keys and values."""
+        counts, keys, values = tags
+        offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
+        columns = {
+            "type": pa.repeat(kind, len(ids)),
+            "id": pa.array(ids, pa.int64()),
+            "version": pa.array(versions, pa.int32()),
+            "ts": pa.array(stamps * self.time_grain * 1000, pa.int64(), mask=~known).cast(pa.timestamp("us", "UTC")),
+            "visible": pa.array(visible),
+            "tags": pa.MapArray.from_arrays(offsets, self.text(keys), self.text(values), mask=pa.array(~visible)),
+        } | more
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(len(ids), f.type)) for f in BATCH], schema=BATCH)
+
+    def dense_nodes(self, buf: bytes) -> pa.RecordBatch:
+        parts = dict(_fields(buf))
+        info = dict(_fields(parts.get(5, b"")))
+        ids, lats, lons = (np.cumsum(_zigzag(_varints(parts.get(f, b"")))) for f in (1, 8, 9))
+        size = len(ids)
+        versions = _varints(info[1]).astype(np.int64) if 1 in info else np.zeros(size, np.int64)
+        stamps = np.cumsum(_zigzag(_varints(info[2]))) if 2 in info else np.zeros(size, np.int64)
+        visible = _varints(info[6]) > 0 if 6 in info else np.ones(size, bool)
+        where = {"lon": self.degrees(self.lon_offset, lons, visible), "lat": self.degrees(self.lat_offset, lats, visible)}
+        return self.rows("node", ids, versions, stamps, np.full(size, 2 in info), visible, _dense_tags(_varints(parts.get(10, b"")).astype(np.int64), size), **where)
+
+    def elements(self, kind: str, messages: list[bytes]) -> pa.RecordBatch:
+        """Elements stored one message each: only the messages are walked, their values decode together."""
+        parts = [dict(_fields(m)) for m in messages]
+        infos = [dict(_fields(p.get(4, b""))) for p in parts]
+        versions = np.array([i.get(1, 0) for i in infos], np.int64)
+        stamps = np.array([_signed64(i.get(2, 0)) for i in infos], np.int64)
+        known, visible = np.array([2 in i for i in infos]), np.array([bool(i.get(6, 1)) for i in infos])
+        ids = np.array([p.get(1, 0) for p in parts], np.uint64)
+
+        def lists(field: int) -> tuple[np.ndarray, np.ndarray]:
+            return _lists([p.get(field, b"") for p in parts])
+
+        counts, keys = lists(2)
+        tags = (counts, keys, lists(3)[1])
+        if kind == "node":
+            lat, lon = (_zigzag(np.array([p.get(f, 0) for p in parts], np.uint64)) for f in (8, 9))
+            more = {"lon": self.degrees(self.lon_offset, lon, visible), "lat": self.degrees(self.lat_offset, lat, visible)}
+            return self.rows(kind, _zigzag(ids), versions, stamps, known, visible, tags, **more)
+        counts, found = lists(8 if kind == "way" else 9)
+        offsets, refs = pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(_sums(found, counts))
+        if kind == "way":
+            more = {"refs": pa.ListArray.from_arrays(offsets, refs)}
+        else:
+            types = pa.array(MEMBER_TYPES).take(pa.array(lists(10)[1], pa.int64()))
+            members = pa.StructArray.from_arrays([types, refs, self.text(lists(8)[1])], ["type", "ref", "role"])
+            more = {"members": pa.ListArray.from_arrays(offsets, members)}
+        return self.rows(kind, ids.astype(np.int64), versions, stamps, known, visible, tags, **more)
+
+
+def _dense_tags(entries: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tags of ``size`` nodes from keys and values in turn, with a 0 after each node."""
+    if not len(entries):
+        return np.zeros(size, np.int64), entries, entries
+    ends = np.flatnonzero(entries == 0)
+    lengths = np.diff(ends, prepend=-1) - 1
+    if (lengths % 2).any():  # some values are 0 too, an empty text: only a 0 in place of a key ends a node
+        ends, at = [], 0
+        while at < len(entries):
+            if entries[at]:
+                at += 2
+            else:
+                ends.append(at)
+                at += 1
+        lengths = np.diff(ends, prepend=-1) - 1
+    pairs = np.delete(entries, ends).reshape(-1, 2)
+    return lengths // 2, pairs[:, 0], pairs[:, 1]
+
+
+def decode_block(data: bytes) -> Iterator[pa.RecordBatch]:
+    """The rows of one ``PrimitiveBlock``, a batch for each kind in each of its groups."""
+    block = Block(data)
+    for group in block.groups:
+        messages: dict[int, list[bytes]] = {}
+        for field, value in _fields(group):
+            messages.setdefault(field, []).append(value)
+        for field, found in messages.items():
             if field == 2:
-                rows.extend(_dense_nodes(value, strings, when, degrees, lat_off, lon_off))
-            elif field == 1:
-                rows.append(_node(value, strings, when, degrees, lat_off, lon_off))
-            elif field == 3:
-                rows.append(_way(value, strings, when))
-            elif field == 4:
-                rows.append(_relation(value, strings, when))
-    return rows
-
-
-def _dense_nodes(buf, strings, when, degrees, lat_off, lon_off) -> list[tuple]:
-    ids, lats, lons, kv = [], [], [], []
-    versions, stamps, visible = [], [], []
-    for field, value in _fields(buf):
-        if field == 1:
-            ids = _deltas(_packed(value))
-        elif field == 8:
-            lats = _deltas(_packed(value))
-        elif field == 9:
-            lons = _deltas(_packed(value))
-        elif field == 10:
-            kv = _packed(value)
-        elif field == 5:
-            for f2, v2 in _fields(value):
-                if f2 == 1:
-                    versions = _packed(v2)
-                elif f2 == 2:
-                    stamps = _deltas(_packed(v2))
-                elif f2 == 6:
-                    visible = [bool(b) for b in _packed(v2)]
-    rows, k = [], 0
-    for i, nid in enumerate(ids):
-        tags = {}
-        while k < len(kv) and kv[k] != 0:
-            tags[strings[kv[k]]] = strings[kv[k + 1]]
-            k += 2
-        k += 1
-        vis = visible[i] if visible else True
-        rows.append(
-            (
-                "node",
-                nid,
-                versions[i] if versions else 0,
-                when(stamps[i]) if stamps else None,
-                vis,
-                degrees(lon_off, lons[i]) if vis else None,
-                degrees(lat_off, lats[i]) if vis else None,
-                None,
-                None,
-                tags if vis else None,
-            )
-        )
-    return rows
-
-
-def _node(buf, strings, when, degrees, lat_off, lon_off) -> tuple:
-    nid, keys, vals, info, lat, lon = 0, [], [], (0, None, True), 0, 0
-    for field, value in _fields(buf):
-        if field == 1:
-            nid = _zigzag(value)
-        elif field == 2:
-            keys = _packed(value)
-        elif field == 3:
-            vals = _packed(value)
-        elif field == 4:
-            info = _info(value)
-        elif field == 8:
-            lat = _zigzag(value)
-        elif field == 9:
-            lon = _zigzag(value)
-    version, ts, vis = info
-    return (
-        "node",
-        nid,
-        version,
-        when(ts),
-        vis,
-        degrees(lon_off, lon) if vis else None,
-        degrees(lat_off, lat) if vis else None,
-        None,
-        None,
-        _tags(keys, vals, strings) if vis else None,
-    )
-
-
-def _way(buf, strings, when) -> tuple:
-    wid, keys, vals, info, refs = 0, [], [], (0, None, True), []
-    for field, value in _fields(buf):
-        if field == 1:
-            wid = _signed64(value)
-        elif field == 2:
-            keys = _packed(value)
-        elif field == 3:
-            vals = _packed(value)
-        elif field == 4:
-            info = _info(value)
-        elif field == 8:
-            refs = _deltas(_packed(value))
-    version, ts, vis = info
-    return ("way", wid, version, when(ts), vis, None, None, refs, None, _tags(keys, vals, strings) if vis else None)
-
-
-def _relation(buf, strings, when) -> tuple:
-    rid, keys, vals, info, roles, mids, types = 0, [], [], (0, None, True), [], [], []
-    for field, value in _fields(buf):
-        if field == 1:
-            rid = _signed64(value)
-        elif field == 2:
-            keys = _packed(value)
-        elif field == 3:
-            vals = _packed(value)
-        elif field == 4:
-            info = _info(value)
-        elif field == 8:
-            roles = _packed(value)
-        elif field == 9:
-            mids = _deltas(_packed(value))
-        elif field == 10:
-            types = _packed(value)
-    version, ts, vis = info
-    members = [(MEMBER_TYPES[t], m, strings[r]) for t, m, r in zip(types, mids, roles)]
-    return ("relation", rid, version, when(ts), vis, None, None, None, members, _tags(keys, vals, strings) if vis else None)
+                yield from map(block.dense_nodes, found)
+            elif field in ELEMENT_FIELDS:
+                yield block.elements(ELEMENT_FIELDS[field], found)
 
 
 # --- data source ----------------------------------------------------------------------
@@ -359,7 +321,7 @@ class PbfReader(DataSourceReader):
                 runs.append(BlockRun(f, data[i : i + self.blocks_per_partition]))
         return runs
 
-    def read(self, partition: BlockRun) -> Iterator[tuple]:
+    def read(self, partition: BlockRun) -> Iterator[pa.RecordBatch]:
         with _opened(partition.path) as f:
             for off, size in partition.blocks:
                 f.seek(off)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import struct
 import zlib
 
+import numpy as np
 import pytest
 
-from atlasweave.sources.pbf import block_index, decode_block, element_tables, read_elements
+from atlasweave.sources.pbf import _dense_tags, _lists, _sums, _varints, _zigzag, block_index, decode_block, element_tables, read_elements
 
 # A made-up block: string table ["", "name", "a"]; one dense node (id 5, lat 100, lon -50
 # in the default 100-nanodegree units, no tags); one way (id 7, name=a, refs 10, 11).
@@ -26,14 +27,29 @@ def _file_bytes(kind: bytes, payload: bytes, compress: bool) -> bytes:
 
 
 def test_decode_block():
-    rows = decode_block(BLOCK)
-    node, way = rows
-    assert node[:3] == ("node", 5, 0)
-    assert node[5] == pytest.approx(-5e-6) and node[6] == pytest.approx(1e-5)
-    assert node[9] == {}
-    assert way[0:2] == ("way", 7)
-    assert way[7] == [10, 11]
-    assert way[9] == {"name": "a"}
+    node, way = (row for batch in decode_block(BLOCK) for row in batch.to_pylist())
+    assert (node["type"], node["id"], node["version"], node["ts"], node["tags"]) == ("node", 5, 0, None, [])
+    assert node["lon"] == pytest.approx(-5e-6) and node["lat"] == pytest.approx(1e-5)
+    assert (way["type"], way["id"], way["refs"], way["tags"], way["lon"]) == ("way", 7, [10, 11], [("name", "a")], None)
+
+
+def test_packed_numbers():
+    large = (1 << 64) - 1
+    buf = bytes([0, 1, 0x7F, 0x80, 0x01]) + b"\xff" * 9 + b"\x01"
+    assert _varints(buf).tolist() == [0, 1, 127, 128, large]
+    assert _varints(b"").tolist() == []
+    assert _zigzag(np.array([0, 1, 2, large], np.uint64)).tolist() == [0, -1, 1, -(1 << 63)]
+    counts, values = _lists([b"\x02\x02", b"", b"\x80\x01"])
+    assert (counts.tolist(), values.tolist(), _sums(values, counts).tolist()) == ([2, 0, 1], [2, 2, 128], [1, 2, 64])
+
+
+def test_tags_of_dense_nodes_with_empty_values():
+    def tags(*entries, size):
+        return [a.tolist() for a in _dense_tags(np.array(entries, np.int64), size)]
+
+    assert tags(size=3) == [[0, 0, 0], [], []]
+    assert tags(1, 2, 3, 4, 0, 0, 5, 6, 0, size=3) == [[2, 0, 1], [1, 3, 5], [2, 4, 6]]
+    assert tags(1, 0, 0, 0, 5, 0, 3, 4, 0, size=3) == [[1, 0, 2], [1, 5, 3], [0, 0, 4]]
 
 
 def test_block_index_and_read(spark, tmp_path):
