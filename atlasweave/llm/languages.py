@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -193,11 +194,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows, with all their columns, whose text is in some language."""
+    """The rows, with all their columns unchanged, whose text is in some language."""
     ship_package(docs.sparkSession)
 
-    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame[(model.predict(frame[text_col].tolist())["lang_pred"] != UNKNOWN).to_numpy()]
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = model.predict(batch.column(text_col).to_pylist())["lang_pred"]
+            yield batch.filter(pa.array((found != UNKNOWN).to_numpy(bool)))
 
-    return docs.mapInPandas(rows, docs.schema)
+    return docs.mapInArrow(rows, docs.schema)
