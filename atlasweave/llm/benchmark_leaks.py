@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atlasweave.llm.row_map import map_rows
 from atlasweave.llm.words import hash_words, shingles
 from atlasweave.session import ship_package
 
@@ -136,7 +137,7 @@ def benchmark_leaks(
     ship_package(docs.sparkSession)
     wanted = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, item_id {wanted.schema['item_id'].dataType.simpleString()}"
+    schema = f"item_id {wanted.schema['item_id'].dataType.simpleString()}"
     passes = wanted.count() // ITEMS_PER_PASS + 1
     found = None
     for k in range(passes):
@@ -148,6 +149,6 @@ def benchmark_leaks(
                 rows = list(items.find(frame["id"].tolist(), frame["text"].tolist()))
                 yield pd.DataFrame(rows, columns=["id", "item_id", "edits", "item_words", "start", "end"])
 
-        hits = texts.mapInPandas(search, f"{schema}, edits long, item_words long, start long, end long")
+        hits = map_rows(texts, search, f"{schema}, edits long, item_words long, start long, end long")
         found = hits if found is None else found.union(hits)
     return found.withColumnsRenamed({"id": id_col, "item_id": item_id_col})

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from atlasweave.llm.row_map import map_rows
 from atlasweave.llm.sampling import drawn
 from atlasweave.session import ship_package
 
@@ -186,10 +187,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
             out.insert(0, "id", frame["id"].to_numpy())
             yield out
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        rows, f"id {kind}, lang_pred string, score double, unlikeness double"
-    )
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = map_rows(texts, rows, "lang_pred string, score double, unlikeness double")
     return found.withColumnRenamed("id", id_col)
 
 

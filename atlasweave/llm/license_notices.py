@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atlasweave.llm.row_map import map_rows
 from atlasweave.llm.sampling import bounded_sample
 from atlasweave.llm.words import NO_HASHES, hash_words, shingles
 from atlasweave.session import ship_package
@@ -234,5 +235,4 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             found = [(i, *n) for i, t in zip(frame["id"], frame["text"], strict=True) for n in notices(t, model)]
             yield pd.DataFrame(found, columns=["id", "license", "line", "probability", "template_share"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(rows, f"id {kind}, license string, line long, probability double, template_share double").withColumnRenamed("id", id_col)
+    return map_rows(texts, rows, "license string, line long, probability double, template_share double").withColumnRenamed("id", id_col)

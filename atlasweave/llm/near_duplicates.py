@@ -13,9 +13,10 @@ group through one partner only, which may stand anywhere. So texts that agree in
 many short pieces of the sketch form a region, and every region that still holds more than
 one group is searched in full. In large regions each text first meets the one with the most
 links, which mostly joins a crowd around its original at once; this is repeated with the
-next such text until no new link appears. Then the texts outside the largest of these
-groups are compared with all others of their region that are not in their group, in blocks
-of bounded size. Texts with equal shingle sets are one entry throughout.
+next such text as long as it joins a fair share of those it meets. Then the texts outside
+the largest of these groups are compared with all others of their region that are not in
+their group, in blocks of bounded size. Texts with equal shingle sets are one entry
+throughout.
 """
 
 from __future__ import annotations
@@ -28,14 +29,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasweave.llm.id_filter import IdFilter, slot
+from atlasweave.llm.row_map import map_rows
 from atlasweave.llm.storage import stored
 from atlasweave.llm.words import mix, shingle_set, similarity, word_hashes
 from atlasweave.operators.components import connected_components
+from atlasweave.session import ship_package
 
 HASHES = 128
 ORDERS = 16
 NEAREST = 2
 BLOCK = 1024
+# A hub that links fewer of the texts it meets costs more than the comparison in blocks saves.
+WORTHWHILE = 0.1
 # Share of just similar enough pairs that may agree in no piece of their sketches.
 MISSED_PAIRS = 1e-4
 # A sketch of 128 bytes strays from the true similarity by 0.035 (standard deviation), so
@@ -66,8 +71,7 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
             made = pd.DataFrame(out, columns=["n_shingles", "key1", "key2", "sketch"])
             yield made.assign(id=frame["id"].to_numpy())[["id", "n_shingles", "key1", "key2", "sketch"]]
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(rows, f"id {kind}, n_shingles long, key1 long, key2 long, sketch binary")
+    return map_rows(docs, rows, "n_shingles long, key1 long, key2 long, sketch binary")
 
 
 def neighbours(texts: DataFrame, window: int, agreement: float) -> DataFrame:
@@ -186,8 +190,10 @@ def links_in_block(block: pd.DataFrame, threshold: float) -> Iterator[tuple]:
 
 def links_in_regions(inside: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Compare the loose texts of every region with all its texts in other groups."""
-    loose = inside.where("loose").groupBy("region").agg(F.ceil(F.count("*") / BLOCK).alias("rows"))
-    dealt = inside.join(loose, "region").withColumn("columns", F.ceil(F.col("size") / BLOCK)).withColumn("place", F.xxhash64("id"))
+    large = inside.where(F.col("size") > BLOCK)
+    loose = large.where("loose").groupBy("region").agg(F.ceil(F.count("*") / BLOCK).alias("rows"))
+    small = inside.where(F.col("size") <= BLOCK).withColumn("rows", F.lit(1).cast("long"))
+    dealt = small.unionByName(large.join(loose, "region")).withColumn("columns", F.ceil(F.col("size") / BLOCK)).withColumn("place", F.xxhash64("id"))
     across = dealt.where("loose").withColumn("row", F.expr("pmod(place, rows)")).withColumn("column", F.explode(F.expr("sequence(0, columns - 1)")))
     down = dealt.where("NOT loose OR rows * columns > 1").withColumn("column", F.expr("pmod(place, columns)"))
     down = down.withColumn("row", F.explode(F.expr("sequence(0, rows - 1)"))).withColumn("loose", F.lit(False))
@@ -230,6 +236,7 @@ def near_duplicates(
     linked with nothing. Rows that repeat an id and its text share their result; a row
     without an id is linked with nothing and kept. Other columns are ignored.
     """
+    ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = stored(signatures(docs, shingle))
     texts = stored(
@@ -245,11 +252,12 @@ def near_duplicates(
     inside = open_regions(texts, links, met, threshold)
     sets = stored(shingle_sets(docs, inside.select("id").distinct(), shingle))
     while not (large := inside.where(F.col("size") > BLOCK)).isEmpty():
-        pairs = large.where("loose").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+        pairs = stored(large.where("loose").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
         new = stored(confirmed(pairs, sets, threshold))
-        if new.isEmpty():
+        links = links.union(new)
+        if new.count() <= WORTHWHILE * pairs.count():
             break
-        links, met = links.union(new), met.union(large.select("hub")).distinct()
+        met = met.union(large.select("hub")).distinct()
         inside = open_regions(texts, links, met, threshold)
     links = links.union(links_in_regions(inside, sets, threshold))
     groups = connected_components(links).withColumnRenamed("node", "first_id")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasweave.llm.linear import best_threshold, fit_logistic, predict_logistic
+from atlasweave.llm.row_map import map_rows
 from atlasweave.llm.sampling import bounded_sample
 from atlasweave.llm.words import NO_HASHES, hash_words
 from atlasweave.session import ship_package
@@ -123,8 +124,8 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, id_col: str = "doc_id"
             out.insert(0, "id", frame["id"].to_numpy())
             yield out
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(rows, f"id {kind}, " + ", ".join(f"{n} double" for n in names))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = map_rows(texts, rows, ", ".join(f"{n} double" for n in names))
     for category, threshold in zip(chain.categories, chain.thresholds, strict=True):
         found = found.withColumn(category, F.col(f"{category}_probability") >= threshold)
     return found.withColumnRenamed("id", id_col)
