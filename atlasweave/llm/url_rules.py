@@ -23,7 +23,9 @@ LINK_TAG = r"(?is)<(?:link|meta)\b[^>]*>"
 CANONICAL = r"(?is)\brel\s*=\s*[\"']?canonical\b"
 CANONICAL_TARGET = r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 REDIRECT = r"(?is)\bhttp-equiv\s*=\s*[\"']?refresh\b"
-REDIRECT_TARGET = r"(?is)\bcontent\s*=\s*[\"']?[^\"'>]*?url\s*=\s*([^\"'\s>]+)"
+REDIRECT_TARGET = r"(?is)\bcontent\s*=\s*[\"']?[^\"'>]*?url\s*=\s*[\"']?([^\"'\s>]+)"
+BASE_TARGET = r"(?is)<base\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
+SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:"
 
 
 class Rule(NamedTuple):
@@ -56,24 +58,47 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
+def without_dots(path: Column) -> Column:
+    """The path after taking the steps ``.`` (stay) and ``..`` (one up) in it."""
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+
+
 def _address(url: Column) -> Column:
     """What identifies a page on the web: host, path and query, without scheme and fragment."""
-    return F.concat(F.lit("//"), url_host(url), _part(url, 2), _part(url, 3))
+    return F.concat(F.lit("//"), url_host(url), without_dots(_part(url, 2)), _part(url, 3))
+
+
+def link_target(target: Column, base: Column) -> Column:
+    """The full URL of a link on a page with the URL ``base``; NULL when it names no other page."""
+    host = F.concat(F.lit("http://"), url_host(base))
+    folder = F.regexp_replace(F.concat(F.lit("/"), F.ltrim(url_path(base), F.lit("/"))), "[^/]*$", "")
+    return (
+        F.when((target == "") | target.startswith("#"), None)
+        .when(target.rlike(SCHEME + "//"), target)
+        .when(target.rlike(SCHEME), None)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(host, target))
+        .when(target.startswith("?"), F.concat(host, url_path(base), target))
+        .otherwise(F.concat(host, folder, target))
+    )
 
 
 def page_links(pages: DataFrame) -> DataFrame:
     """``url, html`` to pairs of addresses joined by a redirect or canonical link."""
-    tags = pages.where("url LIKE '%://%'").select("url", F.explode(F.regexp_extract_all("html", F.lit(LINK_TAG), F.lit(0))).alias("tag"))
+    base = F.coalesce(link_target(F.regexp_extract("html", BASE_TARGET, 1), F.col("url")), "url")
+    tags = pages.where("url LIKE '%://%'").select("url", base.alias("base"), F.explode(F.regexp_extract_all("html", F.lit(LINK_TAG), F.lit(0))).alias("tag"))
     target = F.when(F.col("tag").rlike(CANONICAL), F.regexp_extract("tag", CANONICAL_TARGET, 1)).when(
         F.col("tag").rlike(REDIRECT), F.regexp_extract("tag", REDIRECT_TARGET, 1)
     )
-    links = tags.select("url", F.replace(target, F.lit("&amp;"), F.lit("&")).alias("target")).where("target <> ''")
-    full = (
-        F.when(F.col("target").contains("://"), F.col("target"))
-        .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(F.lit("http://"), url_host(F.col("url")), "target"))
-    )
-    return links.select(_address(F.col("url")).alias("a"), _address(full).alias("b")).where("a <> b")
+    full = link_target(F.replace(target, F.lit("&amp;"), F.lit("&")), F.col("base"))
+    links = tags.select("url", full.alias("target")).where("target IS NOT NULL")
+    return links.select(_address(F.col("url")).alias("a"), _address(F.col("target")).alias("b")).where("a <> b")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -82,8 +107,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     Returns one row per input row: the id column, ``host``, ``path``, ``rule`` (the longest
     that fits, like ``example.com/en/``, else NULL) and ``verdict``: the rule's; without a
     rule "block" when an alias is blocked, else "allow". A URL that is NULL or has no
-    ``://`` has empty host and path and is allowed. Relative link targets other than
-    absolute paths are ignored. Other columns are ignored.
+    ``://`` has empty host and path and is allowed. Relative link targets start from the
+    page's ``base`` tag, else from its URL. Other columns are ignored.
     """
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     classes = stored(connected_components(page_links(pages)))

@@ -60,6 +60,29 @@ def test_block_reaches_aliases_and_allow_comes_first(spark):
     assert got[10] == ("sub.bad.org", "/yes/1", "bad.org/yes/", "allow")
 
 
+def test_relative_and_quoted_links_lead_to_aliases(spark):
+    def refresh(target):
+        return f'<meta http-equiv="refresh" content="0; url=\'{target}\'">'
+
+    pages = [
+        (1, "http://a.net/de/x.html", refresh("../es/y.html")),
+        (2, "http://a.net/de/x.html?v=2", '<link rel="canonical" href="./../es/./z.html#part">'),
+        (3, "http://b.net/de/x", '<base href="//a.net/es/"><link rel="canonical" href="w">'),
+        (4, "http://b.net", refresh("es/")),
+        (5, "http://b.net/q", refresh("mailto:someone")),
+        (6, "http://b.net/r", refresh("#top")),
+        (7, "http://b.net/s?go=1", refresh("?to=http://a.net/es/")),
+        (7, "http://b.net/s?go=1", refresh("?to=http://a.net/es/")),
+        (8, "http://b.net/a/b", refresh("../../../es/v")),
+    ]
+    schema = "page_id long, url string, html string, address string, own string"
+    rules = [Rule("block", "net", "/es/")]
+    got = judge_urls(spark.createDataFrame([(*p, "x", "y") for p in pages], schema), rules).collect()
+    assert sorted(r["page_id"] for r in got if r["verdict"] == "block") == [1, 2, 3, 4, 8]
+    assert len(got) == len(pages)
+    assert judge_urls(spark.createDataFrame([], schema), rules).count() == 0
+
+
 @pytest.mark.parametrize("votes,seats", [([53, 24, 23], 7), ([1, 1, 1], 2), ([0, 5], 3), ([0, 0], 3), ([1000, 1, 1, 1], 10)])
 def test_apportion_takes_the_highest_quotients(votes, seats):
     given = np.zeros(len(votes), int)
