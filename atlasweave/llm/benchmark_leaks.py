@@ -1,7 +1,8 @@
 """Benchmark passages in documents, found also when words were changed, added or lost.
 
 An item leaks when some stretch of a document turns into it by editing at most a fifth of
-its words. Letters and digits make up the words; case and punctuation do not count.
+its words; one under eight words leaks unchanged only. Letters and digits make up the
+words; case and punctuation do not count.
 
 1. Windows. So few edits leave many of the item's three-word runs intact. A window the size
    of the item is looked at only where the least possible number of such runs stand about
@@ -26,7 +27,8 @@ from atlasweave.session import ship_package
 WORD = re.compile(r"\w+")
 RUN = 3
 EDITED_SHARE = 0.2
-LEAST_WORDS = 8  # from here on a leak keeps at least one run of three words
+LEAST_WORDS = 5  # shorter ones are common phrases
+LEAST_EDITED = 8  # from here on an edited leak keeps at least one run of three words
 ITEMS_PER_PASS = 20_000
 
 
@@ -35,7 +37,8 @@ def passage_words(text: str | None) -> np.ndarray:
 
 
 def edits_allowed(size):
-    return np.floor(np.asarray(size) * EDITED_SHARE).astype(np.int64)
+    size = np.asarray(size)
+    return np.where(size < LEAST_EDITED, 0, np.floor(size * EDITED_SHARE)).astype(np.int64)
 
 
 def best_stretch(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -128,7 +131,7 @@ def benchmark_leaks(
 
     Returns one row per document and item: the two id columns, ``edits`` (words changed,
     added or lost), ``item_words``, and ``start`` and ``end`` of the passage in the
-    lower-cased text, in characters. Items under eight words are not looked for, and
+    lower-cased text, in characters. Items under five words are not looked for, and
     neither are texts or items that are NULL; an item without an id is ignored. Rows that
     repeat an item give its row once per distinct id. The benchmark is taken in blocks of
     about ITEMS_PER_PASS items with a pass over the documents for each, so it may be of any
