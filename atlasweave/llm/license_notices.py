@@ -1,7 +1,7 @@
 """Licence notices in documents, by a trained classifier and a comparison with templates.
 
-A text is read in paragraphs: its lines, and long lines in overlapping windows. Word and
-word-pair features of a paragraph go through a softmax regression over licence families, a
+A text is read in paragraphs, which end at lines without words, and long ones in
+overlapping windows, so a notice may be wrapped over lines. Word and word-pair features of a paragraph go through a softmax regression over licence families, a
 class of notices that name no family, and ordinary text. It is trained here on the notice
 templates below, cut, thinned out and set between words of the corpus. Its temperature is
 fitted on examples it has not seen, so that a probability means what it says. A family is
@@ -77,19 +77,26 @@ LEAST_SHARED = 0.6
 PARTLY_SHARED = 0.5
 
 
+def words_and_lines(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a text and the number of the line that each stands in."""
+    found = hash_words(TOKEN.findall((text or "").lower()))
+    breaks = found == LINE_END
+    return found[~breaks], np.cumsum(breaks)[~breaks]
+
+
 def tokens(text: str | None) -> np.ndarray:
-    return hash_words(TOKEN.findall((text or "").lower()))
+    return words_and_lines(text)[0]
 
 
-def paragraphs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and end token and line number of every paragraph."""
-    breaks = np.flatnonzero(words == LINE_END)
-    starts, ends = np.append(0, breaks + 1), np.append(breaks, len(words))
+def paragraphs(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end word of every window, given each word's line."""
+    starts = np.flatnonzero(np.diff(line, prepend=-2) > 1)
+    ends = np.append(starts[1:], len(line))
     pieces = np.maximum(1, -(-(ends - starts - WINDOW // 2) // (WINDOW // 2)))
-    line = np.repeat(np.arange(len(starts)), pieces)
-    place = np.arange(len(line)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    first = starts[line] + place * (WINDOW // 2)
-    return first, np.minimum(first + WINDOW, ends[line]), line
+    owner = np.repeat(np.arange(len(starts)), pieces)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    first = starts[owner] + place * (WINDOW // 2)
+    return first, np.minimum(first + WINDOW, ends[owner])
 
 
 WORDINGS = [tokens(t) for wordings in [*TEMPLATES.values(), UNNAMED] for t in wordings]
@@ -188,46 +195,59 @@ def train_classifier(corpus: list[str | None], rounds: int = 150) -> NoticeClass
 PAIRS = {family: [np.unique(shingles(tokens(t), 2)) for t in TEMPLATES.get(family, UNNAMED)] for family in FAMILIES}
 
 
-def shared_with_template(words: np.ndarray, family: str) -> float:
-    """Largest share of a template's word pairs that the paragraph has."""
+def shared_with_template(words: np.ndarray, family: str) -> tuple[float, int]:
+    """Largest share of a template's word pairs that the window has, and where they begin."""
     found = shingles(words, 2)
-    return max(float(np.isin(pairs, found).mean()) for pairs in PAIRS[family])
+    share, best = max(((float(np.isin(pairs, found).mean()), k) for k, pairs in enumerate(PAIRS[family])), key=lambda s: s[0])
+    return share, int(np.isin(found, PAIRS[family][best]).argmax())
 
 
 def notices(text: str | None, model: NoticeClassifier) -> list[tuple[str, int, float, float]]:
-    """Family, line, probability and share of the template; the best place of each family."""
-    words = tokens(text)
+    """Family, line, probability and share of the template; the best place of each family.
+
+    A notice that names no family counts unless its window overlaps that of one that does.
+    """
+    words, line = words_and_lines(text)
     if not len(words):
         return []
-    first, end, line = paragraphs(words)
+    first, end = paragraphs(line)
     chance = softmax(model.energies(words, first, end) / model.temperature)
-    best: dict[str, tuple[str, int, float, float]] = {}
+    found = []
     for p in np.flatnonzero(1 - chance[:, TEXT_CLASS] >= LEAST_PROBABILITY):
         k = int(chance[p, :TEXT_CLASS].argmax())
         family, sure = FAMILIES[k], float(chance[p, k])
-        shared = shared_with_template(words[first[p] : end[p]], family)
+        shared, at = shared_with_template(words[first[p] : end[p]], family)
         if shared <= PARTLY_SHARED:
             continue
         if sure < LEAST_PROBABILITY or shared < LEAST_SHARED:
             family, sure = UNKNOWN, float(1 - chance[p, TEXT_CLASS])
+        found.append((p, (family, int(line[first[p] + at]), sure, shared)))
+    named = np.array([p for p, notice in found if notice[0] != UNKNOWN], int)
+    best: dict[str, tuple[str, int, float, float]] = {}
+    for p, notice in found:
+        family, _, sure, shared = notice
+        if family == UNKNOWN and ((first[named] < end[p]) & (end[named] > first[p])).any():
+            continue
         if family not in best or (shared, sure) > (best[family][3], best[family][2]):
-            best[family] = (family, int(line[p]), sure, shared)
-    if len(best) > 1:
-        best.pop(UNKNOWN, None)  # a window that holds only part of a notice named elsewhere
+            best[family] = notice
     return [best[f] for f in sorted(best)]
 
 
-def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 500) -> DataFrame:
+def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 500, sample_chars: int = 2000) -> DataFrame:
     """Find the licence notices in every document.
 
-    Ordinary text is learned from the start of at most ``sample`` texts.
+    Ordinary text is learned from ``sample_chars`` characters, drawn from anywhere in the
+    text, of at most ``sample`` texts.
     Returns one row per document and licence family found: the id column, ``license`` (an
-    SPDX name or "unknown"), ``line`` (from 0), ``probability`` and ``template_share``. A
-    document without a notice, or with a NULL text, has no row. Other columns are ignored.
+    SPDX name or "unknown"), ``line`` (where its wording begins, from 0), ``probability`` and ``template_share``. A
+    document without a notice, or with a NULL text, has no row. Repeated rows are judged each
+    on its own. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    ordinary = bounded_sample(texts.select("id", F.substring("text", 1, 2000).alias("text")), sample, "id").orderBy("id", "text")
+    start = F.pmod(F.xxhash64("id", "text"), F.greatest(F.char_length("text") - sample_chars, F.lit(0)) + 1) + 1
+    piece = F.substring("text", start.cast("int"), F.lit(sample_chars))
+    ordinary = bounded_sample(texts.select("id", piece.alias("text")), sample, "id").orderBy("id", "text")
     model = train_classifier([r["text"] for r in ordinary.collect()])
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
