@@ -1,12 +1,13 @@
 """Licence notices in documents, by a trained classifier and a comparison with templates.
 
-A text is read in paragraphs, which end at lines without words, and long ones in
-overlapping windows, so a notice may be wrapped over lines. Word and word-pair features of a paragraph go through a softmax regression over licence families, a
+A text is read line by line and in paragraphs, which end at lines without words, so a
+notice may be wrapped over lines; long ones are read in overlapping windows. Word and
+word-pair features of a window go through a softmax regression over licence families, a
 class of notices that name no family, and ordinary text. It is trained here on the notice
 templates below, cut, thinned out and set between words of the corpus. Its temperature is
 fitted on examples it has not seen, so that a probability means what it says. A family is
 reported when it is probable and most word pairs of one of its templates stand in the
-paragraph. Where the family is unsure or only part of the wording is there, and for notices
+window. Where the family is unsure or only part of the wording is there, and for notices
 that name no licence, the report says "unknown".
 """
 
@@ -88,10 +89,16 @@ def tokens(text: str | None) -> np.ndarray:
     return words_and_lines(text)[0]
 
 
-def paragraphs(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and end word of every window, given each word's line."""
-    starts = np.flatnonzero(np.diff(line, prepend=-2) > 1)
-    ends = np.append(starts[1:], len(line))
+def windows(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end word of the windows over all lines and paragraphs, given each word's line."""
+    step = np.diff(line, prepend=-2)
+    both = np.concatenate([np.stack(pieces_between(np.flatnonzero(step > gap), len(line)), axis=1) for gap in (0, 1)])
+    return tuple(np.unique(both, axis=0).T)
+
+
+def pieces_between(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and end word of overlapping pieces of the stretches that begin at ``starts``."""
+    ends = np.append(starts[1:], size)
     pieces = np.maximum(1, -(-(ends - starts - WINDOW // 2) // (WINDOW // 2)))
     owner = np.repeat(np.arange(len(starts)), pieces)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -210,7 +217,7 @@ def notices(text: str | None, model: NoticeClassifier) -> list[tuple[str, int, f
     words, line = words_and_lines(text)
     if not len(words):
         return []
-    first, end = paragraphs(line)
+    first, end = windows(line)
     chance = softmax(model.energies(words, first, end) / model.temperature)
     found = []
     for p in np.flatnonzero(1 - chance[:, TEXT_CLASS] >= LEAST_PROBABILITY):
