@@ -1,10 +1,14 @@
 """Scoring documents by a class-factored maximum-entropy language model.
 
 The probability of a word is that of its class, given the words before, times that of the
-word within its class. Classes are a fixed function of a word's ending, so the first factor
-is a softmax over few classes; its features are the class before, the one before that (a
-skip), both together and none, hashed into a fixed number of weight rows. The second factor
-comes from word counts over the whole corpus.
+word within its class, given the same words. Classes are a fixed function of a word's
+ending. Both factors are softmaxes over hashed features of the preceding words: the word
+before, the one before that (a skip), both together, the class before, both classes, and
+none. The classes speak where the words are rare.
+
+Within a class, a word's energy is the logarithm of its frequency plus the weights of its
+group, one of GROUPS given by its hash. The softmax over all words of the class then needs
+only the groups' summed frequencies, however many words the class has.
 
 The texts are read once, in batches of about BATCH_WORDS words, and stored as positions in
 the batch's list of distinct words. The lists, not the texts, meet the counts: they are cut
@@ -15,24 +19,32 @@ batch. A frequent word costs one entry per batch, however often it occurs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atlasweave.llm.partial_sums import summed_rows
 from atlasweave.llm.storage import stored
-from atlasweave.llm.words import hash_words, mix, split_words
+from atlasweave.llm.words import ODD, hash_words, mix, split_words
 
 CLASSES = 64
+GROUPS = 64  # of the words of a class; as many as classes, so both factors share a table
 END = np.uint64(1)
 END_CLASS = CLASSES - 1
 BATCH_WORDS = 1_000_000
 CHARS_PER_BUCKET = 16_000_000
-WEIGHT_ROWS = 8192
-ROUNDS = 20
+FACTORS = 1 + CLASSES  # the class, and the word within each class
+WEIGHT_ROWS = 16_384
+ROUNDS = 6
+CHUNK = 2048  # words whose weights are added up at a time
+LARGEST = 14  # weight; the sum of six has an exponential in single precision
 SMOOTHING = 0.1
+CAUTION = 5  # occurrences that a feature needs before it counts for much
 
 
 def word_classes(words: list[bytes]) -> np.ndarray:
@@ -41,33 +53,55 @@ def word_classes(words: list[bytes]) -> np.ndarray:
     return (mix(np.array([int.from_bytes(e) for e in endings], np.uint64)) % np.uint64(END_CLASS)).astype(np.uint8)
 
 
-def contexts(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each word the two classes before it in its text, as one number; END for none."""
+def word_groups(hashes: np.ndarray) -> np.ndarray:
+    """Group of each word within its class."""
+    return (mix(hashes) % np.uint64(GROUPS)).astype(np.uint8)
+
+
+def preceding(values: np.ndarray, sizes: np.ndarray, none: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each word the value of the word before it in its text, and of the one before that."""
     starts = np.cumsum(sizes) - sizes
-    one, two = (np.concatenate([np.full(k, END_CLASS), classes[:-k].astype(np.int64)])[: len(classes)] for k in (1, 2))
-    one[starts] = END_CLASS
-    two[starts] = END_CLASS
-    two[starts[sizes > 1] + 1] = END_CLASS
-    return two * CLASSES + one
+    one, two = (np.concatenate([np.full(k, none, values.dtype), values[:-k]])[: len(values)] for k in (1, 2))
+    one[starts] = none
+    two[starts] = none
+    two[starts[sizes > 1] + 1] = none
+    return one, two
+
+
+def contexts(hashes: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each word a hash per feature: the word before, the one before that, both, the class before, both classes."""
+    one, two = preceding(hashes, sizes, END)
+    near, far = (c.astype(np.uint64) for c in preceding(classes, sizes, END_CLASS))
+    features = (one, two, mix(one * ODD) + two, near, CLASSES + CLASSES * near + far)
+    return np.stack([mix(f * ODD + np.uint64(k)) for k, f in enumerate(features)])
+
+
+def feature_rows(context: np.ndarray, factor: np.ndarray | int) -> list[np.ndarray]:
+    """Weight rows of each context: none, then one per hash.
+
+    ``factor`` is 0 for the choice of the class, and 1 plus the class for that of the word.
+    """
+    salt = np.asarray(factor).astype(np.uint64) * ODD
+    hashed = (FACTORS + (mix(h + salt) % np.uint64(WEIGHT_ROWS - FACTORS)).astype(np.int64) for h in context)
+    return [np.broadcast_to(factor, context.shape[1]).astype(np.int64), *hashed]
 
 
 def parsed_texts(docs: DataFrame, buckets: int) -> DataFrame:
-    """``id, text, train`` to three kinds of rows.
+    """``id, text, train`` to two kinds of rows.
 
-    Per batch one ``text`` row (ids, words per text, each word's place in the batch's
-    sorted list of distinct words, classes of the list) and a ``words`` row per bucket (its
-    part of the list, with counts over training texts); per task one ``classes`` row of
-    class counts by context.
+    Per batch one ``text`` row (ids, words per text, whether it trains, each word's place in
+    the batch's sorted list of distinct words, hashes and classes of the list) and a
+    ``words`` row per bucket (its part of the list, with counts over training texts).
     """
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"""kind string, batch string, ids array<{kind}>, sizes array<long>, places binary, classes binary,
-        bucket long, first long, hashes binary, counts binary, followed array<long>"""
-    columns = ["kind", "batch", "ids", "sizes", "places", "classes", "bucket", "first", "hashes", "counts", "followed"]
+    schema = f"""kind string, batch string, ids array<{kind}>, sizes array<long>, trains binary, places binary, classes binary,
+        bucket long, first long, hashes binary, counts binary"""
+    columns = ["kind", "batch", "ids", "sizes", "trains", "places", "classes", "bucket", "first", "hashes", "counts"]
 
     def frame_of(*rows: dict) -> pd.DataFrame:
         return pd.DataFrame([dict.fromkeys(columns) | row for row in rows])
 
-    def batch_rows(name: str, ids: list, words: list[list[bytes]], train: list[bool], seen: np.ndarray) -> Iterator[pd.DataFrame]:
+    def batch_rows(name: str, ids: list, words: list[list[bytes]], train: list[bool]) -> Iterator[pd.DataFrame]:
         sizes = np.array([len(w) + 1 for w in words])
         flat = [w for text in words for w in text]
         hashes = np.full(sizes.sum(), END)
@@ -82,9 +116,10 @@ def parsed_texts(docs: DataFrame, buckets: int) -> DataFrame:
             of_list[real] = word_classes([flat[p] for p in position[at[real]]])
         learned = np.repeat(np.array(train, bool), sizes)
         counts = np.bincount(places[learned], minlength=len(distinct))
-        followed = contexts(of_list[places], sizes) * CLASSES + of_list[places]
-        seen += np.bincount(followed[learned], minlength=CLASSES**3)
-        yield frame_of({"kind": "text", "batch": name, "ids": ids, "sizes": sizes, "places": places.astype(np.uint32).tobytes(), "classes": of_list.tobytes()})
+        yield frame_of({
+            "kind": "text", "batch": name, "ids": ids, "sizes": sizes, "trains": np.array(train, bool).tobytes(),
+            "places": places.astype(np.uint32).tobytes(), "hashes": distinct.tobytes(), "classes": of_list.tobytes(),
+        })
         bucket = ((distinct >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)  # in the order of the hashes
         parts = []
         for b, first, n in zip(*np.unique(bucket, return_index=True, return_counts=True), strict=True):
@@ -96,7 +131,6 @@ def parsed_texts(docs: DataFrame, buckets: int) -> DataFrame:
         yield frame_of(*parts)
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(CLASSES**3, np.int64)
         task, n, held = TaskContext.get().partitionId(), 0, ([], [], [])
         total = 0
         for frame in frames:
@@ -106,11 +140,10 @@ def parsed_texts(docs: DataFrame, buckets: int) -> DataFrame:
                     values.append(value)
                 total += len(words) + 1
                 if total >= BATCH_WORDS:
-                    yield from batch_rows(f"{task}-{n}", *held, seen)
+                    yield from batch_rows(f"{task}-{n}", *held)
                     n, held, total = n + 1, ([], [], []), 0
         if total:
-            yield from batch_rows(f"{task}-{n}", *held, seen)
-            yield frame_of({"kind": "classes", "followed": seen})
+            yield from batch_rows(f"{task}-{n}", *held)
 
     return docs.mapInPandas(rows, schema)
 
@@ -118,7 +151,7 @@ def parsed_texts(docs: DataFrame, buckets: int) -> DataFrame:
 def counted_words(parsed: DataFrame) -> DataFrame:
     """Answer every batch with the corpus counts of its distinct words.
 
-    The first answer of a bucket also carries the bucket's words and distinct words per class.
+    The first answer of a bucket also carries its words and distinct words per class and group.
     """
 
     def count(frame: pd.DataFrame) -> pd.DataFrame:
@@ -126,16 +159,16 @@ def counted_words(parsed: DataFrame) -> DataFrame:
         distinct, at, places = np.unique(np.frombuffer(b"".join(frame["hashes"]), np.uint64), return_index=True, return_inverse=True)
         counts = np.zeros(len(distinct), np.int64)
         np.add.at(counts, places, np.frombuffer(b"".join(frame["counts"]), np.int64))
-        classes = np.frombuffer(b"".join(frame["classes"]), np.uint8)[at]
+        cells = np.frombuffer(b"".join(frame["classes"]), np.uint8)[at].astype(np.int64) * GROUPS + word_groups(distinct)
         answers = np.split(counts[places], np.cumsum(lengths)[:-1])
         out = pd.DataFrame({"batch": frame["batch"], "first": frame["first"], "counts": [a.tobytes() for a in answers]})
-        out["class_words"] = [np.bincount(classes, counts, CLASSES).astype(np.int64)] + [None] * (len(out) - 1)
-        out["class_distinct"] = [np.bincount(classes[counts > 0], minlength=CLASSES)] + [None] * (len(out) - 1)
+        out["group_words"] = [np.bincount(cells, counts, CLASSES * GROUPS).astype(np.int64)] + [None] * (len(out) - 1)
+        out["group_distinct"] = [np.bincount(cells[counts > 0], minlength=CLASSES * GROUPS)] + [None] * (len(out) - 1)
         return out
 
     words = parsed.where("kind = 'words'").select("batch", "bucket", "first", "hashes", "counts", "classes")
     return words.groupBy("bucket").applyInPandas(
-        count, "batch string, first long, counts binary, class_words array<long>, class_distinct array<long>"
+        count, "batch string, first long, counts binary, group_words array<long>, group_distinct array<long>"
     )
 
 
@@ -148,53 +181,98 @@ def sum_arrays(df: DataFrame, column: str, length: int) -> np.ndarray:
     return total
 
 
-def feature_rows(context: np.ndarray) -> np.ndarray:
-    """Weight rows of each context: none, class before, class before that, both."""
-    one, two = context % CLASSES, context // CLASSES
-    parts = np.stack([np.zeros_like(one), 1 + one, 1_000 + two, 10_000 + context], axis=1).astype(np.uint64)
-    return (mix(parts) % np.uint64(WEIGHT_ROWS)).astype(np.int64)
+def energies(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+    """Logarithm of every outcome's probability but for a constant, for each set of weight rows."""
+    energy, more = weights.take(rows[0], axis=0), np.empty((len(rows[0]), weights.shape[1]), weights.dtype)
+    for r in rows[1:]:
+        energy += weights.take(r, axis=0, out=more, mode="clip")  # "clip" writes to ``out`` directly; no row lies outside
+    return energy
 
 
-def class_log_probabilities(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
-    energy = weights[feature_rows(context)].sum(axis=1)
-    energy -= energy.max(axis=1, keepdims=True)
-    return energy - np.log(np.exp(energy).sum(axis=1, keepdims=True))
+def log_probabilities(weights: np.ndarray, rows: list[np.ndarray], outcome: np.ndarray) -> np.ndarray:
+    energy = energies(weights, rows)
+    chosen = energy[np.arange(len(outcome)), outcome]
+    return chosen - np.log(np.exp(energy, out=energy) @ np.ones(energy.shape[1], energy.dtype))
 
 
-def train_classes(parsed: DataFrame) -> np.ndarray:
-    """Fit the softmax over classes; returns log probabilities, a row per context.
+def drawn_outcomes(weights: np.ndarray, rows: list[np.ndarray], draws: np.random.Generator) -> np.ndarray:
+    """An outcome for each set of weight rows, drawn by the model's probabilities."""
+    reached = energies(weights, rows)
+    reached = np.cumsum(np.exp(reached, out=reached), axis=1, out=reached)
+    goal = draws.random(len(reached), np.float32) * reached[:, -1]
+    reached[:, -1] = np.inf  # rounding may put the goal at the end
+    return (reached > goal[:, None]).argmax(axis=1)
 
-    The class counts by context are all that the likelihood depends on, so the updates run
-    over them: in every round each task sends the gradient of its contexts, scaled by how
-    often its features fire.
-    """
-    followed = parsed.where("kind = 'classes'").select(F.posexplode("followed").alias("at", "n")).where("n > 0")
-    cells = followed.groupBy(F.expr(f"at div {CLASSES}").alias("context"), (F.col("at") % CLASSES).alias("class")).agg(F.sum("n").alias("n"))
-    cells = stored(cells.repartition("context"))
-    weights = np.zeros((WEIGHT_ROWS, CLASSES))
 
-    def gradient(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, expected = np.zeros_like(weights), np.zeros_like(weights)
-        for frame in frames:
-            context, row = np.unique(frame["context"].to_numpy(), return_inverse=True)
-            counts = np.zeros((len(context), CLASSES))
-            np.add.at(counts, (row, frame["class"].to_numpy()), frame["n"].to_numpy())
-            guess = np.exp(class_log_probabilities(weights, context)) * counts.sum(axis=1, keepdims=True)
-            for rows in feature_rows(context).T:
-                np.add.at(seen, rows, counts)
-                np.add.at(expected, rows, guess)
-        used = np.flatnonzero(expected.any(axis=1))
-        if len(used):
-            yield pd.DataFrame({"row": used, "seen": list(seen[used]), "expected": list(expected[used])})
-
-    for _ in range(ROUNDS):
-        seen, expected = np.zeros_like(weights), np.zeros_like(weights)
-        parts = cells.mapInPandas(gradient, "row long, seen array<double>, expected array<double>")
-        for row, s, e in parts.toPandas().itertuples(index=False):
-            seen[row] += s
-            expected[row] += e
-        weights = weights + (seen - expected) / (np.maximum(seen, expected) + 1) / 2
-    return class_log_probabilities(weights, np.arange(CLASSES**2))
+def choices(context: np.ndarray, classes: np.ndarray, groups: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray]]:
+    """Both choices behind every word, the class and the group, in chunks: words, weight rows and outcomes."""
+    for start in range(0, len(classes), CHUNK):
+        part = slice(start, start + CHUNK)
+        yield part, feature_rows(context[:, part], 0), classes[part]
+        yield part, feature_rows(context[:, part], 1 + classes[part].astype(np.int64)), groups[part]
+
+
+def train_weights(parsed: DataFrame) -> np.ndarray:
+    """Fit both softmaxes to the training texts; returns the weights, a row per feature.
+
+    The first pass counts how often each outcome follows each feature. How far that is from
+    what the outcome's overall share lets expect gives the weights to start from. Every
+    further round corrects them by the gradient over its part of the texts, so that each
+    text corrects them once. The gradient is what follows each feature in the texts less
+    what the model lets follow, for which one outcome per word is drawn from it.
+    """
+    spark = parsed.sparkSession
+    texts = parsed.where("kind = 'text'").select("sizes", "trains", "places", "hashes", "classes")
+    texts = texts.coalesce(spark.sparkContext.defaultParallelism)  # each task sends a table of weights
+    shape = (WEIGHT_ROWS, CLASSES)
+
+    def training_words(batch: pa.RecordBatch, turn: int | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for sizes, trains, places, hashes, classes in zip(*(batch.column(k) for k in range(5)), strict=True):
+            sizes = sizes.values.to_numpy()
+            chosen = np.frombuffer(trains.as_py(), bool).copy()
+            if turn is not None:
+                chosen &= np.arange(len(sizes)) % ROUNDS == turn
+            places = np.frombuffer(places.as_py(), np.uint32)[np.repeat(chosen, sizes)]
+            if len(places):
+                hashes = np.frombuffer(hashes.as_py(), np.uint64)
+                classes = np.frombuffer(classes.as_py(), np.uint8)
+                classes = classes[places]
+                yield contexts(hashes[places], classes, sizes[chosen]), classes, word_groups(hashes)[places]
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        total = np.zeros((WEIGHT_ROWS, CLASSES + FACTORS), np.int64)
+        for words in training_words(batch, None):
+            for _, rows, outcome in choices(*words):
+                for r in rows:
+                    np.add.at(total.reshape(-1), r * total.shape[1] + outcome, 1)
+                    np.add.at(total.reshape(-1), r * total.shape[1] + CLASSES + rows[0], 1)
+        return total.reshape(CLASSES, -1)
+
+    def gradient(batch: pa.RecordBatch, weights: np.ndarray, turn: int) -> np.ndarray:
+        total, draws = np.zeros(WEIGHT_ROWS * CLASSES, np.int64), np.random.default_rng(turn)
+        for words in training_words(batch, turn):
+            for _, rows, outcome in choices(*words):
+                drawn = drawn_outcomes(weights, rows, draws)
+                for r in rows:
+                    np.add.at(total, r * CLASSES + outcome, 1)
+                    np.add.at(total, r * CLASSES + drawn, -1)
+        return total.reshape(CLASSES, -1)
+
+    counts = summed_rows(texts, count, "long")
+    if counts is None:
+        return np.zeros(shape, np.float32)
+    seen, factors = np.split(counts.reshape(WEIGHT_ROWS, -1).astype(np.float64), [CLASSES], axis=1)
+    usual = seen[:FACTORS] + SMOOTHING
+    usual /= usual.sum(axis=1, keepdims=True)
+    expected = factors @ usual
+    weights = np.log((seen + CAUTION) / (expected + CAUTION)) / 4  # the features of a word overlap
+    weights[:FACTORS] = np.log(usual)
+    np.clip(weights, -LARGEST, LARGEST, out=weights)
+    for turn in range(ROUNDS):
+        step = summed_rows(texts, partial(gradient, weights=weights.astype(np.float32), turn=turn), "long")
+        weights += step.reshape(shape) / (np.maximum(seen, expected) / ROUNDS + CAUTION) / 4
+        np.clip(weights, -LARGEST, LARGEST, out=weights)
+    return weights.astype(np.float32)
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -212,8 +290,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     chars = texts.agg(F.sum(F.char_length("text"))).first()[0] or 0
     parsed = stored(parsed_texts(texts, chars // CHARS_PER_BUCKET + 1))
     answers = stored(counted_words(parsed))
-    words, distinct = (sum_arrays(answers, c, CLASSES) for c in ("class_words", "class_distinct"))
-    of_class = train_classes(parsed) / np.log(10)
+    words, distinct = (sum_arrays(answers, c, CLASSES * GROUPS) for c in ("group_words", "group_distinct"))
+    weights = train_weights(parsed)
     within = np.log10(words + SMOOTHING * (distinct + 1))
     tokens, base = int(words.sum()), np.log10(words.sum() + SMOOTHING * (distinct.sum() + 1))
 
@@ -223,10 +301,13 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         counts = np.frombuffer(b"".join(parts["counts"]), np.int64)
         places, sizes = np.frombuffer(text["places"], np.uint32), np.asarray(text["sizes"])
         starts = np.cumsum(sizes) - sizes
-        classes = np.frombuffer(text["classes"], np.uint8)[places]
+        hashes, classes = np.frombuffer(text["hashes"], np.uint64), np.frombuffer(text["classes"], np.uint8)[places]
+        groups = word_groups(hashes)[places]
         known = counts[places]
         frequency = np.log10(known + SMOOTHING)
-        model = frequency - within[classes] + of_class[contexts(classes, sizes), classes]
+        model = frequency - within[classes.astype(np.int64) * GROUPS + groups]
+        for part, rows, outcome in choices(contexts(hashes[places], classes, sizes), classes, groups):
+            model[part] += log_probabilities(weights, rows, outcome) / np.log(10)
         return pd.DataFrame(
             {
                 "id": text["ids"],
@@ -238,7 +319,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
             }
         )
 
-    stream = parsed.where("kind = 'text'").select("batch", "ids", "sizes", "places", "classes")
+    stream = parsed.where("kind = 'text'").select("batch", "ids", "sizes", "places", "hashes", "classes")
     joined = stream.unionByName(answers.select("batch", "first", "counts"), allowMissingColumns=True)
     scored = joined.groupBy("batch").applyInPandas(
         score, "id string, n_tokens long, n_known long, train_tokens long, base_score double, score double"

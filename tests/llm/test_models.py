@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -109,6 +110,16 @@ def test_language_model_scores(spark):
     assert score_texts(frame(spark, []), F.lit(True)).count() == 0
 
 
+def test_language_model_learns_which_word_follows(spark):
+    pairs = [("bolan", "miran"), ("teran", "kusan"), ("sovan", "ludan")]  # made up; one class, as their endings agree
+    pick = random.Random(5)
+    rows = [(k, " ".join(w for _ in range(20) for w in pick.choice(pairs))) for k in range(300)]
+    rows += [(900, " ".join(w for p in pairs for w in p)), (901, "bolan kusan teran ludan sovan miran")]
+    got = by_id(score_texts(frame(spark, rows), F.col("doc_id") < 900))
+    assert math.isclose(got[900][3], got[901][3], rel_tol=1e-9)  # the same words
+    assert got[900][4] > got[901][4] + 1
+
+
 def test_license_notices(spark):
     plain = [(k, " ".join(words(k, 60))) for k in range(200)]
     rows = [
