@@ -113,6 +113,23 @@ def domain(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {**levels, "road": road}
 
 
+def domain_attributes(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The eight domain tables without geometries, for jobs that write none.
+
+    Containment is tested as for :func:`domain`; the areas and lines just do not travel on
+    with the rows.
+    """
+
+    def make() -> dict[str, DataFrame]:
+        own = units(spark, folder)
+        bare = own.withColumn("geom", F.lit(None).cast(own.schema["geom"].dataType))
+        levels = hierarchy.build_levels(bare, "first", materialize=lambda _n, df: stored(df), links=unit_links(spark, folder))
+        road = hierarchy.attach_roads(roads(spark, folder), levels, "first", index=unit_index(spark, folder))
+        return {**{n: df.drop("geom") for n, df in levels.items()}, "road": stored(road.drop("geom"))}
+
+    return _memo(spark, folder, "domain_attributes", make, reads=("osm_boundaries", "osm_roads"))
+
+
 def domain_address(spark: SparkSession, folder: str) -> DataFrame:
     return addresses.address_units(domain_levels(spark, folder))
 
@@ -524,7 +541,7 @@ def q_upsert_elements(spark: SparkSession, folder: str, cut: str = "2024-01-01 0
 def q_build_graph(spark: SparkSession, folder: str) -> DataFrame:
     from atlasweave.plans.graph_job import build_graph
 
-    return build_graph(spark, domain(spark, folder), fresh_workspace(spark, "graph"))
+    return build_graph(spark, domain_attributes(spark, folder), fresh_workspace(spark, "graph"))
 
 
 def q_write_graph_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -532,7 +549,7 @@ def q_write_graph_csv(spark: SparkSession, folder: str) -> DataFrame:
     from atlasweave.sources.graph_csv import count_data_rows, write_graph_csv
 
     out = fresh_workspace(spark, "graph_csv")
-    write_graph_csv(export_frames(domain(spark, folder)), out)
+    write_graph_csv(export_frames(domain_attributes(spark, folder)), out)
     return count_data_rows(spark, out)
 
 
@@ -541,7 +558,7 @@ def q_read_graph_csv(spark: SparkSession, folder: str) -> DataFrame:
     from atlasweave.sources.graph_csv import read_admin_nodes, write_graph_csv
 
     out = fresh_workspace(spark, "graph_csv")
-    write_graph_csv(export_frames(domain(spark, folder)), out)
+    write_graph_csv(export_frames(domain_attributes(spark, folder)), out)
     return read_admin_nodes(spark, out)
 
 

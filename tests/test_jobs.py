@@ -57,6 +57,13 @@ def test_csv_export_reads_back(spark, folder, scratch):
     assert _same(got, want)
 
 
+def test_graph_export_leaves_geometries_behind(spark, folder):
+    tables = Q.domain_attributes(spark, folder)
+    assert not any("geom" in df.columns for df in tables.values())
+    got, want = export_frames(tables), export_frames(Q.domain(spark, folder))
+    assert all(_same(got[name], want[name]) for name in want)
+
+
 def test_containment_plans_use_hash_joins(spark, folder):
     plan = Q.q_containment_join(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
