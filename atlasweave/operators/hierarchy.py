@@ -252,7 +252,7 @@ def build_levels(
     return out
 
 
-def _named_rows(roads: DataFrame) -> DataFrame:
+def named_rows(roads: DataFrame) -> DataFrame:
     """:func:`named_roads` with its repeated rows."""
     return roads.where(F.col("highway").isNotNull() & (F.col("name").isNotNull() | F.col("ref").isNotNull())).select(
         "id",
@@ -268,7 +268,7 @@ def named_roads(roads: DataFrame) -> DataFrame:
 
     The test uses raw values, so a blank name passes and is stored as ''.
     """
-    return _named_rows(roads).dropDuplicates(["id"])
+    return named_rows(roads).dropDuplicates(["id"])
 
 
 def road_anchors(roads: DataFrame, fraction: float = 0.5) -> DataFrame:
@@ -340,7 +340,7 @@ def attach_roads(
     NULL ids. The geometry is shuffled once: repeated rows are dropped where the join has
     brought the rows of an id together.
     """
-    rows = _named_rows(roads)
+    rows = named_rows(roads)
     pairs = road_unit_pairs(rows, levels, fraction, index)
     specs = [s for s in reversed(LEVELS)]
     if on_ambiguous == "first":

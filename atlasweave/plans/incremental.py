@@ -2,7 +2,8 @@
 
 A rebuild's costly part is geometric: which units contain each unit's anchor (the unit
 links) and which units contain each road's midpoint (the road pairs). Both are kept in a
-state folder with the raw rows they were computed from. On the next run:
+state folder with the rows they were computed from; of a road's line, which takes most of
+the room, the state holds the midpoint and a print. On the next run:
 
 - changed units are the ids whose level, name or geometry differ (added and removed
   included); their old and new bounding boxes mark where containment may have changed;
@@ -20,17 +21,16 @@ before or after. The result equals a full rebuild of the new tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlasweave.functions.geometry import bbox
+from atlasweave.functions.geometry import bbox, line_anchor
 from atlasweave.operators.hierarchy import (
     LEVELS,
     build_levels,
     distinct_units,
     level_memberships,
-    named_roads,
-    road_anchors,
+    named_rows,
     unit_index,
     unit_links,
 )
@@ -43,14 +43,31 @@ from atlasweave.sources.tables import stored
 STATE_TABLES = ("units", "roads", "links", "road_pairs")
 
 
-def _road_table(named: DataFrame, pairs: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
-    """Named roads with, per level, the smallest id of that level's rows containing the midpoint."""
+def _print(geom: str) -> Column:
+    """128 bits that stand for a geometry when versions are compared, its rings' lengths included."""
+    lengths = F.transform(F.col(geom)["parts"], lambda part: F.transform(part, F.size))
+    parts = F.transform(F.col(geom)["parts"], F.size)
+    return F.struct(F.xxhash64(geom, lengths, parts).alias("a"), F.xxhash64(F.lit(1), geom, lengths, parts).alias("b"))
+
+
+def _road_keys(rows: DataFrame) -> DataFrame:
+    """Named roads, one row per id, with the midpoint and a print of the line in place of the line."""
+    return rows.select(
+        "id", "name", "ref", "highway", _print("geom").alias("line"), line_anchor("geom", 0.5).alias("middle")
+    ).dropDuplicates(["id"])
+
+
+def _road_table(rows: DataFrame, pairs: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
+    """Named roads with, per level, the smallest id of that level's rows containing the midpoint.
+
+    Repeated rows are dropped where the join has brought the rows of an id together.
+    """
     hits = pairs.join(level_memberships(levels), "unit_id")
     specs = list(reversed(LEVELS))
     per_road = hits.groupBy("road_id").agg(
         *[F.min(F.when(F.col("unit_level") == s.level, F.col("unit_id"))).alias(s.id_column) for s in specs]
     )
-    return named.join(per_road.withColumnRenamed("road_id", "id"), "id", "left").select(
+    return rows.join(per_road.withColumnRenamed("road_id", "id"), "id", "left").dropDuplicates(["id"]).select(
         "id", "name", "ref", "highway", "geom", *[s.id_column for s in specs]
     )
 
@@ -62,13 +79,13 @@ def _levels(units: DataFrame, links: DataFrame) -> dict[str, DataFrame]:
 def full_build(spark: SparkSession, boundaries: DataFrame, roads: DataFrame, state: str, target: str) -> DataFrame:
     """A complete rebuild that also stores the state an incremental run starts from."""
     units = stored(distinct_units(boundaries))
-    named = stored(named_roads(roads))
+    named = stored(_road_keys(named_rows(roads)))
     index = unit_index(units)
     links = stored(unit_links(units, index))
-    anchors = road_anchors(named).withColumnRenamed("id", "road_id")
+    anchors = named.select(F.col("id").alias("road_id"), "middle.x", "middle.y")
     pairs = stored(containment_pairs(anchors, index, ["road_id"], ["unit_id"]))
     levels = _levels(units, links)
-    written = publish_domain(spark, {**levels, "road": stored(_road_table(named, pairs, levels))}, target)
+    written = publish_domain(spark, {**levels, "road": stored(_road_table(named_rows(roads), pairs, levels))}, target)
     commit_tables(spark, state, dict(zip(STATE_TABLES, (units, named, links, pairs), strict=True)))
     return table_sizes(written)
 
@@ -113,9 +130,12 @@ def incremental_rebuild(
     old_units, old_roads, old_links, old_pairs = (read_tables(spark, state)[t] for t in STATE_TABLES)
 
     units = stored(distinct_units(boundaries))
-    named = stored(named_roads(roads))
-    changed_units = stored(_changed(old_units, units, ["hierarchy_level", "name", "geom"]))
-    changed_roads = stored(_changed(old_roads, named, ["name", "ref", "highway", "geom"]))
+    named = stored(_road_keys(named_rows(roads)))
+    if "geom" in old_roads.columns:  # states once held the lines themselves
+        old_roads = _road_keys(old_roads)
+    old_areas, areas = (u.select("id", "hierarchy_level", "name", _print("geom").alias("area")) for u in (old_units, units))
+    changed_units = stored(_changed(old_areas, areas, ["hierarchy_level", "name", "area"]))
+    changed_roads = stored(_changed(old_roads, named, ["name", "ref", "highway", "line"]))
 
     moved = old_units.join(changed_units, "id", "left_semi").select("geom").unionByName(
         units.join(changed_units, "id", "left_semi").select("geom")
@@ -124,8 +144,7 @@ def incremental_rebuild(
 
     unit_pts = units.select("id", F.col("ax").alias("x"), F.col("ay").alias("y"))
     touched_units = stored(_in_boxes(unit_pts, "id", boxes).unionByName(changed_units).distinct())
-    anchors = stored(road_anchors(named))
-    road_pts = anchors.select(F.col("id").alias("road_id"), "x", "y")
+    road_pts = named.select(F.col("id").alias("road_id"), "middle.x", "middle.y")
     touched_roads = stored(
         _in_boxes(road_pts, "road_id", boxes)
         .unionByName(changed_roads.select(F.col("id").alias("road_id")))
@@ -150,7 +169,7 @@ def incremental_rebuild(
     )
 
     levels = _levels(units, links)
-    written = publish_domain(spark, {**levels, "road": stored(_road_table(named, pairs, levels))}, target)
+    written = publish_domain(spark, {**levels, "road": stored(_road_table(named_rows(roads), pairs, levels))}, target)
     commit_tables(spark, new_state, dict(zip(STATE_TABLES, (units, named, links, pairs), strict=True)))
     counts = [
         ("changed_units", changed_units),

@@ -7,13 +7,17 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from atlasweave.operators.quality import DOMAIN_TABLES
 from atlasweave.plans import queries as Q
 from atlasweave.plans.graph_job import export_frames
+from atlasweave.plans.incremental import _road_keys
 from atlasweave.plans.rebuild import DuplicateKeyError, read_domain_tables, rebuild_hierarchy
 from atlasweave.sources.graph_csv import read_admin_nodes, write_graph_csv
+from atlasweave.schema import GEOM
 from atlasweave.sources.tables import read_table
+from tests.conftest import line
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +72,11 @@ def test_containment_plans_use_hash_joins(spark, folder):
     plan = Q.q_containment_join(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "HashJoin" in plan
+
+
+def test_incremental_state_compares_roads_without_their_lines(spark):
+    rings = [line(0, 0, 4, 0, 4, 4), line(0, 0, 4, 0, 4, 5)]
+    rows = spark.createDataFrame([(k, "a", "b", "c", g) for k, g in enumerate([*rings, rings[0]])], T.StructType.fromDDL("id long, name string, ref string, highway string").add("geom", GEOM))
+    keys = {r["id"]: r for r in _road_keys(rows.unionByName(rows)).collect()}
+    assert len(keys) == 3 and "geom" not in keys[0].asDict()
+    assert keys[0]["line"] == keys[2]["line"] != keys[1]["line"]
