@@ -37,6 +37,7 @@ GROUPS = 64  # of the words of a class; as many as classes, so both factors shar
 END = np.uint64(1)
 END_CLASS = CLASSES - 1
 BATCH_WORDS = 1_000_000
+ARROW_BYTES = 4_000_000  # a stored batch of texts is about as large, so each travels alone
 CHARS_PER_BUCKET = 16_000_000
 FACTORS = 1 + CLASSES  # the class, and the word within each class
 WEIGHT_ROWS = 16_384
@@ -68,10 +69,9 @@ def preceding(values: np.ndarray, sizes: np.ndarray, none: int) -> tuple[np.ndar
     return one, two
 
 
-def contexts(hashes: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def contexts(one: np.ndarray, two: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
     """For each word a hash per feature: the word before, the one before that, both, the class before, both classes."""
-    one, two = preceding(hashes, sizes, END)
-    near, far = (c.astype(np.uint64) for c in preceding(classes, sizes, END_CLASS))
+    near, far = near.astype(np.uint64), far.astype(np.uint64)
     features = (one, two, mix(one * ODD) + two, near, CLASSES + CLASSES * near + far)
     return np.stack([mix(f * ODD + np.uint64(k)) for k, f in enumerate(features)])
 
@@ -204,12 +204,14 @@ def drawn_outcomes(weights: np.ndarray, rows: list[np.ndarray], draws: np.random
     return (reached > goal[:, None]).argmax(axis=1)
 
 
-def choices(context: np.ndarray, classes: np.ndarray, groups: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray]]:
+def choices(hashes: np.ndarray, classes: np.ndarray, groups: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray]]:
     """Both choices behind every word, the class and the group, in chunks: words, weight rows and outcomes."""
+    before = *preceding(hashes, sizes, END), *preceding(classes, sizes, END_CLASS)
     for start in range(0, len(classes), CHUNK):
         part = slice(start, start + CHUNK)
-        yield part, feature_rows(context[:, part], 0), classes[part]
-        yield part, feature_rows(context[:, part], 1 + classes[part].astype(np.int64)), groups[part]
+        context = contexts(*(b[part] for b in before))
+        yield part, feature_rows(context, 0), classes[part]
+        yield part, feature_rows(context, 1 + classes[part].astype(np.int64)), groups[part]
 
 
 def train_weights(parsed: DataFrame) -> np.ndarray:
@@ -226,7 +228,7 @@ def train_weights(parsed: DataFrame) -> np.ndarray:
     texts = texts.coalesce(spark.sparkContext.defaultParallelism)  # each task sends a table of weights
     shape = (WEIGHT_ROWS, CLASSES)
 
-    def training_words(batch: pa.RecordBatch, turn: int | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def training_words(batch: pa.RecordBatch, turn: int | None) -> Iterator[tuple[np.ndarray, ...]]:
         for sizes, trains, places, hashes, classes in zip(*(batch.column(k) for k in range(5)), strict=True):
             sizes = sizes.values.to_numpy()
             chosen = np.frombuffer(trains.as_py(), bool).copy()
@@ -236,8 +238,7 @@ def train_weights(parsed: DataFrame) -> np.ndarray:
             if len(places):
                 hashes = np.frombuffer(hashes.as_py(), np.uint64)
                 classes = np.frombuffer(classes.as_py(), np.uint8)
-                classes = classes[places]
-                yield contexts(hashes[places], classes, sizes[chosen]), classes, word_groups(hashes)[places]
+                yield hashes[places], classes[places], word_groups(hashes)[places], sizes[chosen]
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         total = np.zeros((WEIGHT_ROWS, CLASSES + FACTORS), np.int64)
@@ -258,7 +259,7 @@ def train_weights(parsed: DataFrame) -> np.ndarray:
                     np.add.at(total, r * CLASSES + drawn, -1)
         return total.reshape(CLASSES, -1)
 
-    counts = summed_rows(texts, count, "long")
+    counts = summed_rows(texts, count, "long", ARROW_BYTES)
     if counts is None:
         return np.zeros(shape, np.float32)
     seen, factors = np.split(counts.reshape(WEIGHT_ROWS, -1).astype(np.float64), [CLASSES], axis=1)
@@ -269,7 +270,7 @@ def train_weights(parsed: DataFrame) -> np.ndarray:
     weights[:FACTORS] = np.log(usual)
     np.clip(weights, -LARGEST, LARGEST, out=weights)
     for turn in range(ROUNDS):
-        step = summed_rows(texts, partial(gradient, weights=weights.astype(np.float32), turn=turn), "long")
+        step = summed_rows(texts, partial(gradient, weights=weights.astype(np.float32), turn=turn), "long", ARROW_BYTES)
         weights += step.reshape(shape) / (np.maximum(seen, expected) / ROUNDS + CAUTION) / 4
         np.clip(weights, -LARGEST, LARGEST, out=weights)
     return weights.astype(np.float32)
@@ -306,7 +307,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         known = counts[places]
         frequency = np.log10(known + SMOOTHING)
         model = frequency - within[classes.astype(np.int64) * GROUPS + groups]
-        for part, rows, outcome in choices(contexts(hashes[places], classes, sizes), classes, groups):
+        for part, rows, outcome in choices(hashes[places], classes, groups, sizes):
             model[part] += log_probabilities(weights, rows, outcome) / np.log(10)
         return pd.DataFrame(
             {

@@ -3,21 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from atlasweave.session import ship_package
 
 
-def summed_rows(df: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], kind: str) -> np.ndarray | None:
+@contextmanager
+def arrow_batches(spark: SparkSession, most_bytes: int | None) -> Iterator[None]:
+    """Let jobs run inside pass rows to Python in batches that end at ``most_bytes``; None keeps the session's limit."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, most_bytes or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
+def summed_rows(
+    df: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], kind: str, most_bytes: int | None = None
+) -> np.ndarray | None:
     """The sum over all batches of ``partial(batch)``, a matrix of the same shape for each.
 
     A task adds up its own batches. The rows of the matrix then meet row by row, so one
     group holds a single row per task, and only the finished matrix reaches the driver.
-    ``kind`` is "long" or "double". Returns None without any row.
+    ``kind`` is "long" or "double". Rows of megabytes each need ``most_bytes``, at which a
+    batch ends: a task holds its batch several times over while it is passed to Python.
+    Returns None without any row.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,5 +52,6 @@ def summed_rows(df: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray],
 
     ship_package(df.sparkSession)
     schema = f"row int, entries array<{kind}>"
-    rows = df.mapInArrow(add, schema).groupBy("row").applyInPandas(merge, schema).collect()
+    with arrow_batches(df.sparkSession, most_bytes):
+        rows = df.mapInArrow(add, schema).groupBy("row").applyInPandas(merge, schema).collect()
     return np.array([r["entries"] for r in sorted(rows, key=lambda r: r["row"])]) if rows else None
