@@ -43,6 +43,8 @@ FACTORS = 1 + CLASSES  # the class, and the word within each class
 WEIGHT_ROWS = 16_384
 ROUNDS = 6
 CHUNK = 2048  # words whose weights are added up at a time
+BLOCK = 8  # outcomes that are added up together when one is drawn
+THROUGH_BLOCK = np.repeat(np.tri(CLASSES // BLOCK, dtype=np.float32), BLOCK, axis=1)
 LARGEST = 14  # weight; the sum of six has an exponential in single precision
 SMOOTHING = 0.1
 CAUTION = 5  # occurrences that a feature needs before it counts for much
@@ -76,14 +78,17 @@ def contexts(one: np.ndarray, two: np.ndarray, near: np.ndarray, far: np.ndarray
     return np.stack([mix(f * ODD + np.uint64(k)) for k, f in enumerate(features)])
 
 
-def feature_rows(context: np.ndarray, factor: np.ndarray | int) -> list[np.ndarray]:
+def feature_rows(context: np.ndarray, factor: np.ndarray | int) -> np.ndarray:
     """Weight rows of each context: none, then one per hash.
 
     ``factor`` is 0 for the choice of the class, and 1 plus the class for that of the word.
     """
-    salt = np.asarray(factor).astype(np.uint64) * ODD
-    hashed = (FACTORS + (mix(h + salt) % np.uint64(WEIGHT_ROWS - FACTORS)).astype(np.int64) for h in context)
-    return [np.broadcast_to(factor, context.shape[1]).astype(np.int64), *hashed]
+    hashed, shared = mix(context + np.asarray(factor).astype(np.uint64) * ODD), np.uint64(WEIGHT_ROWS - FACTORS)
+    rows = np.empty((1 + len(context), context.shape[1]), np.int64)
+    rows[0] = factor
+    rows[1:] = hashed - hashed // shared * shared  # the remainder, for which numpy's own operator takes twice as long
+    rows[1:] += FACTORS
+    return rows
 
 
 def parsed_texts(docs: DataFrame, buckets: int) -> DataFrame:
@@ -181,30 +186,46 @@ def sum_arrays(df: DataFrame, column: str, length: int) -> np.ndarray:
     return total
 
 
-def energies(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-    """Logarithm of every outcome's probability but for a constant, for each set of weight rows."""
-    energy, more = weights.take(rows[0], axis=0), np.empty((len(rows[0]), weights.shape[1]), weights.dtype)
-    for r in rows[1:]:
-        energy += weights.take(r, axis=0, out=more, mode="clip")  # "clip" writes to ``out`` directly; no row lies outside
-    return energy
+def odds_room() -> np.ndarray:
+    """Memory for :func:`odds`, made once: fresh memory for every chunk takes longer than the arithmetic."""
+    return np.empty((2, CHUNK, CLASSES), np.float32)
 
 
-def log_probabilities(weights: np.ndarray, rows: list[np.ndarray], outcome: np.ndarray) -> np.ndarray:
-    energy = energies(weights, rows)
-    chosen = energy[np.arange(len(outcome)), outcome]
-    return chosen - np.log(np.exp(energy, out=energy) @ np.ones(energy.shape[1], energy.dtype))
+def odds(factors: np.ndarray, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Every outcome's probability but for a constant, for each set of weight rows; valid until ``room`` is used again.
 
+    ``factors`` are the exponentials of the weights.
+    """
+    total, more = room[:, : rows.shape[1]]
+    factors.take(rows[0], axis=0, out=total, mode="clip")  # "clip" writes to ``out`` directly; no row lies outside
+    for r in rows[1:]:
+        total *= factors.take(r, axis=0, out=more, mode="clip")
+    return total
 
-def drawn_outcomes(weights: np.ndarray, rows: list[np.ndarray], draws: np.random.Generator) -> np.ndarray:
-    """An outcome for each set of weight rows, drawn by the model's probabilities."""
-    reached = energies(weights, rows)
-    reached = np.cumsum(np.exp(reached, out=reached), axis=1, out=reached)
-    goal = draws.random(len(reached), np.float32) * reached[:, -1]
-    reached[:, -1] = np.inf  # rounding may put the goal at the end
-    return (reached > goal[:, None]).argmax(axis=1)
 
+def log_probabilities(factors: np.ndarray, rows: np.ndarray, outcome: np.ndarray, room: np.ndarray) -> np.ndarray:
+    reached = odds(factors, rows, room)
+    return np.log(reached[np.arange(len(outcome)), outcome]) - np.log(reached @ np.ones(CLASSES, np.float32))
 
-def choices(hashes: np.ndarray, classes: np.ndarray, groups: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray]]:
+
+def drawn_outcomes(factors: np.ndarray, rows: np.ndarray, draws: np.random.Generator, room: np.ndarray) -> np.ndarray:
+    """An outcome for each set of weight rows, drawn by the model's probabilities.
+
+    The running sum of the odds is followed by blocks of outcomes first, then within the block.
+    """
+    reached = odds(factors, rows, room)
+    up_to = THROUGH_BLOCK @ reached.T
+    goal = draws.random(len(reached), np.float32) * up_to[-1]
+    passed = up_to[:-1] <= goal
+    block = passed.view(np.uint8).sum(axis=0, dtype=np.uint8).astype(np.int64)
+    inside = reached.reshape(-1, BLOCK).take(np.arange(len(goal)) * (CLASSES // BLOCK) + block, axis=0).T.copy()
+    inside[0] += (up_to[:-1] * passed).max(axis=0)
+    for k in range(1, BLOCK - 1):
+        inside[k] += inside[k - 1]
+    return block * BLOCK + (inside[:-1] <= goal).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
+def choices(hashes: np.ndarray, classes: np.ndarray, groups: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Both choices behind every word, the class and the group, in chunks: words, weight rows and outcomes."""
     before = *preceding(hashes, sizes, END), *preceding(classes, sizes, END_CLASS)
     for start in range(0, len(classes), CHUNK):
@@ -241,22 +262,21 @@ def train_weights(parsed: DataFrame) -> np.ndarray:
                 yield hashes[places], classes[places], word_groups(hashes)[places], sizes[chosen]
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        total = np.zeros((WEIGHT_ROWS, CLASSES + FACTORS), np.int64)
+        width = CLASSES + FACTORS
+        total = np.zeros(WEIGHT_ROWS * width, np.int64)
         for words in training_words(batch, None):
             for _, rows, outcome in choices(*words):
-                for r in rows:
-                    np.add.at(total.reshape(-1), r * total.shape[1] + outcome, 1)
-                    np.add.at(total.reshape(-1), r * total.shape[1] + CLASSES + rows[0], 1)
+                np.add.at(total, (rows * width + outcome).reshape(-1), 1)
+                np.add.at(total, (rows * width + (CLASSES + rows[0])).reshape(-1), 1)
         return total.reshape(CLASSES, -1)
 
-    def gradient(batch: pa.RecordBatch, weights: np.ndarray, turn: int) -> np.ndarray:
-        total, draws = np.zeros(WEIGHT_ROWS * CLASSES, np.int64), np.random.default_rng(turn)
+    def gradient(batch: pa.RecordBatch, factors: np.ndarray, turn: int) -> np.ndarray:
+        total, draws, room = np.zeros(WEIGHT_ROWS * CLASSES, np.int64), np.random.default_rng(turn), odds_room()
         for words in training_words(batch, turn):
             for _, rows, outcome in choices(*words):
-                drawn = drawn_outcomes(weights, rows, draws)
-                for r in rows:
-                    np.add.at(total, r * CLASSES + outcome, 1)
-                    np.add.at(total, r * CLASSES + drawn, -1)
+                drawn = drawn_outcomes(factors, rows, draws, room)
+                np.add.at(total, (rows * CLASSES + outcome).reshape(-1), 1)
+                np.add.at(total, (rows * CLASSES + drawn).reshape(-1), -1)
         return total.reshape(CLASSES, -1)
 
     counts = summed_rows(texts, count, "long", ARROW_BYTES)
@@ -270,7 +290,7 @@ def train_weights(parsed: DataFrame) -> np.ndarray:
     weights[:FACTORS] = np.log(usual)
     np.clip(weights, -LARGEST, LARGEST, out=weights)
     for turn in range(ROUNDS):
-        step = summed_rows(texts, partial(gradient, weights=weights.astype(np.float32), turn=turn), "long", ARROW_BYTES)
+        step = summed_rows(texts, partial(gradient, factors=np.exp(weights.astype(np.float32)), turn=turn), "long", ARROW_BYTES)
         weights += step.reshape(shape) / (np.maximum(seen, expected) / ROUNDS + CAUTION) / 4
         np.clip(weights, -LARGEST, LARGEST, out=weights)
     return weights.astype(np.float32)
@@ -292,7 +312,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     parsed = stored(parsed_texts(texts, chars // CHARS_PER_BUCKET + 1))
     answers = stored(counted_words(parsed))
     words, distinct = (sum_arrays(answers, c, CLASSES * GROUPS) for c in ("group_words", "group_distinct"))
-    weights = train_weights(parsed)
+    factors = np.exp(train_weights(parsed))
     within = np.log10(words + SMOOTHING * (distinct + 1))
     tokens, base = int(words.sum()), np.log10(words.sum() + SMOOTHING * (distinct.sum() + 1))
 
@@ -307,8 +327,9 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         known = counts[places]
         frequency = np.log10(known + SMOOTHING)
         model = frequency - within[classes.astype(np.int64) * GROUPS + groups]
+        room = odds_room()
         for part, rows, outcome in choices(hashes[places], classes, groups, sizes):
-            model[part] += log_probabilities(weights, rows, outcome) / np.log(10)
+            model[part] += log_probabilities(factors, rows, outcome, room) / np.log(10)
         return pd.DataFrame(
             {
                 "id": text["ids"],
